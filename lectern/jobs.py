@@ -9,8 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .plans import courses, learners
-from .sources.files import write_table
+from .plans import courses, exams, learners, loan_model, loans, logs, text
+from .session import new_run_folder
+from .sources.files import write_csv, write_json, write_table
 from .sources.tables import read_table
 
 
@@ -126,3 +127,228 @@ def learner_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sign-up month, learners and active learners."""
     return learners.learner_cohorts(read_table(spark, data_dir, "learners"),
                                     _views(spark, data_dir))
+
+
+# Logs ------------------------------------------------------------------------------
+
+def _app_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "app_logs")
+
+
+def ingest_app_logs(spark: SparkSession, data_dir: str, output: str | None = None,
+                    quarantine: str | None = None) -> DataFrame:
+    """Typed log table; unusable rows go to ``quarantine`` when given."""
+    clean, bad = logs.ingest_app_logs(_app_logs(spark, data_dir))
+    if quarantine is not None:
+        write_table(bad, quarantine)
+    return _written(clean, output)
+
+
+def log_monthly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log rows per level and month name, in calendar order."""
+    return logs.log_monthly_counts(_app_logs(spark, data_dir))
+
+
+def log_month_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Level by month matrix, twelve zero-filled columns."""
+    return logs.log_month_matrix(_app_logs(spark, data_dir))
+
+
+def log_month_pivot_discovered(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Level by month matrix with months found from the data."""
+    return logs.log_month_pivot_discovered(_app_logs(spark, data_dir))
+
+
+def log_times_by_level_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sorted log times per level and day."""
+    return logs.log_times_by_level_day(_app_logs(spark, data_dir))
+
+
+def log_year_month_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log rows per level, year and month."""
+    return logs.log_year_month_counts(_app_logs(spark, data_dir))
+
+
+def log_error_share_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of ERROR and FATAL rows per month."""
+    return logs.log_error_share_by_month(_app_logs(spark, data_dir))
+
+
+def log_level_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw log lines per level prefix."""
+    return logs.log_level_counts(read_table(spark, data_dir, "log_lines").select("value"))
+
+
+def log_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Space-separated tokens of raw log lines longer than one character."""
+    return logs.log_word_counts(read_table(spark, data_dir, "log_lines").select("value"))
+
+
+# Exams -----------------------------------------------------------------------------
+
+def _exams(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "exam_results")
+
+
+def exam_subject_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score range and per-year mean and stddev columns per subject."""
+    return exams.exam_subject_stats(_exams(spark, data_dir))
+
+
+def exam_subject_year_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean and stddev per subject and year, long form."""
+    return exams.exam_subject_year_stats(_exams(spark, data_dir))
+
+
+def exam_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every result with top-grade, qualified and passed flags."""
+    return exams.exam_outcomes(_exams(spark, data_dir))
+
+
+def french_max_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Highest French score, via SQL over a named view."""
+    return exams.french_max_score(spark, _exams(spark, data_dir))
+
+
+def modern_art_recent_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Modern Art results from 2007 on."""
+    return exams.modern_art_recent_results(_exams(spark, data_dir))
+
+
+def top_exam_result(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The single best result."""
+    return exams.top_exam_result(_exams(spark, data_dir))
+
+
+def exam_pass_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pass rate per subject and year."""
+    return exams.exam_pass_rates(_exams(spark, data_dir))
+
+
+def exam_grade_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Subject by grade counts."""
+    return exams.exam_grade_matrix(_exams(spark, data_dir))
+
+
+def ingest_exam_results(spark: SparkSession, data_dir: str, output: str | None = None,
+                        quarantine: str | None = None) -> DataFrame:
+    """Typed valid results; invalid rows go to ``quarantine`` when given."""
+    clean, bad = exams.ingest_exam_results(_exams(spark, data_dir))
+    if quarantine is not None:
+        write_table(bad, quarantine)
+    return _written(clean, output)
+
+
+def exam_rows_to_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One JSON object string per result."""
+    return exams.exam_rows_to_json(_exams(spark, data_dir))
+
+
+def exam_json_round_trip(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Results written as JSON files to a new folder (under the checkpoint root by
+    default) and read back with the declared schema."""
+    target = folder or new_run_folder(spark, "exam-json")
+    return exams.exam_json_round_trip(spark, _exams(spark, data_dir), target)
+
+
+def approx_exam_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median and 90th percentile score per subject."""
+    return exams.approx_exam_score_quantiles(_exams(spark, data_dir))
+
+
+# Loans -----------------------------------------------------------------------------
+
+def _loans(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "loan_records")
+
+
+def loan_enrichment(spark: SparkSession, data_dir: str, csv_folder: str | None = None,
+                    json_folder: str | None = None, as_of=loans.DEFAULT_AS_OF) -> DataFrame:
+    """Enriched open loans; exported as CSV (chosen columns) and JSON (all) when asked."""
+    enriched = loans.loan_enrichment(_loans(spark, data_dir), as_of)
+    if csv_folder is not None:
+        write_csv(enriched, csv_folder, loans.EXPORT_CSV_COLUMNS)
+    if json_folder is not None:
+        write_json(enriched, json_folder)
+    return enriched
+
+
+def ingest_loan_records(spark: SparkSession, data_dir: str, output: str | None = None,
+                        quarantine: str | None = None) -> DataFrame:
+    """One typed row per loan; untypable rows go to ``quarantine`` when given."""
+    clean, bad = loans.ingest_loan_records(_loans(spark, data_dir))
+    if quarantine is not None:
+        write_table(bad, quarantine)
+    return _written(clean, output)
+
+
+def loan_tier_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Open loans and amounts per car tier."""
+    return loans.loan_tier_summary(_loans(spark, data_dir))
+
+
+def loan_status_by_grade(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loans per grade and status."""
+    return loans.loan_status_by_grade(_loans(spark, data_dir))
+
+
+def loan_amount_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and readable amount total."""
+    return loans.loan_amount_totals(_loans(spark, data_dir))
+
+
+def loan_amount_roots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readable amounts with square roots."""
+    return loans.loan_amount_roots(_loans(spark, data_dir))
+
+
+def loan_issue_year_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loans and charged-off share per issue year."""
+    return loans.loan_issue_year_summary(_loans(spark, data_dir))
+
+
+def loan_default_model(spark: SparkSession, data_dir: str,
+                       report_folder: str | None = None) -> DataFrame:
+    """Default probability of every open loan from a model trained on finished loans.
+
+    The model's ROC AUC on the labelled loans is logged and, with ``report_folder``,
+    written there as a one-row JSON file.
+    """
+    records = _loans(spark, data_dir)
+    model, auc = loan_model.train_default_model(records)
+    if report_folder is not None:
+        write_json(spark.createDataFrame([(auc,)], "area_under_roc double"), report_folder)
+    return loan_model.score_open_loans(model, records)
+
+
+# Text ------------------------------------------------------------------------------
+
+def _subtitles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "subtitle_lines")
+
+
+def keyword_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listed keyword counts over subtitles, by word."""
+    return text.keyword_counts(_subtitles(spark, data_dir))
+
+
+def keyword_counts_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listed keyword counts per subtitle file."""
+    return text.keyword_counts_by_file(_subtitles(spark, data_dir))
+
+
+def content_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts of subtitle words not on the stop list."""
+    return text.content_word_counts(_subtitles(spark, data_dir),
+                                    read_table(spark, data_dir, "boring_words"))
+
+
+def rare_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 rarest content words."""
+    return text.rare_words(_subtitles(spark, data_dir), read_table(spark, data_dir, "boring_words"))
+
+
+def top_content_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 most frequent content words."""
+    return text.top_content_words(_subtitles(spark, data_dir),
+                                  read_table(spark, data_dir, "boring_words"))

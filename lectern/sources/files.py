@@ -71,3 +71,8 @@ def write_json(df: DataFrame, path: str, single_file: bool = False,
     """Write all columns as JSON-lines files; ``single_file`` funnels through one task."""
     out = df.coalesce(1) if single_file else df
     out.write.mode(mode).json(path)
+
+
+def read_word_list(spark: SparkSession, path: str) -> DataFrame:
+    """A word list stored one word per line, as a one-column ``word`` table (text kept as is)."""
+    return spark.read.text(path).withColumnRenamed("value", "word")
