@@ -83,7 +83,7 @@ def parse_log_datetime(c: Column | str) -> Column:
     c = _col(c)
 
     def part(i: int) -> Column:
-        return F.regexp_extract(c, _LOG_DATETIME, i).cast("int")
+        return F.regexp_extract(c, _LOG_DATETIME, i).try_cast("int")
 
     ts = F.try_make_timestamp(part(1), part(2), part(3), part(4), part(5), part(6), F.lit("UTC"))
     return F.when(c.rlike(_LOG_DATETIME) & (part(4) < 24), ts)
@@ -105,8 +105,8 @@ def parse_line_date(c: Column | str) -> Column:
         return F.regexp_extract(c, _LINE_DATE, i)
 
     month = F.array_position(F.array(*[F.lit(m) for m in MONTH_ABBREVIATIONS]), part(2)).cast("int")
-    ts = F.try_make_timestamp(part(7).cast("int"), month, part(3).cast("int"),
-                              part(4).cast("int"), part(5).cast("int"), part(6).cast("int"),
+    ts = F.try_make_timestamp(part(7).try_cast("int"), month, part(3).try_cast("int"),
+                              part(4).try_cast("int"), part(5).try_cast("int"), part(6).try_cast("int"),
                               F.lit("UTC"))
     weekday = F.element_at(F.array(*[F.lit(d) for d in WEEKDAY_ABBREVIATIONS]),
                            F.dayofweek(utc_date(ts)))

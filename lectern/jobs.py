@@ -13,6 +13,16 @@ from .plans import courses, exams, learners, loan_model, loans, logs, text
 from .session import new_run_folder
 from .sources.files import write_csv, write_json, write_table
 from .sources.tables import read_table
+from .streaming.jobs import (live_level_totals, log_event_time_monitor, log_level_monitor,
+                             log_stream_ingest, log_tumbling_counts, trending_views,
+                             trending_views_live_updates, view_sliding_totals,
+                             view_stream_ingest)
+
+# Stream jobs run over a table's files to completion; their live forms are the
+# ``start_*`` functions of ``lectern.streaming.jobs``.
+STREAM_JOBS = (live_level_totals, log_event_time_monitor, log_level_monitor, log_stream_ingest,
+               log_tumbling_counts, trending_views, trending_views_live_updates,
+               view_sliding_totals, view_stream_ingest)
 
 
 def _views(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -352,3 +362,4 @@ def top_content_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 50 most frequent content words."""
     return text.top_content_words(_subtitles(spark, data_dir),
                                   read_table(spark, data_dir, "boring_words"))
+

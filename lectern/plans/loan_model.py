@@ -34,7 +34,7 @@ def loan_features(loans: DataFrame) -> DataFrame:
     grade_rank = F.instr(F.lit(GRADE_LETTERS), F.col("grade"))
     sub_rank = F.when(F.col("sub_grade").rlike("^[A-G][1-5]$"),
                       F.instr(F.lit(GRADE_LETTERS), F.substring("sub_grade", 1, 1)) * 5
-                      + F.substring("sub_grade", 2, 1).cast("int"))
+                      + F.substring("sub_grade", 2, 1).try_cast("int"))
     raw = {
         "int_rate": decimal_text(F.substring_index("int_rate", "%", 1)),
         "grade_rank": F.when((F.length("grade") == 1) & (grade_rank > 0), grade_rank),

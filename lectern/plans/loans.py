@@ -95,7 +95,7 @@ def loan_enrichment(loans: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFra
         F.when(F.col("grade").isin(*GOOD_CREDIT_GRADES), "Good").otherwise("Bad")
         .alias("credit_score"),
         car_tier(F.col("_amount"), 4).alias("predict_model2"),
-        (F.col("_amount") / 30).cast("int").alias("resale_value"))
+        (F.col("_amount") / 30).try_cast("int").alias("resale_value"))
 
 
 # Loan export CSV columns written by the enrichment job.
@@ -110,8 +110,8 @@ def issue_month(col: str = "issue_d") -> Column:
     """First day of the issue month of 'Mon-YYYY' or 'Mon-YY' (meaning 20YY) text."""
     c = F.col(col)
     year_text = F.regexp_extract(c, _ISSUE, 2)
-    year = F.when(F.length(year_text) == 2, F.lit(2000) + year_text.cast("int")) \
-        .otherwise(year_text.cast("int"))
+    year = F.when(F.length(year_text) == 2, F.lit(2000) + year_text.try_cast("int")) \
+        .otherwise(year_text.try_cast("int"))
     month = F.array_position(F.array(*[F.lit(m) for m in MONTH_ABBREVIATIONS]),
                              F.regexp_extract(c, _ISSUE, 1)).cast("int")
     return F.when(c.rlike(_ISSUE), F.make_date(year, month, F.lit(1)))
@@ -173,8 +173,8 @@ def loan_amount_roots(loans: DataFrame) -> DataFrame:
 def loan_issue_year_summary(loans: DataFrame) -> DataFrame:
     """Per issue year: distinct loans, charged off or defaulted loans and their share."""
     year_text = F.regexp_extract("issue_d", r"-([0-9]{4}|[0-9]{2})$", 1)
-    year = F.when(F.length(year_text) == 2, F.lit(2000) + year_text.cast("int")) \
-        .when(F.length(year_text) == 4, year_text.cast("int"))
+    year = F.when(F.length(year_text) == 2, F.lit(2000) + year_text.try_cast("int")) \
+        .when(F.length(year_text) == 4, year_text.try_cast("int"))
     rows = distinct_loans(loans).select(year.alias("issue_year"), "loan_status") \
         .where(F.col("issue_year").isNotNull())
     return (rows.groupBy("issue_year")
