@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -33,14 +34,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Stream checkpoints, stream outputs and lineage-cutting tables are written below it,
-    so they survive the loss of any executor or machine.
+    so they survive the loss of any executor or machine. A session in local mode
+    without the setting gets a fresh temporary folder; a cluster session must name one.
     """
     root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by all machines")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder shared by all machines")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="lectern-"))
+        root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")
 
 
