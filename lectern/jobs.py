@@ -13,7 +13,7 @@ from .plans import courses, exams, learners, loan_model, loans, logs, text
 from .session import new_run_folder
 from .sources.files import write_csv, write_json, write_table
 from .sources.tables import read_table
-from .streaming.jobs import (live_level_totals, log_event_time_monitor, log_level_monitor,
+from .streaming.jobs import (approx_view_heavy_hitters, live_level_totals, log_event_time_monitor, log_level_monitor,
                              log_stream_ingest, log_tumbling_counts, trending_views,
                              trending_views_live_updates, view_sliding_totals,
                              view_stream_ingest)

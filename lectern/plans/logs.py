@@ -60,9 +60,10 @@ def log_monthly_counts_sql(spark: SparkSession, raw: DataFrame,
     register_sql_functions(spark)
     usable_logs(raw).select("level", "month").createOrReplaceTempView(view_name)
     return spark.sql(f"""
-        SELECT level, month, count(1) AS total FROM {view_name}
-        GROUP BY level, month
-        ORDER BY month_num(month), level""")
+        SELECT level, month, total FROM (
+            SELECT level, month, month_num(month) AS month_no, total FROM (
+                SELECT level, month, count(1) AS total FROM {view_name} GROUP BY level, month))
+        ORDER BY month_no, level""")
 
 
 def log_month_matrix(raw: DataFrame) -> DataFrame:

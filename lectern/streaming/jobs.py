@@ -22,6 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import (IntegerType, LongType, StringType, StructField, StructType,
                                TimestampType)
 
+from ..operators.heavy_hitters import frequent_values
 from ..session import new_run_folder
 from ..sources.tables import SCHEMAS, VIEW_RECORDS
 from .sinks import batch_folder_writer, latest_rows, read_batches, start_stream, write_batch
@@ -241,3 +242,13 @@ def log_stream_ingest(spark: SparkSession, data_dir: str, folder: str | None = N
     _run(start_log_ingest(table_stream(spark, data_dir, "log_lines"), folder,
                           trigger_interval=None))
     return read_batches(spark, f"{folder}/typed", TYPED_LOG_LINES).drop("batch_id")
+
+
+# Frequent values of the whole view stream -------------------------------------------
+
+def approx_view_heavy_hitters(spark: SparkSession, data_dir: str, support: float = 0.01,
+                              counters: int = 2000) -> DataFrame:
+    """Course values holding at least ``support`` of all view records with a value,
+    from bounded-memory frequent-value summaries over the whole view table."""
+    records = spark.read.schema(VIEW_RECORDS).parquet(f"{data_dir.rstrip('/')}/view_records.parquet")
+    return frequent_values(records, "record_value", support, counters)
