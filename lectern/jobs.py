@@ -8,11 +8,13 @@ table or a quarantine also accept output folders and write them when given.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from .plans import courses, exams, learners, loan_model, loans, logs, text
 from .session import new_run_folder
-from .sources.files import write_csv, write_json, write_table
-from .sources.tables import read_table
+from .sources.files import (read_csv_glob, read_csv_with_header, write_csv, write_json,
+                            write_table)
+from .sources.tables import CHAPTER_VIEWS, read_table
 from .streaming.jobs import (approx_view_heavy_hitters, live_level_totals, log_event_time_monitor, log_level_monitor,
                              log_stream_ingest, log_tumbling_counts, trending_views,
                              trending_views_live_updates, view_sliding_totals,
@@ -363,3 +365,48 @@ def top_content_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return text.top_content_words(_subtitles(spark, data_dir),
                                   read_table(spark, data_dir, "boring_words"))
 
+
+
+# Ingest from delivered files ---------------------------------------------------------
+
+def ingest_view_files(spark: SparkSession, view_glob: str, catalogue_dir: str,
+                      output: str | None = None, quarantine: str | None = None) -> DataFrame:
+    """Clean views from header-less view CSV files (``views-*.csv``), typed by the
+    declared schema, checked against the chapter catalogue of ``catalogue_dir``."""
+    views = read_csv_glob(spark, view_glob, CHAPTER_VIEWS, CHAPTER_VIEWS.fieldNames())
+    clean, bad = courses.ingest_chapter_views(views, _chapters(spark, catalogue_dir))
+    if quarantine is not None:
+        write_table(bad, quarantine)
+    return _written(clean, output)
+
+
+def ingest_app_log_csv(spark: SparkSession, path: str, output: str | None = None,
+                       quarantine: str | None = None) -> DataFrame:
+    """Typed logs from concatenated log CSV files read with a header and all-text columns."""
+    clean, bad = logs.ingest_app_logs(read_csv_with_header(spark, path).select("level", "datetime"))
+    if quarantine is not None:
+        write_table(bad, quarantine)
+    return _written(clean, output)
+
+
+def ingest_exam_csv(spark: SparkSession, path: str, output: str | None = None,
+                    quarantine: str | None = None) -> DataFrame:
+    """Typed exam results from CSV files read with a header and no type inference."""
+    raw = read_csv_with_header(spark, path).select(
+        F.col("student_id").try_cast("long").alias("student_id"), "subject", "year", "score", "grade")
+    clean, bad = exams.ingest_exam_results(raw)
+    if quarantine is not None:
+        write_table(bad, quarantine)
+    return _written(clean, output)
+
+
+def ingest_loan_csv(spark: SparkSession, path: str, output: str | None = None,
+                    quarantine: str | None = None) -> DataFrame:
+    """One typed row per loan from loan export CSV files (header, all text)."""
+    raw = read_csv_with_header(spark, path)
+    raw = raw.select(F.col("loan_id").try_cast("long").alias("loan_id"),
+                     *[c for c in raw.columns if c != "loan_id"])
+    clean, bad = loans.ingest_loan_records(raw)
+    if quarantine is not None:
+        write_table(bad, quarantine)
+    return _written(clean, output)

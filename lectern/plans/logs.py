@@ -52,13 +52,18 @@ def log_monthly_counts(raw: DataFrame) -> DataFrame:
 
 def log_monthly_counts_sql(spark: SparkSession, raw: DataFrame,
                            view_name: str = "logging_table") -> DataFrame:
-    """The monthly report written in SQL over a named view of usable logs.
+    """The monthly report written in SQL over a named view.
 
-    The view holds ``level`` and the English ``month`` name; calendar order comes from
-    the SQL function ``month_num``.
+    The view first holds the typed logs; it is then rebound to a query over its own
+    old definition that adds the English month name, and the report groups that view
+    and orders it through the SQL function ``month_num``.
     """
     register_sql_functions(spark)
-    usable_logs(raw).select("level", "month").createOrReplaceTempView(view_name)
+    ingest_app_logs(raw)[0].createOrReplaceTempView(view_name)
+    spark.sql(f"""
+        SELECT level, date_format(date_from_unix_date(
+                   CAST(floor(unix_micros(logged_at) / 86400000000) AS INT)), 'MMMM') AS month
+        FROM {view_name}""").createOrReplaceTempView(view_name)
     return spark.sql(f"""
         SELECT level, month, total FROM (
             SELECT level, month, month_num(month) AS month_no, total FROM (

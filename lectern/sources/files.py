@@ -10,8 +10,11 @@ from pyspark.sql.types import StructType
 
 
 def read_csv_with_header(spark: SparkSession, path: str) -> DataFrame:
-    """CSV files with a header line; every column is read as text (no type inference)."""
-    return spark.read.option("header", True).option("inferSchema", False).csv(path)
+    """CSV files with a header line; every column is read as text (no type inference,
+    no trimming)."""
+    return (spark.read.option("header", True).option("inferSchema", False)
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+            .csv(path))
 
 
 def read_csv_typed(spark: SparkSession, path: str, schema: StructType,
@@ -59,11 +62,15 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite",
 
 def write_csv(df: DataFrame, path: str, columns: Sequence[str] | None = None,
               header: bool = True, single_file: bool = False, mode: str = "overwrite") -> None:
-    """Write chosen columns as CSV files; ``single_file`` funnels through one task."""
+    """Write chosen columns as CSV files, text kept exactly (no trimming);
+    ``single_file`` funnels through one task."""
     out = df.select(*columns) if columns else df
     if single_file:
         out = out.coalesce(1)
-    out.write.mode(mode).option("header", header).csv(path)
+    (out.write.mode(mode).option("header", header)
+     .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+     .csv(path))
 
 
 def write_json(df: DataFrame, path: str, single_file: bool = False,
