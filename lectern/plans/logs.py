@@ -34,6 +34,18 @@ def ingest_app_logs(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     return good.select("level", "logged_at"), bad.select("level", "datetime")
 
 
+def log_rows_from_lines(lines: DataFrame, header: str = ",".join(HEADER)) -> DataFrame:
+    """``(level, datetime)`` rows from log CSV text lines (column ``value``).
+
+    Every line starting with the header text is dropped wherever it occurs; the level
+    is the text before the first comma and the datetime the text after it (null when
+    the line has no comma).
+    """
+    body = lines.where(~F.col("value").startswith(header))
+    rest = F.when(F.col("value").contains(","), F.expr("substr(value, instr(value, ',') + 1)"))
+    return body.select(level_prefix("value").alias("level"), rest.alias("datetime"))
+
+
 def usable_logs(raw: DataFrame) -> DataFrame:
     """Typed usable log rows with their UTC date, year, month number and month name."""
     logs, _ = ingest_app_logs(raw)

@@ -193,3 +193,10 @@ def test_lookup_with_default(spark):
                                   "user_id int, name string")
     got = sorted(tuple(r) for r in lookup_with_default(visits, users, "user_id", "name", "blank").collect())
     assert got == [(4, 18, "DORIS"), (6, 4, "RAFELE"), (10, 9, "BLANK")]
+
+
+def test_log_rows_from_text_lines(spark):
+    lines = spark.createDataFrame([("level,datetime",), ("WARN,2016-12-31 04:19:32",),
+                                   ("level,datetime",), ("INFO",)], "value string")
+    got = [tuple(r) for r in logs.log_rows_from_lines(lines).collect()]
+    assert got == [("WARN", "2016-12-31 04:19:32"), ("INFO", None)]
