@@ -133,7 +133,7 @@ def ingest_loan_records(loans: DataFrame) -> tuple[DataFrame, DataFrame]:
     rate = decimal_text(F.substring_index("int_rate", "%", 1))
     clean = good.dropDuplicates(["loan_id"]).select(
         "loan_id", F.col("_amount").alias("loan_amount"), F.col("_term").alias("term_months"),
-        F.when(F.col("int_rate").contains("%"), rate).alias("int_rate"), "grade",
+        rate.alias("int_rate"), "grade",
         "loan_status", F.col("_issue").alias("issue_month"),
         integer_text("inq_last_6mths").alias("inq_last_6mths"))
     return clean, bad.drop("_amount", "_term", "_issue")
