@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.parsing import MONTH_NAMES, month_name, parse_log_datetime, utc_date
+from ..functions.parsing import (MONTH_NAMES, month_name, parse_log_datetime, session_is_utc,
+                                 utc_date)
 from ..functions.rules import register_sql_functions
 from ..functions.text import level_prefix, space_tokens
 from ..operators.aggregate import count_rows, count_where, pivot_count
@@ -29,7 +30,8 @@ def ingest_app_logs(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     is_header = F.coalesce((F.col("level") == HEADER[0]) & (F.col("datetime") == HEADER[1]),
                            F.lit(False))
-    rows = raw.where(~is_header).withColumn("logged_at", parse_log_datetime("datetime"))
+    logged_at = parse_log_datetime("datetime", session_is_utc(raw.sparkSession))
+    rows = raw.where(~is_header).withColumn("logged_at", logged_at)
     good, bad = split_valid(rows, F.col("level").isNotNull() & F.col("logged_at").isNotNull())
     return good.select("level", "logged_at"), bad.select("level", "datetime")
 

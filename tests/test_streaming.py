@@ -116,3 +116,16 @@ def test_view_windows_and_ranks_on_small_example(spark):
 @pytest.mark.parametrize("job", ["log_level_monitor", "trending_views", "log_stream_ingest"])
 def test_table_jobs_run_on_odd_rows(spark, data_root, job):
     assert getattr(streams, job)(spark, f"{data_root}/odd").count() > 0
+
+
+def test_topic_records_decode_to_text_columns(spark):
+    # rows shaped like the Kafka source's output, made up for the test
+    raw = spark.createDataFrame(
+        [("viewrecords", 3, 17, bytearray(b"42"), bytearray("Café course ".encode()), _at(5)),
+         ("viewrecords", 0, 9, None, None, _at(6))],
+        "topic string, partition int, offset long, key binary, value binary, timestamp timestamp")
+    from lectern.streaming.sources import decode_topic_records
+    got = [tuple(r) for r in decode_topic_records(raw).collect()]
+    assert got == [("viewrecords", 3, 17, "42", "Café course ", _at(5)),
+                   ("viewrecords", 0, 9, None, None, _at(6))]
+    assert decode_topic_records(raw).schema == VIEW_RECORDS

@@ -56,8 +56,9 @@ def test_parsers_reject_near_misses(spark):
     amounts = spark.createDataFrame([("8000.5",), ("12,000",), ("n/a",), ("9e3",), ("",)], "t string")
     assert [r[0] for r in amounts.select(decimal_text("t")).collect()] == [8000.5, None, None, 9000.0, None]
     times = spark.createDataFrame([("2024-2-29 23:59:59",), ("2023-2-29 10:00:00",), ("2024-1-1 24:00:00",)], "t string")
-    assert [r[0] for r in times.select(parse_log_datetime("t")).collect()] == [
-        dt.datetime(2024, 2, 29, 23, 59, 59), None, None]
+    for fast in (False, True):
+        assert [r[0] for r in times.select(parse_log_datetime("t", fast)).collect()] == [
+            dt.datetime(2024, 2, 29, 23, 59, 59), None, None]
 
 
 EXAMS = [(1, "Biology", "2007", "80", "A"), (2, "Biology", "2007", "70", "B"),
