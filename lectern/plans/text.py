@@ -4,7 +4,7 @@ Lines are cleaned to ASCII letters and white space, lower-cased and split at sin
 spaces (see ``functions.text.keyword_tokens``). Keyword lists are small literal
 parameters and are applied as a filter before aggregating. The stop list is a table:
 tokens are first counted per word (partial aggregation shrinks the token stream to the
-vocabulary), and only the per-word counts meet the stop list in an anti join.
+vocabulary), and only the per-word counts meet the stop list.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ..functions.text import keyword_tokens
 from ..operators.aggregate import count_rows
-from ..operators.joins import drop_listed, keep_listed
+from ..operators.joins import broadcast_if_small
 from ..operators.ranking import top_k
 
 # Default keyword list of the keyword report.
@@ -49,13 +49,20 @@ def keyword_counts_by_file(lines: DataFrame, words: Sequence[str] = DEFAULT_KEYW
 def listed_word_counts(lines: DataFrame, word_list: DataFrame, mode: str = "keep",
                        text_col: str = "value") -> DataFrame:
     """Token counts restricted to (``keep``) or excluding (``drop``) the words of a
-    one-column ``word`` table; the two modes split the token count exactly."""
+    one-column ``word`` table; the two modes split the token count exactly.
+
+    Tokens are counted per word first; the word list then meets only the per-word
+    counts, through a left join that the optimizer does not move below the
+    aggregation, so a word list too large to broadcast shuffles the vocabulary, not
+    every token.
+    """
+    if mode not in ("keep", "drop"):
+        raise ValueError(f"mode must be 'keep' or 'drop', not {mode!r}")
     counts = word_counts(lines, text_col)
-    if mode == "keep":
-        return keep_listed(counts, word_list)
-    if mode == "drop":
-        return drop_listed(counts, word_list)
-    raise ValueError(f"mode must be 'keep' or 'drop', not {mode!r}")
+    listed = broadcast_if_small(word_list.select("word").distinct().withColumn("_listed", F.lit(True)))
+    marked = counts.join(listed, "word", "left")
+    test = F.col("_listed").isNotNull() if mode == "keep" else F.col("_listed").isNull()
+    return marked.where(test).drop("_listed")
 
 
 def content_word_counts(lines: DataFrame, boring_words: DataFrame,
