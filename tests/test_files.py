@@ -71,3 +71,11 @@ def test_loan_enrichment_exports(spark, data_root):
                                json_folder=json_folder)
     assert spark.read.option("header", True).csv(csv_folder).count() == out.count()
     assert spark.read.json(json_folder).count() == out.count()
+
+
+def test_command_line_writes_a_report(spark, data_root):
+    from lectern.__main__ import available_jobs, main
+    assert {"course_ranking", "log_level_monitor", "ingest_app_logs"} <= set(available_jobs())
+    out = _folder()
+    main(["course_sizes", f"{data_root}/sf0.001", "--output", out])
+    assert spark.read.parquet(out).count() == jobs.course_sizes(spark, f"{data_root}/sf0.001").count()
