@@ -410,3 +410,9 @@ def ingest_loan_csv(spark: SparkSession, path: str, output: str | None = None,
     if quarantine is not None:
         write_table(bad, quarantine)
     return _written(clean, output)
+
+
+def stop_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 rarest stop-list words used in the subtitles."""
+    return text.stop_word_counts(_subtitles(spark, data_dir),
+                                 read_table(spark, data_dir, "boring_words"))

@@ -82,3 +82,10 @@ def top_content_words(lines: DataFrame, boring_words: DataFrame,
     """The ``k`` most frequent content words, ties by word."""
     return top_k(content_word_counts(lines, boring_words),
                  [F.col("occurrences").desc(), F.col("word").asc()], k)
+
+
+def stop_word_counts(lines: DataFrame, boring_words: DataFrame, k: int = REPORT_ROWS) -> DataFrame:
+    """The ``k`` rarest stop-list words that occur in the text, rarest first, ties by word:
+    how often the listed words are actually used."""
+    return top_k(listed_word_counts(lines, boring_words, "keep"),
+                 [F.col("occurrences").asc(), F.col("word").asc()], k)
