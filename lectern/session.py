@@ -9,16 +9,13 @@ from pyspark.sql import SparkSession
 
 # Settings every job of the library is written for: adaptive execution (runtime
 # coalescing, skew-join splitting, runtime broadcast of small shuffle outputs), UTC
-# rendering of times, stream state in RocksDB (off the JVM heap, incremental
-# changelog checkpoints) and no web UI.
+# rendering of times, and no web UI. Stream state stays in Spark's default in-memory
+# store: watermarks bound it to the open windows times the distinct keys per window.
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.streaming.stateStore.providerClass":
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.ui.enabled": "false",
 }
 
