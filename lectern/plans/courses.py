@@ -159,8 +159,12 @@ def view_file_audit(views: DataFrame) -> DataFrame:
 
 
 def approx_course_viewers(views: DataFrame, chapters: DataFrame,
-                          relative_sd: float = 0.01) -> DataFrame:
-    """Estimated distinct viewers per course from mergeable HyperLogLog++ sketches."""
+                          relative_sd: float = 0.02) -> DataFrame:
+    """Estimated distinct viewers per course from mergeable HyperLogLog++ sketches.
+
+    A relative standard deviation of 0.02 uses 4096 registers (about 3 KB) per course,
+    so the error stays far inside 10% while millions of courses fit in task memory.
+    """
     links = broadcast_if_small(chapters.select("chapter_id", "course_id").distinct())
     rows = views.select("user_id", "chapter_id").where(F.col("user_id").isNotNull())
     return (rows.join(links, "chapter_id").groupBy("course_id")
