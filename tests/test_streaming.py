@@ -129,3 +129,31 @@ def test_topic_records_decode_to_text_columns(spark):
     assert got == [("viewrecords", 3, 17, "42", "Café course ", _at(5)),
                    ("viewrecords", 0, 9, None, None, _at(6))]
     assert decode_topic_records(raw).schema == VIEW_RECORDS
+
+
+def test_live_query_with_a_processing_time_trigger(spark, data_root):
+    src, out = _new_folder(), _new_folder()
+    _split_table(data_root, "log_lines", "arrived_at", 2, src)
+    query = streams.start_level_totals(parquet_files(spark, src, LOG_LINES), out,
+                                       trigger_interval="1 second")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    got = streams.latest_rows(spark, f"{out}/output", streams.LEVEL_TOTALS, ["level"])
+    want = line_levels(spark.read.parquet(src)).groupBy("level").count()
+    assert normalized(got.collect()) == normalized(want.collect())
+
+
+def test_live_leaderboards_rank_closed_windows(spark, data_root):
+    out = _new_folder()
+    d = f"{data_root}/sf0.01"
+    boards = streams.trending_views_live_updates(spark, d, folder=out)
+    final = streams.trending_views(spark, d)
+    published = boards.drop("batch_id")
+    # every published leaderboard row is a row of the final leaderboard (closed windows
+    # do not change), and each window appears in one trigger only
+    assert published.exceptAll(final).count() == 0
+    assert boards.groupBy("window_start").agg(F.countDistinct("batch_id").alias("n")) \
+        .where("n > 1").count() == 0
+    assert boards.where("rank > 10").count() == 0
