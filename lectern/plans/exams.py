@@ -19,6 +19,7 @@ from ..functions.rules import has_passed, is_qualified, is_top_grade
 from ..operators.aggregate import count_rows, count_where
 from ..operators.quarantine import split_valid
 from ..operators.ranking import first_row
+from ..session import checkpoint_root
 from ..sources.files import read_json_records, write_json
 
 # Grades a valid result may carry, best first.
@@ -39,20 +40,26 @@ def exam_subject_stats(results: DataFrame, years: Sequence[int] | None = None) -
     """Per subject: score range, and mean and sample stddev per year as columns, rounded
     half up to 2 places.
 
-    One aggregation pass computes every cell. Without ``years`` the valid years are
-    found from the data first (a small distinct job).
+    The results are read once: statistics per (subject, year) form a small table, which
+    is checkpointed; the valid years (unless given) and the wide rows come from it.
     """
     typed = typed_scores(results).where(F.col("subject").isNotNull() & F.col("score").isNotNull())
+    per_year = typed.groupBy("subject", "year").agg(
+        F.max("score").alias("max_score"), F.min("score").alias("min_score"),
+        F.round(F.avg("score"), 2).alias("average"),
+        F.round(F.stddev_samp("score"), 2).alias("std_dev"))
+    checkpoint_root(results.sparkSession)
+    per_year = per_year.checkpoint(eager=True)
     if years is None:
-        years = sorted(r.year for r in typed.where(F.col("year").isNotNull())
+        years = sorted(r.year for r in per_year.where(F.col("year").isNotNull())
                        .select("year").distinct().collect())
     cells = []
     for y in years:
-        in_year = F.when(F.col("year") == y, F.col("score"))
-        cells += [F.round(F.avg(in_year), 2).alias(f"{y}_average"),
-                  F.round(F.stddev_samp(in_year), 2).alias(f"{y}_std_dev")]
-    return typed.groupBy("subject").agg(F.max("score").alias("max_score"),
-                                        F.min("score").alias("min_score"), *cells)
+        for stat in ("average", "std_dev"):
+            cells.append(F.first(F.when(F.col("year") == y, F.col(stat)), ignorenulls=True)
+                         .alias(f"{y}_{stat}"))
+    return per_year.groupBy("subject").agg(F.max("max_score").alias("max_score"),
+                                           F.min("min_score").alias("min_score"), *cells)
 
 
 def exam_subject_year_stats(results: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from ..functions.rules import register_sql_functions
 from ..functions.text import level_prefix, space_tokens
 from ..operators.aggregate import count_rows, count_where, pivot_count
 from ..operators.quarantine import split_valid
+from ..session import checkpoint_root
 
 HEADER = ("level", "datetime")
 ERROR_LEVELS = ("ERROR", "FATAL")
@@ -92,8 +93,15 @@ def log_month_matrix(raw: DataFrame) -> DataFrame:
 
 def log_month_pivot_discovered(raw: DataFrame) -> DataFrame:
     """Level by month counts with the month columns found from the data, sorted by name,
-    empty cells null."""
-    return pivot_count(usable_logs(raw), ["level"], "month")
+    empty cells null.
+
+    The logs are read once into per-(level, month) counts, which are checkpointed; the
+    month names are then found from that small table rather than from the raw logs.
+    """
+    counts = usable_logs(raw).groupBy("level", "month").agg(count_rows().alias("total"))
+    checkpoint_root(raw.sparkSession)
+    counts = counts.checkpoint(eager=True)
+    return counts.groupBy("level").pivot("month").agg(F.sum("total"))
 
 
 def log_times_by_level_day(raw: DataFrame) -> DataFrame:
