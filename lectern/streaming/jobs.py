@@ -30,7 +30,7 @@ from .sources import parquet_files
 from .windows import (line_levels, parsed_log_lines, rank_in_windows, running_counts,
                       weighted_views, window_counts, window_sums)
 
-# Reference cadence of the live jobs: log counts every 15 s, view leaderboards every 30 s.
+# Default cadence of the live jobs: log counts every 15 s, view leaderboards every 30 s.
 LOG_TRIGGER = "15 seconds"
 VIEW_TRIGGER = "30 seconds"
 # Lateness tolerated before a window is final: arrival times are nearly ordered; view
