@@ -107,10 +107,16 @@ def log_month_pivot_discovered(raw: DataFrame) -> DataFrame:
 def log_times_by_level_day(raw: DataFrame) -> DataFrame:
     """Per level and UTC day, every log time of the group in ascending order.
 
-    Groups are bounded by one level's rows in one day.
+    A busy (level, day) group is sorted in 24 hourly chunks in parallel; the chunks are
+    then joined end to end in hour order, so no task sorts a whole day's rows.
     """
-    return (usable_logs(raw).groupBy("level", "log_date")
-            .agg(F.sort_array(F.collect_list("logged_at")).alias("times")))
+    hour = F.floor(F.unix_micros("logged_at") / F.lit(3_600_000_000))
+    chunks = (usable_logs(raw).groupBy("level", "log_date", hour.alias("hour"))
+              .agg(F.sort_array(F.collect_list("logged_at")).alias("chunk")))
+    parts = chunks.groupBy("level", "log_date").agg(
+        F.sort_array(F.collect_list(F.struct("hour", "chunk"))).alias("parts"))
+    return parts.select("level", "log_date",
+                        F.flatten(F.transform("parts", lambda p: p["chunk"])).alias("times"))
 
 
 def log_year_month_counts(raw: DataFrame) -> DataFrame:
