@@ -6,19 +6,33 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
-# Largest lookup side, in rows, that is broadcast to every task. Lookups here are
-# narrow (two or three columns), so this bounds the broadcast at tens of megabytes.
+# Largest lookup side that is broadcast to every task: at most this many rows and this
+# many bytes of column data (text by its UTF-8 length, other values at 8 bytes).
 MAX_BROADCAST_ROWS = 1_000_000
+MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only if it has at most ``max_rows`` rows.
+def _value_bytes(df: DataFrame):
+    sizes = [F.coalesce(F.octet_length(F.col(f.name)), F.lit(0)) if isinstance(f.dataType, StringType)
+             else F.lit(8) for f in df.schema.fields]
+    total = sizes[0]
+    for size in sizes[1:]:
+        total = total + size
+    return total
 
-    The check runs a small job that stops after ``max_rows + 1`` rows. Larger sides are
+
+def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS,
+                       max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Mark ``df`` for broadcast only if it has at most ``max_rows`` rows and
+    ``max_bytes`` bytes of data.
+
+    The check is one small job over at most ``max_rows + 1`` rows. Larger sides are
     left to a shuffled join, where adaptive execution splits skewed keys.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
+    rows, size = df.limit(max_rows + 1).agg(F.count(F.lit(1)), F.sum(_value_bytes(df))).first()
+    if rows <= max_rows and (size or 0) <= max_bytes:
         return F.broadcast(df)
     return df
 

@@ -1,6 +1,8 @@
 """Small hand-built inputs for the log, exam, loan, text and lookup transforms."""
 
+import contextlib
 import datetime as dt
+import io
 import json
 
 from pyspark.sql import functions as F
@@ -210,3 +212,19 @@ def test_semi_and_anti_joins_split_their_input(spark):
     kept = sorted(r.n for r in keep_listed(rows, listed).collect())
     dropped = sorted(r.n for r in drop_listed(rows, listed).collect())
     assert kept == [1, 3, 5] and dropped == [2, 4]
+
+
+def test_broadcast_only_within_rows_and_bytes(spark):
+    from lectern.operators.joins import broadcast_if_small
+    small = spark.createDataFrame([(i, "x" * 10) for i in range(100)], "id int, name string")
+
+    def broadcast_marked(df):
+        out = io.StringIO()
+        with contextlib.redirect_stdout(out):
+            df.explain(True)
+        return "strategy=broadcast" in out.getvalue()
+
+    assert broadcast_marked(broadcast_if_small(small))
+    assert not broadcast_marked(broadcast_if_small(small, max_rows=99))
+    assert not broadcast_marked(broadcast_if_small(small, max_bytes=100 * 18 - 1))
+    assert broadcast_marked(broadcast_if_small(small, max_bytes=100 * 18))
