@@ -52,7 +52,8 @@ def loan_features(loans: DataFrame) -> DataFrame:
     return loans.select(*cols)
 
 
-def _pipeline() -> Pipeline:
+def default_model_pipeline() -> Pipeline:
+    """Purpose one-hot encoding, feature assembly and logistic regression, unfitted."""
     indexer = StringIndexer(inputCol="purpose", outputCol="purpose_idx", handleInvalid="keep")
     encoder = OneHotEncoder(inputCol="purpose_idx", outputCol="purpose_vec", handleInvalid="keep")
     inputs = [*NUMERIC_FEATURES, *[f"{n}_missing" for n in NUMERIC_FEATURES], "purpose_vec"]
@@ -73,7 +74,7 @@ def labelled_loans(loans: DataFrame) -> DataFrame:
 def train_default_model(loans: DataFrame) -> tuple[PipelineModel, float]:
     """Fit on labelled loans only; return the model and its ROC AUC on those loans."""
     labelled = labelled_loans(loans)
-    model = _pipeline().fit(labelled)
+    model = default_model_pipeline().fit(labelled)
     auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction",
                                         metricName="areaUnderROC").evaluate(model.transform(labelled))
     log.info("default model: area under ROC on labelled loans = %.4f", auc)

@@ -92,3 +92,42 @@ def test_tokenizer_matches_python(spark, lines):
         cleaned = re.sub(f"[^a-zA-Z{SPACE}]", "", line).lower()
         want += [t for t in cleaned.split(" ") if t.strip(SPACE)]
     assert got == sorted(want)
+
+
+def test_heavy_hitters_against_exact_counts(spark, data_root):
+    from lectern.operators.heavy_hitters import frequent_values
+    for folder in ("sf0.01", "odd"):
+        records = spark.read.parquet(f"{data_root}/{folder}/view_records.parquet")
+        exact = {r.record_value: r["count"] for r in
+                 records.where("record_value IS NOT NULL").groupBy("record_value").count().collect()}
+        n = sum(exact.values())
+        for counters in (2000, 40):
+            got = {r.record_value: r.estimated_records
+                   for r in frequent_values(records, "record_value", 0.01, counters).collect()}
+            assert {v for v, c in exact.items() if c >= 0.01 * n} <= set(got)
+            assert all(exact[v] >= (0.01 - 1 / (counters + 1)) * n for v in got)
+            assert all(0 <= exact[v] - got[v] <= n / (counters + 1) for v in got)
+        got = jobs.approx_view_heavy_hitters(spark, f"{data_root}/{folder}").collect()
+        assert all(abs(r.estimated_records - exact[r.record_value]) <= 0.001 * n for r in got)
+        assert not {r.record_value for r in got} & {v for v, c in exact.items() if c < 0.005 * n}
+
+
+def test_json_rows_parse_back_to_the_input(spark, data_root):
+    from lectern.plans.exams import EXAM_JSON_SCHEMA
+    d = f"{data_root}/odd"
+    rows = jobs.exam_rows_to_json(spark, d)
+    parsed = rows.select(F.from_json("value", EXAM_JSON_SCHEMA).alias("r")).select("r.*")
+    original = spark.read.parquet(f"{d}/exam_results.parquet")
+    assert parsed.exceptAll(original).count() == 0 and original.exceptAll(parsed).count() == 0
+    assert rows.where(F.col("value").contains(":null") | F.col("value").contains(" ")).where(
+        ~F.col("value").rlike('"[^"]* [^"]*"')).count() == 0
+
+
+def test_default_model_holds_up_on_unseen_loans(spark, data_root):
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator
+    from lectern.plans.loan_model import default_model_pipeline, labelled_loans
+    labelled = labelled_loans(spark.read.parquet(f"{data_root}/sf0.1/loan_records.parquet"))
+    train, held_out = labelled.randomSplit([0.7, 0.3], seed=11)
+    model = default_model_pipeline().fit(train)
+    auc = BinaryClassificationEvaluator(labelCol="label").evaluate(model.transform(held_out))
+    assert auc >= 0.62
