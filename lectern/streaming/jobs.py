@@ -25,7 +25,8 @@ from pyspark.sql.types import (IntegerType, LongType, StringType, StructField, S
 from ..operators.heavy_hitters import frequent_values
 from ..session import new_run_folder
 from ..sources.tables import SCHEMAS, VIEW_RECORDS
-from .sinks import batch_folder_writer, latest_rows, read_batches, start_stream, write_batch
+from .sinks import (batch_folder_writer, latest_rows, read_batches, read_parquet_or_empty,
+                    start_stream, write_batch)
 from .sources import parquet_files
 from .windows import (line_levels, parsed_log_lines, rank_in_windows, running_counts,
                       weighted_views, window_counts, window_sums)
@@ -218,7 +219,7 @@ def view_stream_ingest(spark: SparkSession, data_dir: str, folder: str | None =
     folder = _folder(spark, folder, "view-stream-ingest")
     _run(start_view_ingest(table_stream(spark, data_dir, "view_records"), folder,
                            trigger_interval=None))
-    return spark.read.schema(VIEW_RECORDS).parquet(f"{folder}/table")
+    return read_parquet_or_empty(spark, f"{folder}/table", VIEW_RECORDS)
 
 
 def start_log_ingest(lines: DataFrame, folder: str,

@@ -12,6 +12,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -30,10 +31,20 @@ def batch_folder_writer(folder: str) -> BatchWriter:
     return write
 
 
+def read_parquet_or_empty(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    """Parquet files of a folder with a declared schema; no rows if nothing was written yet."""
+    try:
+        return spark.read.schema(schema).parquet(folder)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def read_batches(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """All rows written by :func:`write_batch`, with their ``batch_id``."""
     full = StructType([*schema.fields, StructField("batch_id", LongType())])
-    return spark.read.schema(full).parquet(folder)
+    return read_parquet_or_empty(spark, folder, full)
 
 
 def latest_rows(spark: SparkSession, folder: str, schema: StructType,

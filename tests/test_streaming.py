@@ -157,3 +157,14 @@ def test_live_leaderboards_rank_closed_windows(spark, data_root):
     assert boards.groupBy("window_start").agg(F.countDistinct("batch_id").alias("n")) \
         .where("n > 1").count() == 0
     assert boards.where("rank > 10").count() == 0
+
+
+def test_stream_over_an_empty_folder_gives_an_empty_table(spark):
+    src, out = _new_folder(), _new_folder()
+    streams.start_level_windows(parquet_files(spark, src, LOG_LINES), out,
+                                trigger_interval=None).awaitTermination()
+    assert streams.level_windows_table(spark, out).count() == 0
+    streams.start_view_ingest(parquet_files(spark, src, VIEW_RECORDS), out + "/v",
+                              trigger_interval=None).awaitTermination()
+    from lectern.streaming.sinks import read_parquet_or_empty
+    assert read_parquet_or_empty(spark, out + "/v/table", VIEW_RECORDS).count() == 0
