@@ -105,20 +105,26 @@ _LINE_DATE = (r"^(Sun|Mon|Tue|Wed|Thu|Fri|Sat) (Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|
               r"([0-9]{2}) ([01][0-9]|2[0-3]):([0-5][0-9]):([0-5][0-9]) UTC ([0-9]{4})$")
 
 
-def parse_line_date(c: Column | str) -> Column:
+def parse_line_date(c: Column | str, session_is_utc: bool = False) -> Column:
     """Parse 'EEE MMM dd HH:mm:ss UTC yyyy' text as a UTC time; anything else is null.
 
-    The weekday must agree with the date.
+    The weekday must agree with the date. When the session time zone is UTC, Spark's
+    datetime parser reads the text after the weekday and the weekday is checked by
+    formatting the result; otherwise the fields are assembled with an explicit UTC zone.
     """
     c = _col(c)
+    shape = c.rlike(_LINE_DATE)
+    if session_is_utc:
+        ts = F.try_to_timestamp(F.substring(c, 5, 1_000), F.lit("MMM dd HH:mm:ss 'UTC' yyyy"))
+        return F.when(shape & (F.date_format(ts, "EEE") == F.substring(c, 1, 3)), ts)
 
     def part(i: int) -> Column:
         return F.regexp_extract(c, _LINE_DATE, i)
 
     month = F.array_position(F.array(*[F.lit(m) for m in MONTH_ABBREVIATIONS]), part(2)).cast("int")
     ts = F.try_make_timestamp(part(7).try_cast("int"), month, part(3).try_cast("int"),
-                              part(4).try_cast("int"), part(5).try_cast("int"), part(6).try_cast("int"),
-                              F.lit("UTC"))
+                              part(4).try_cast("int"), part(5).try_cast("int"),
+                              part(6).try_cast("int"), F.lit("UTC"))
     weekday = F.element_at(F.array(*[F.lit(d) for d in WEEKDAY_ABBREVIATIONS]),
                            F.dayofweek(utc_date(ts)))
-    return F.when(c.rlike(_LINE_DATE) & (weekday == part(1)), ts)
+    return F.when(shape & (weekday == part(1)), ts)

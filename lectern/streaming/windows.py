@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.parsing import parse_line_date
+from ..functions.parsing import parse_line_date, session_is_utc
 from ..functions.text import level_prefix
 
 LOG_LEVELS = ("FATAL", "ERROR", "WARN", "INFO", "DEBUG")
@@ -31,7 +31,7 @@ def parsed_log_lines(lines: DataFrame) -> DataFrame:
     level = F.substring_index("value", ",", 1)
     rest = F.when(F.col("value").contains(","),
                   F.expr("substr(value, instr(value, ',') + 1)"))
-    event_at = parse_line_date(rest)
+    event_at = parse_line_date(rest, session_is_utc(lines.sparkSession))
     valid = F.coalesce(level.isin(*LOG_LEVELS) & event_at.isNotNull(), F.lit(False))
     return lines.select("arrived_at", "value", level.alias("level"),
                         event_at.alias("event_at"), valid.alias("valid"))
