@@ -15,16 +15,18 @@ from .session import new_run_folder
 from .sources.files import (read_csv_glob, read_csv_with_header, write_csv, write_json,
                             write_table)
 from .sources.tables import CHAPTER_VIEWS, read_table
-from .streaming.jobs import (approx_view_heavy_hitters, live_level_totals, log_event_time_monitor, log_level_monitor,
-                             log_stream_ingest, log_tumbling_counts, trending_views,
-                             trending_views_live_updates, view_sliding_totals,
-                             view_stream_ingest)
+from .streaming.jobs import (approx_view_heavy_hitters, live_level_totals,
+                             log_event_time_monitor, log_level_monitor, log_stream_ingest,
+                             log_tumbling_counts, trending_views, trending_views_live_updates,
+                             view_sliding_totals, view_stream_ingest)
 
 # Stream jobs run over a table's files to completion; their live forms are the
-# ``start_*`` functions of ``lectern.streaming.jobs``.
+# ``start_*`` functions of ``lectern.streaming.jobs``. The heavy-hitter report reads the
+# whole view table as a batch.
 STREAM_JOBS = (live_level_totals, log_event_time_monitor, log_level_monitor, log_stream_ingest,
                log_tumbling_counts, trending_views, trending_views_live_updates,
                view_sliding_totals, view_stream_ingest)
+BATCH_OVER_STREAM_TABLES = (approx_view_heavy_hitters,)
 
 
 def _views(spark: SparkSession, data_dir: str) -> DataFrame:
