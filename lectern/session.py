@@ -40,15 +40,20 @@ def checkpoint_root(spark: SparkSession) -> str:
     so they survive the loss of any executor or machine. A session in local mode
     without the setting gets a fresh temporary folder; a cluster session must name one.
     """
-    root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    context = None
+    try:
+        context = spark.sparkContext
+    except Exception:
+        context = None
+    if not root and context is not None:
+        root = context.getConf().get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        if not spark.sparkContext.master.startswith("local"):
+        if context is None or not context.master.startswith("local"):
             raise RuntimeError(
                 "spark.checkpoint.dir is not set; point it at a folder shared by all machines")
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="lectern-"))
-        root = spark.sparkContext.getCheckpointDir()
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="lectern-"))
+        root = context.getCheckpointDir()
     return root.rstrip("/")
 
 
