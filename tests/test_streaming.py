@@ -168,3 +168,24 @@ def test_stream_over_an_empty_folder_gives_an_empty_table(spark):
                               trigger_interval=None).awaitTermination()
     from lectern.streaming.sinks import read_parquet_or_empty
     assert read_parquet_or_empty(spark, out + "/v/table", VIEW_RECORDS).count() == 0
+
+
+def test_log_ingest_is_exactly_once_across_restarts(spark, data_root):
+    src_all, src, out = _new_folder(), _new_folder(), _new_folder()
+    _split_table(data_root, "log_lines", "arrived_at", 3, src_all)
+    os.link(f"{src_all}/part-0.parquet", f"{src}/part-0.parquet")
+    streams.start_log_ingest(parquet_files(spark, src, LOG_LINES), out,
+                             trigger_interval=None).awaitTermination()
+    for i in (1, 2):
+        os.link(f"{src_all}/part-{i}.parquet", f"{src}/part-{i}.parquet")
+    streams.start_log_ingest(parquet_files(spark, src, LOG_LINES), out,
+                             trigger_interval=None).awaitTermination()
+    typed = streams.read_batches(spark, f"{out}/typed", streams.TYPED_LOG_LINES)
+    bad = spark.read.parquet(f"{out}/quarantine")
+    source = spark.read.parquet(src_all)
+    assert typed.count() + bad.count() == source.count()
+    assert typed.select("batch_id").distinct().count() == 2
+    from lectern.streaming.windows import parsed_log_lines
+    want = parsed_log_lines(source).where("valid").select(*streams.TYPED_LOG_LINES.fieldNames())
+    got = typed.drop("batch_id")
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
