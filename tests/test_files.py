@@ -79,3 +79,14 @@ def test_command_line_writes_a_report(spark, data_root):
     out = _folder()
     main(["course_sizes", f"{data_root}/sf0.001", "--output", out])
     assert spark.read.parquet(out).count() == jobs.course_sizes(spark, f"{data_root}/sf0.001").count()
+
+
+def test_typed_csv_fails_fast_on_a_bad_id(spark):
+    import pytest
+    folder = _folder()
+    spark.createDataFrame([("1", "Intro"), ("x2", "Broken id")], "a string, b string") \
+        .coalesce(1).write.csv(folder)
+    with pytest.raises(Exception):
+        read_csv_typed(spark, folder, COURSE_TITLES).collect()
+    lenient = read_csv_typed(spark, folder, COURSE_TITLES, mode="PERMISSIVE").collect()
+    assert sorted((r.course_id, r.title) for r in lenient if r.course_id is not None) == [(1, "Intro")]
