@@ -131,3 +131,42 @@ def test_default_model_holds_up_on_unseen_loans(spark, data_root):
     model = default_model_pipeline().fit(train)
     auc = BinaryClassificationEvaluator(labelCol="label").evaluate(model.transform(held_out))
     assert auc >= 0.62
+
+
+def test_shuffled_joins_on_a_hot_chapter_match_broadcast_joins(spark, data_root, monkeypatch):
+    import lectern.plans.courses as course_plans
+    d = f"{data_root}/sf0.01"
+    views = spark.read.parquet(f"{d}/chapter_views.parquet")
+    chapters = spark.read.parquet(f"{d}/chapters.parquet")
+    hot = chapters.select("chapter_id").orderBy("chapter_id").first()[0]
+    # extra views of one chapter by new users, so that it holds a third of all rows
+    extra = views.limit(views.count() // 2).select(
+        (F.col("user_id") + 10_000_000).alias("user_id"), F.lit(hot).alias("chapter_id"),
+        "viewed_at", "source_file")
+    skewed = views.unionByName(extra)
+    want = normalized(course_plans.course_scores(skewed, chapters).collect())
+    monkeypatch.setattr(course_plans, "broadcast_if_small", lambda df, *a, **k: df)
+    conf = {"spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1KB",
+            "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1KB"}
+    old = {k: spark.conf.get(k, None) for k in conf}
+    try:
+        for k, v in conf.items():
+            spark.conf.set(k, v)
+        plan = course_plans.course_scores(skewed, chapters)
+        got = normalized(plan.collect())
+        import contextlib
+        import io
+        out = io.StringIO()
+        with contextlib.redirect_stdout(out):
+            plan.explain()
+        assert "SortMergeJoin" in out.getvalue() and "BroadcastHashJoin" not in out.getvalue()
+    finally:
+        for k, v in old.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    assert got == want
