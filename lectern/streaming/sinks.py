@@ -3,7 +3,8 @@
 A micro-batch that is retried after a failure or restart gets the same batch id and the
 same input rows, so writing each batch to its own ``batch_id=<n>`` folder with overwrite
 makes retries harmless. Aggregations in update mode write only the keys a batch
-changed; the current table is the newest row per key over all batches.
+changed; the current table is the newest row per key over all batches, and periodic
+snapshots keep reading it short.
 """
 
 from __future__ import annotations
@@ -47,10 +48,24 @@ def read_batches(spark: SparkSession, folder: str, schema: StructType) -> DataFr
     return read_parquet_or_empty(spark, folder, full)
 
 
+def _snapshots(folder: str) -> str:
+    return f"{folder.rstrip('/')}_snapshots"
+
+
 def latest_rows(spark: SparkSession, folder: str, schema: StructType,
                 keys: Sequence[str]) -> DataFrame:
-    """The newest row per key among all written batches: the current aggregate table."""
+    """The newest row per key among all written batches: the current aggregate table.
+
+    When :func:`compact_updates` has written snapshots, only the newest snapshot and the
+    batches after it are read.
+    """
     rows = read_batches(spark, folder, schema)
+    snaps = read_parquet_or_empty(
+        spark, _snapshots(folder), StructType([*schema.fields, StructField("upto", LongType())]))
+    upto = snaps.agg(F.max("upto")).first()[0]
+    if upto is not None:
+        base = snaps.where(F.col("upto") == upto).withColumnRenamed("upto", "batch_id")
+        rows = base.unionByName(rows.where(F.col("batch_id") > upto))
     values = [f.name for f in schema.fields if f.name not in keys]
     newest = F.max_by(F.struct(*values), "batch_id").alias("_row")
     return rows.groupBy(*keys).agg(newest).select(
@@ -58,6 +73,22 @@ def latest_rows(spark: SparkSession, folder: str, schema: StructType,
           for f in schema.fields])
 
 
+def compact_updates(spark: SparkSession, folder: str, schema: StructType,
+                    keys: Sequence[str]) -> int | None:
+    """Write the current table as a snapshot beside the batch folders; return its batch id.
+
+    The snapshot goes to a new ``<folder>_snapshots/upto=<n>`` folder, where ``n`` is the
+    newest batch it covers; nothing is deleted. Run it between triggers (or from another
+    job on committed batches) to keep reads of long-running outputs short.
+    """
+    upto = read_batches(spark, folder, schema).agg(F.max("batch_id")).first()[0]
+    if upto is None:
+        return None
+    current = latest_rows(spark, folder, schema, keys)
+    current.write.mode("overwrite").parquet(f"{_snapshots(folder)}/upto={upto}")
+    return upto
+
+
 def start_stream(df: DataFrame, checkpoint: str, output_mode: str,
                  writer: BatchWriter | None = None, path: str | None = None,
                  trigger_interval: str | None = None, name: str | None = None) -> StreamingQuery:

@@ -189,3 +189,19 @@ def test_log_ingest_is_exactly_once_across_restarts(spark, data_root):
     want = parsed_log_lines(source).where("valid").select(*streams.TYPED_LOG_LINES.fieldNames())
     got = typed.drop("batch_id")
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_compacted_updates_read_the_same(spark, data_root):
+    from lectern.streaming.sinks import compact_updates
+    src_all, src, out = _new_folder(), _new_folder(), _new_folder()
+    _split_table(data_root, "log_lines", "arrived_at", 3, src_all)
+    for i in range(3):
+        os.link(f"{src_all}/part-{i}.parquet", f"{src}/part-{i}.parquet")
+        streams.start_level_totals(parquet_files(spark, src, LOG_LINES), out,
+                                   trigger_interval=None).awaitTermination()
+        if i == 1:
+            assert compact_updates(spark, f"{out}/output", streams.LEVEL_TOTALS, ["level"]) == 1
+    got = streams.latest_rows(spark, f"{out}/output", streams.LEVEL_TOTALS, ["level"])
+    want = line_levels(spark.read.parquet(src_all)).groupBy("level").count()
+    assert normalized(got.collect()) == normalized(want.collect())
+    assert os.path.isdir(f"{out}/output_snapshots/upto=1")
