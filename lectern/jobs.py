@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from .plans import courses, exams, learners, loan_model, loans, logs, text
 from .session import new_run_folder
-from .sources.files import (read_csv_glob, read_csv_with_header, write_csv, write_json,
-                            write_table)
+from .sources.files import (read_csv_glob, read_csv_with_header, read_word_list, write_csv,
+                            write_json, write_table)
 from .sources.tables import CHAPTER_VIEWS, read_table
 from .streaming.jobs import (approx_view_heavy_hitters, live_level_totals,
                              log_event_time_monitor, log_level_monitor, log_stream_ingest,
@@ -351,23 +351,38 @@ def keyword_counts_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     return text.keyword_counts_by_file(_subtitles(spark, data_dir))
 
 
-def content_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Counts of subtitle words not on the stop list."""
+def _stop_list(spark: SparkSession, data_dir: str, stop_list_path: str | None) -> DataFrame:
+    if stop_list_path is not None:
+        return read_word_list(spark, stop_list_path)
+    return read_table(spark, data_dir, "boring_words")
+
+
+def content_word_counts(spark: SparkSession, data_dir: str,
+                        stop_list_path: str | None = None) -> DataFrame:
+    """Counts of subtitle words not on the stop list (the ``boring_words`` table, or a
+    one-word-per-line text file at ``stop_list_path``)."""
     return text.content_word_counts(_subtitles(spark, data_dir),
-                                    read_table(spark, data_dir, "boring_words"))
+                                    _stop_list(spark, data_dir, stop_list_path))
 
 
-def rare_words(spark: SparkSession, data_dir: str) -> DataFrame:
+def rare_words(spark: SparkSession, data_dir: str, stop_list_path: str | None = None) -> DataFrame:
     """The 50 rarest content words."""
-    return text.rare_words(_subtitles(spark, data_dir), read_table(spark, data_dir, "boring_words"))
+    return text.rare_words(_subtitles(spark, data_dir), _stop_list(spark, data_dir, stop_list_path))
 
 
-def top_content_words(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_content_words(spark: SparkSession, data_dir: str,
+                      stop_list_path: str | None = None) -> DataFrame:
     """The 50 most frequent content words."""
     return text.top_content_words(_subtitles(spark, data_dir),
-                                  read_table(spark, data_dir, "boring_words"))
+                                  _stop_list(spark, data_dir, stop_list_path))
 
 
+def stop_word_counts(spark: SparkSession, data_dir: str,
+                     stop_list_path: str | None = None) -> DataFrame:
+    """The 50 rarest stop-list words used in the subtitles."""
+    return text.stop_word_counts(_subtitles(spark, data_dir),
+                                 _stop_list(spark, data_dir, stop_list_path))
+
 
 # Ingest from delivered files ---------------------------------------------------------
 
@@ -413,8 +428,3 @@ def ingest_loan_csv(spark: SparkSession, path: str, output: str | None = None,
         write_table(bad, quarantine)
     return _written(clean, output)
 
-
-def stop_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 50 rarest stop-list words used in the subtitles."""
-    return text.stop_word_counts(_subtitles(spark, data_dir),
-                                 read_table(spark, data_dir, "boring_words"))

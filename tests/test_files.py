@@ -90,3 +90,12 @@ def test_typed_csv_fails_fast_on_a_bad_id(spark):
         read_csv_typed(spark, folder, COURSE_TITLES).collect()
     lenient = read_csv_typed(spark, folder, COURSE_TITLES, mode="PERMISSIVE").collect()
     assert sorted((r.course_id, r.title) for r in lenient if r.course_id is not None) == [(1, "Intro")]
+
+
+def test_stop_list_from_a_text_file(spark, data_root):
+    d = f"{data_root}/sf0.01"
+    words = _folder()
+    spark.read.parquet(f"{d}/boring_words.parquet").select(F.col("word").alias("value")) \
+        .coalesce(1).write.text(words)
+    from_file = jobs.content_word_counts(spark, d, stop_list_path=words)
+    assert normalized(from_file.collect()) == normalized(jobs.content_word_counts(spark, d).collect())
