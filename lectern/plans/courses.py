@@ -54,22 +54,42 @@ def course_sizes(chapters: DataFrame) -> DataFrame:
     return chapters.groupBy("course_id").agg(count_rows().alias("chapters"))
 
 
-def course_completion(views: DataFrame, chapters: DataFrame) -> DataFrame:
-    """Per (user_id, course_id) with at least one seen chapter: seen, total and ratio."""
+def _seen_per_pair(views: DataFrame, chapters: DataFrame) -> DataFrame:
+    """(user_id, course_id, seen) for every pair with at least one seen chapter row."""
     catalogue = broadcast_if_small(chapters.select("chapter_id", "course_id"))
-    seen = (viewed_pairs(views).join(catalogue, "chapter_id")
+    return (viewed_pairs(views).join(catalogue, "chapter_id")
             .groupBy("user_id", "course_id").agg(count_rows().alias("seen")))
-    totals = broadcast_if_small(course_sizes(chapters).withColumnRenamed("chapters", "total"))
-    return (seen.join(totals, "course_id")
+
+
+def _course_totals(chapters: DataFrame) -> DataFrame:
+    return broadcast_if_small(course_sizes(chapters).withColumnRenamed("chapters", "total"))
+
+
+def course_completion(views: DataFrame, chapters: DataFrame) -> DataFrame:
+    """Per (user_id, course_id) with at least one seen chapter: seen, total and ratio."""
+    return (_seen_per_pair(views, chapters).join(_course_totals(chapters), "course_id")
             .select("user_id", "course_id", "seen", "total",
                     (F.col("seen") / F.col("total")).alias("ratio")))
 
 
+def _seen_histogram(views: DataFrame, chapters: DataFrame) -> DataFrame:
+    """Per course and seen count: how many viewers saw that many of its chapter rows,
+    with the course total and the points those viewers earn.
+
+    Counting pairs per (course, seen) first (combined map-side) leaves at most one row
+    per distinct seen count of a course, so the join with course totals and a course
+    holding most viewers stay small.
+    """
+    histogram = (_seen_per_pair(views, chapters).groupBy("course_id", "seen")
+                 .agg(count_rows().alias("viewers")))
+    return (histogram.join(_course_totals(chapters), "course_id")
+            .withColumn("points", completion_points(F.col("seen") / F.col("total"))))
+
+
 def course_scores(views: DataFrame, chapters: DataFrame) -> DataFrame:
     """Score per viewed course: the sum of its viewers' completion points."""
-    return (course_completion(views, chapters)
-            .groupBy("course_id")
-            .agg(F.sum(completion_points("ratio")).cast("long").alias("score")))
+    return (_seen_histogram(views, chapters).groupBy("course_id")
+            .agg(F.sum(F.col("points") * F.col("viewers")).cast("long").alias("score")))
 
 
 def course_ranking(views: DataFrame, chapters: DataFrame, titles: DataFrame) -> DataFrame:
@@ -92,9 +112,10 @@ def courses_without_titles(views: DataFrame, chapters: DataFrame,
 
 def course_points_distribution(views: DataFrame, chapters: DataFrame) -> DataFrame:
     """Per viewed course, how many (viewer, course) pairs fall in each points tier."""
-    pairs = course_completion(views, chapters).withColumn("points", completion_points("ratio"))
-    return pairs.groupBy("course_id").agg(
-        *[count_where(F.col("points") == p).alias(f"users_{p}") for p in (10, 4, 2, 0)])
+    tiers = _seen_histogram(views, chapters)
+    return tiers.groupBy("course_id").agg(
+        *[F.sum(F.when(F.col("points") == p, F.col("viewers")).otherwise(0)).cast("long")
+          .alias(f"users_{p}") for p in (10, 4, 2, 0)])
 
 
 def learner_progress(views: DataFrame, chapters: DataFrame) -> DataFrame:
