@@ -179,17 +179,19 @@ def view_file_audit(views: DataFrame) -> DataFrame:
         F.sum(late).cast("long").alias("late_rows"))
 
 
-def approx_course_viewers(views: DataFrame, chapters: DataFrame,
-                          relative_sd: float = 0.02) -> DataFrame:
-    """Estimated distinct viewers per course from mergeable HyperLogLog++ sketches.
+def approx_course_viewers(views: DataFrame, chapters: DataFrame, lg_k: int = 12) -> DataFrame:
+    """Estimated distinct viewers per course from mergeable HyperLogLog sketches.
 
-    A relative standard deviation of 0.02 uses 4096 registers (about 3 KB) per course,
-    so the error stays far inside 10% while millions of courses fit in task memory.
+    One sketch of viewer ids is built per chapter (combined map-side, so a hot chapter
+    costs one sketch), joined to the chapter's courses, and the sketches of a course are
+    unioned. Raw views never reach a join. ``lg_k`` = 12 keeps the relative error near
+    1.6%; small chapters stay in the sketch's exact list mode.
     """
+    per_chapter = (views.where(F.col("user_id").isNotNull() & F.col("chapter_id").isNotNull())
+                   .groupBy("chapter_id").agg(F.hll_sketch_agg("user_id", lg_k).alias("sketch")))
     links = broadcast_if_small(chapters.select("chapter_id", "course_id").distinct())
-    rows = views.select("user_id", "chapter_id").where(F.col("user_id").isNotNull())
-    return (rows.join(links, "chapter_id").groupBy("course_id")
-            .agg(F.approx_count_distinct("user_id", relative_sd).cast("double")
+    return (per_chapter.join(links, "chapter_id").groupBy("course_id")
+            .agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).cast("double")
                  .alias("estimated_viewers")))
 
 
