@@ -96,13 +96,28 @@ def start_stream(df: DataFrame, checkpoint: str, output_mode: str,
     Parquet files to ``path``.
 
     With ``trigger_interval`` the query runs micro-batches at that interval until
-    stopped; without, it processes everything available now and stops.
+    stopped; without, it processes everything available now and stops. Such a finite
+    run in update mode skips the extra batch without input that would only drop
+    expired state (the setting is captured by the query when it starts).
     """
     out = df.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
     if name:
         out = out.queryName(name)
     out = (out.trigger(processingTime=trigger_interval) if trigger_interval
            else out.trigger(availableNow=True))
-    if writer is not None:
-        return out.foreachBatch(writer).start()
-    return out.format("parquet").start(path)
+    spark = df.sparkSession
+    key = "spark.sql.streaming.noDataMicroBatches.enabled"
+    skip_idle_batch = trigger_interval is None and output_mode == "update"
+    previous = spark.conf.get(key, None)
+    if skip_idle_batch:
+        spark.conf.set(key, "false")
+    try:
+        if writer is not None:
+            return out.foreachBatch(writer).start()
+        return out.format("parquet").start(path)
+    finally:
+        if skip_idle_batch:
+            if previous is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, previous)
