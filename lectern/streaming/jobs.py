@@ -79,7 +79,7 @@ def start_level_windows(lines: DataFrame, folder: str, size: str = "2 minutes",
                         trigger_interval: str | None = LOG_TRIGGER) -> StreamingQuery:
     """Per-level line counts in sliding (or, with ``slide=None``, tumbling) windows of
     arrival time, from raw ``(arrived_at, value)`` lines."""
-    counts = window_counts(line_levels(lines), time_col, "level", size, slide, watermark)
+    counts = window_counts(line_levels(lines, time_col), time_col, "level", size, slide, watermark)
     return start_stream(counts, f"{folder}/checkpoint", "update",
                         batch_folder_writer(f"{folder}/output"), trigger_interval=trigger_interval)
 

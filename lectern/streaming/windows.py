@@ -18,9 +18,10 @@ LOG_LEVELS = ("FATAL", "ERROR", "WARN", "INFO", "DEBUG")
 VIEW_WEIGHT = 15
 
 
-def line_levels(lines: DataFrame) -> DataFrame:
-    """``(arrived_at, level)`` of raw log lines: the text before the first comma."""
-    return lines.select("arrived_at", level_prefix("value").alias("level"))
+def line_levels(lines: DataFrame, time_col: str = "arrived_at") -> DataFrame:
+    """``(<time_col>, level)`` of raw log lines: the level is the text before the first
+    comma, or the whole line."""
+    return lines.select(time_col, level_prefix("value").alias("level"))
 
 
 def parsed_log_lines(lines: DataFrame) -> DataFrame:
