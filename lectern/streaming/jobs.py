@@ -24,7 +24,7 @@ from pyspark.sql.types import (IntegerType, LongType, StringType, StructField, S
 
 from ..operators.heavy_hitters import frequent_values
 from ..session import new_run_folder
-from ..sources.tables import SCHEMAS, VIEW_RECORDS
+from ..sources.tables import SCHEMAS, VIEW_RECORDS, read_table
 from .sinks import (batch_folder_writer, latest_rows, read_batches, read_parquet_or_empty,
                     start_stream, write_batch)
 from .sources import parquet_files
@@ -251,5 +251,5 @@ def approx_view_heavy_hitters(spark: SparkSession, data_dir: str, support: float
                               counters: int = 2000) -> DataFrame:
     """Course values holding at least ``support`` of all view records with a value,
     from bounded-memory frequent-value summaries over the whole view table."""
-    records = spark.read.schema(VIEW_RECORDS).parquet(f"{data_dir.rstrip('/')}/view_records.parquet")
+    records = read_table(spark, data_dir, "view_records")
     return frequent_values(records, "record_value", support, counters)
