@@ -14,9 +14,9 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def level_prefix(value: Column | str) -> Column:
-    """Text before the first comma, or the whole line; case and spaces kept."""
-    return F.substring_index(_col(value), ",", 1)
+def level_prefix(value: Column | str, separator: str = ",") -> Column:
+    """Text before the first ``separator``, or the whole line; case and spaces kept."""
+    return F.substring_index(_col(value), separator, 1)
 
 
 def letters_only(value: Column | str) -> Column:

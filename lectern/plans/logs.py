@@ -133,9 +133,10 @@ def log_error_share_by_month(raw: DataFrame) -> DataFrame:
             .withColumn("error_share", F.col("error_rows") / F.col("rows")))
 
 
-def log_level_counts(lines: DataFrame) -> DataFrame:
-    """Raw lines per level prefix (text before the first comma, or the whole line)."""
-    return (lines.groupBy(level_prefix("value").alias("level"))
+def log_level_counts(lines: DataFrame, separator: str = ",") -> DataFrame:
+    """Raw lines per level prefix: the text before the first ``separator`` (a comma for
+    'LEVEL,<date>' lines, a colon for 'LEVEL: message' lines), or the whole line."""
+    return (lines.groupBy(level_prefix("value", separator).alias("level"))
             .agg(count_rows().alias("lines")))
 
 

@@ -228,3 +228,15 @@ def test_broadcast_only_within_rows_and_bytes(spark):
     assert not broadcast_marked(broadcast_if_small(small, max_rows=99))
     assert not broadcast_marked(broadcast_if_small(small, max_bytes=100 * 18 - 1))
     assert broadcast_marked(broadcast_if_small(small, max_bytes=100 * 18))
+
+
+def test_level_and_token_counts_of_colon_lines(spark):
+    # 'LEVEL: message' lines with one-digit days, made up for the test
+    lines = spark.createDataFrame([("WARN: Tuesday 4 September 0405",), ("ERROR: Tuesday 4 September 0408",),
+                                   ("FATAL: Wednesday 5 September 1632",), ("ERROR: Friday 7 September 1854",),
+                                   ("WARN: Saturday 8 September 1942",)], "value string")
+    levels = {r.level: r.lines for r in logs.log_level_counts(lines, separator=":").collect()}
+    assert levels == {"WARN": 2, "ERROR": 2, "FATAL": 1}
+    tokens = logs.log_word_counts(lines)
+    assert tokens.agg(F.sum("occurrences")).first()[0] == 20
+    assert lines.select(F.explode(F.split("value", " "))).count() == 25
