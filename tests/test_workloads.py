@@ -240,3 +240,13 @@ def test_level_and_token_counts_of_colon_lines(spark):
     tokens = logs.log_word_counts(lines)
     assert tokens.agg(F.sum("occurrences")).first()[0] == 20
     assert lines.select(F.explode(F.split("value", " "))).count() == 25
+
+
+def test_amount_totals_and_roots_on_small_numbers(spark):
+    rows = [(1, "45.7"), (2, "45.9"), (3, " 145.89"), (4, "4789.678"), (5, "n/a"), (6, None)]
+    df = spark.createDataFrame(rows, "loan_id bigint, loan_amnt string")
+    totals = loans.loan_amount_totals(df).first()
+    assert (totals.rows, totals.valid_amounts) == (6, 4)
+    assert abs(totals.amount_total - 5027.168) < 1e-9
+    roots = {r.loan_id: r.amount_root for r in loans.loan_amount_roots(df).collect()}
+    assert [round(roots[i], 4) for i in (1, 2, 3, 4)] == [6.7602, 6.775, 12.0785, 69.2075]
