@@ -250,3 +250,16 @@ def test_amount_totals_and_roots_on_small_numbers(spark):
     assert abs(totals.amount_total - 5027.168) < 1e-9
     roots = {r.loan_id: r.amount_root for r in loans.loan_amount_roots(df).collect()}
     assert [round(roots[i], 4) for i in (1, 2, 3, 4)] == [6.7602, 6.775, 12.0785, 69.2075]
+
+
+def test_empty_inputs_give_empty_reports(spark):
+    from lectern.plans import courses
+    from lectern.sources.tables import APP_LOGS, CHAPTER_VIEWS, CHAPTERS, COURSE_TITLES, EXAM_RESULTS
+    views = spark.createDataFrame([], CHAPTER_VIEWS)
+    chapters = spark.createDataFrame([(1, 1)], CHAPTERS)
+    titles = spark.createDataFrame([(1, "T")], COURSE_TITLES)
+    assert courses.course_ranking(views, chapters, titles).count() == 0
+    assert courses.approx_course_viewers(views, chapters).count() == 0
+    assert exams.exam_subject_stats(spark.createDataFrame([], EXAM_RESULTS)).count() == 0
+    assert logs.log_month_pivot_discovered(spark.createDataFrame([], APP_LOGS)).count() == 0
+    assert logs.log_times_by_level_day(spark.createDataFrame([], APP_LOGS)).count() == 0
