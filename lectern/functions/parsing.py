@@ -115,7 +115,7 @@ def parse_line_date(c: Column | str, session_is_utc: bool = False) -> Column:
     c = _col(c)
     shape = c.rlike(_LINE_DATE)
     if session_is_utc:
-        ts = F.try_to_timestamp(F.substring(c, 5, 1_000), F.lit("MMM dd HH:mm:ss 'UTC' yyyy"))
+        ts = F.try_to_timestamp(F.substr(c, F.lit(5)), F.lit("MMM dd HH:mm:ss 'UTC' yyyy"))
         return F.when(shape & (F.date_format(ts, "EEE") == F.substring(c, 1, 3)), ts)
 
     def part(i: int) -> Column:
