@@ -321,17 +321,20 @@ def loan_issue_year_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return loans.loan_issue_year_summary(_loans(spark, data_dir))
 
 
-def loan_default_model(spark: SparkSession, data_dir: str,
-                       report_folder: str | None = None) -> DataFrame:
+def loan_default_model(spark: SparkSession, data_dir: str, report_folder: str | None = None,
+                       model_folder: str | None = None) -> DataFrame:
     """Default probability of every open loan from a model trained on finished loans.
 
     The model's ROC AUC on the labelled loans is logged and, with ``report_folder``,
-    written there as a one-row JSON file.
+    written there as a one-row JSON file; with ``model_folder`` the fitted pipeline is
+    saved there (Spark ML format) for later scoring with ``PipelineModel.load``.
     """
     records = _loans(spark, data_dir)
     model, auc = loan_model.train_default_model(records)
     if report_folder is not None:
         write_json(spark.createDataFrame([(auc,)], "area_under_roc double"), report_folder)
+    if model_folder is not None:
+        model.write().overwrite().save(model_folder)
     return loan_model.score_open_loans(model, records)
 
 

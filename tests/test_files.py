@@ -99,3 +99,15 @@ def test_stop_list_from_a_text_file(spark, data_root):
         .coalesce(1).write.text(words)
     from_file = jobs.content_word_counts(spark, d, stop_list_path=words)
     assert normalized(from_file.collect()) == normalized(jobs.content_word_counts(spark, d).collect())
+
+
+def test_default_model_saves_and_reloads(spark, data_root):
+    from pyspark.ml import PipelineModel
+    from lectern.plans.loan_model import score_open_loans
+    d = f"{data_root}/sf0.01"
+    model_folder, report = _folder(), _folder()
+    scores = jobs.loan_default_model(spark, d, report_folder=report, model_folder=model_folder)
+    assert spark.read.json(report).first().area_under_roc >= 0.62
+    again = score_open_loans(PipelineModel.load(model_folder), spark.read.parquet(f"{d}/loan_records.parquet"))
+    assert normalized(again.collect()) == normalized(scores.collect())
+    assert scores.where("default_probability < 0 OR default_probability > 1").count() == 0
