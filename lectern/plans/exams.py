@@ -62,6 +62,25 @@ def exam_subject_stats(results: DataFrame, years: Sequence[int] | None = None) -
                                            F.min("min_score").alias("min_score"), *cells)
 
 
+def exam_subject_stats_sql(spark: SparkSession, results: DataFrame, years: Sequence[int],
+                           view_name: str = "exam_scores") -> DataFrame:
+    """The subject statistics written in SQL: a PIVOT over a named view of typed scores.
+
+    Gives the same rows and columns as :func:`exam_subject_stats` for the given years.
+    """
+    typed_scores(results).createOrReplaceTempView(view_name)
+    year_list = ", ".join(str(int(y)) for y in years)
+    return spark.sql(f"""
+        WITH valid AS (SELECT subject, year, score FROM {view_name}
+                       WHERE subject IS NOT NULL AND score IS NOT NULL),
+             ranges AS (SELECT subject, max(score) AS max_score, min(score) AS min_score
+                        FROM valid GROUP BY subject),
+             cells AS (SELECT * FROM (SELECT subject, year, score FROM valid WHERE year IS NOT NULL)
+                       PIVOT (round(avg(score), 2) AS average, round(stddev_samp(score), 2) AS std_dev
+                              FOR year IN ({year_list})))
+        SELECT * FROM ranges LEFT JOIN cells USING (subject)""")
+
+
 def exam_subject_year_stats(results: DataFrame) -> DataFrame:
     """Per subject and valid year: result count, mean and sample stddev of valid scores."""
     typed = typed_scores(results).where(F.col("subject").isNotNull() & F.col("year").isNotNull()

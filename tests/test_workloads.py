@@ -263,3 +263,12 @@ def test_empty_inputs_give_empty_reports(spark):
     assert exams.exam_subject_stats(spark.createDataFrame([], EXAM_RESULTS)).count() == 0
     assert logs.log_month_pivot_discovered(spark.createDataFrame([], APP_LOGS)).count() == 0
     assert logs.log_times_by_level_day(spark.createDataFrame([], APP_LOGS)).count() == 0
+
+
+def test_subject_stats_in_sql_match_the_dataframe_form(spark, data_root):
+    df = spark.read.parquet(f"{data_root}/odd/exam_results.parquet")
+    years = list(range(2003, 2013))
+    wide = exams.exam_subject_stats(df, years)
+    sql = exams.exam_subject_stats_sql(spark, df, years)
+    assert sql.columns == wide.columns
+    assert sorted(sql.collect()) == sorted(wide.collect())
