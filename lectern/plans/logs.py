@@ -70,8 +70,9 @@ def log_monthly_counts_sql(spark: SparkSession, raw: DataFrame,
     """The monthly report written in SQL over a named view.
 
     The view first holds the typed logs; it is then rebound to a query over its own
-    old definition that adds the English month name, and the report groups that view
-    and orders it through the SQL function ``month_num``.
+    old definition that adds the English month name. The report groups that view and
+    carries each group's month number (constant within the group, from the SQL function
+    ``month_num``) with ``first`` to order the rows.
     """
     register_sql_functions(spark)
     ingest_app_logs(raw)[0].createOrReplaceTempView(view_name)
@@ -81,8 +82,8 @@ def log_monthly_counts_sql(spark: SparkSession, raw: DataFrame,
         FROM {view_name}""").createOrReplaceTempView(view_name)
     return spark.sql(f"""
         SELECT level, month, total FROM (
-            SELECT level, month, month_num(month) AS month_no, total FROM (
-                SELECT level, month, count(1) AS total FROM {view_name} GROUP BY level, month))
+            SELECT level, month, first(month_num(month)) AS month_no, count(1) AS total
+            FROM {view_name} GROUP BY level, month)
         ORDER BY month_no, level""")
 
 
