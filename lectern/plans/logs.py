@@ -76,10 +76,10 @@ def log_monthly_counts_sql(spark: SparkSession, raw: DataFrame,
     """
     register_sql_functions(spark)
     ingest_app_logs(raw)[0].createOrReplaceTempView(view_name)
-    spark.sql(f"""
-        SELECT level, date_format(date_from_unix_date(
-                   CAST(floor(unix_micros(logged_at) / 86400000000) AS INT)), 'MMMM') AS month
-        FROM {view_name}""").createOrReplaceTempView(view_name)
+    spark.table(view_name).selectExpr(
+        "level",
+        "date_format(date_from_unix_date(CAST(floor(unix_micros(logged_at) / 86400000000) AS INT)),"
+        " 'MMMM') AS month").createOrReplaceTempView(view_name)
     return spark.sql(f"""
         SELECT level, month, total FROM (
             SELECT level, month, first(month_num(month)) AS month_no, count(1) AS total
