@@ -272,3 +272,13 @@ def test_subject_stats_in_sql_match_the_dataframe_form(spark, data_root):
     sql = exams.exam_subject_stats_sql(spark, df, years)
     assert sql.columns == wide.columns
     assert sorted(sql.collect()) == sorted(wide.collect())
+
+
+def test_lookup_join_inner_and_left(spark):
+    from lectern.operators.joins import lookup_join
+    visits = spark.createDataFrame([(4, 18), (6, 4), (10, 9), (4, 1)], "user_id int, visits int")
+    users = spark.createDataFrame([(4, "Doris"), (6, "Rafele"), (7, "Unused")], "user_id int, name string")
+    inner = sorted(tuple(r) for r in lookup_join(visits, users, "user_id").collect())
+    assert inner == [(4, 1, "Doris"), (4, 18, "Doris"), (6, 4, "Rafele")]
+    left = lookup_join(visits, users, "user_id", "left", max_rows=1)
+    assert left.count() == 4 and left.where("name IS NULL").count() == 1
