@@ -1,6 +1,5 @@
 """Course and learner reports against their DuckDB reference SQL, plus the laws they obey."""
 
-import pytest
 from pyspark.sql import functions as F
 
 from lectern import jobs

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from lectern import jobs
 from lectern.sources.files import (read_csv_typed, read_json_records, read_text_lines,
                                    read_word_list, rows_to_json, write_csv, write_json)
-from lectern.sources.tables import CHAPTER_VIEWS, COURSE_TITLES, EXAM_RESULTS
+from lectern.sources.tables import COURSE_TITLES, EXAM_RESULTS
 from tests.oracle import normalized
 
 
