@@ -1,4 +1,4 @@
-"""Course and learner reports against their DuckDB reference SQL, plus the laws they obey."""
+"""Course reports on small hand-built inputs, plus the laws they obey."""
 
 from pyspark.sql import functions as F
 
@@ -6,6 +6,7 @@ from lectern import jobs
 from lectern.plans import courses
 from tests.oracle import duckdb_rows
 
+
 def _tables(spark, views, chapters, titles):
     v = spark.createDataFrame(views, "user_id bigint, chapter_id int")
     c = spark.createDataFrame(chapters, "chapter_id int, course_id int")
