@@ -58,8 +58,12 @@ TYPED_LOG_LINES = _schema(("arrived_at", TimestampType()), ("level", StringType(
 
 def table_stream(spark: SparkSession, data_dir: str, table: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """The files of one table in a table folder, read as a stream with the declared schema."""
-    return parquet_files(spark, data_dir, SCHEMAS[table], file_glob=f"{table}.parquet",
+    """One table of a table folder, read as a stream with the declared schema.
+
+    The table path is given as the one-name glob ``{<table>.parquet}``, which the file
+    source resolves whether the table is a single Parquet file or a folder of part files.
+    """
+    return parquet_files(spark, f"{data_dir.rstrip('/')}/{{{table}.parquet}}", SCHEMAS[table],
                          max_files_per_trigger=max_files_per_trigger)
 
 

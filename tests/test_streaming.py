@@ -205,3 +205,12 @@ def test_compacted_updates_read_the_same(spark, data_root):
     want = line_levels(spark.read.parquet(src_all)).groupBy("level").count()
     assert normalized(got.collect()) == normalized(want.collect())
     assert os.path.isdir(f"{out}/output_snapshots/upto=1")
+
+
+def test_table_stream_reads_a_file_or_a_folder_of_parts(spark, data_root):
+    folder = _new_folder()
+    spark.read.parquet(f"{data_root}/sf0.001/log_lines.parquet").repartition(3) \
+        .write.parquet(f"{folder}/log_lines.parquet")
+    from_parts = streams.log_level_monitor(spark, folder)
+    from_file = streams.log_level_monitor(spark, f"{data_root}/sf0.001")
+    assert normalized(from_parts.collect()) == normalized(from_file.collect())
