@@ -38,6 +38,7 @@ def test_view_files_by_glob(spark, data_root):
 
 def test_titles_keep_commas_quotes_and_trailing_spaces(spark):
     folder = _folder()
+    # course titles made up for the test
     titles = [(1, "Intro, part 1"), (2, 'The "best" course '), (3, "Café ")]
     write_csv(spark.createDataFrame(titles, COURSE_TITLES), folder, header=False, single_file=True)
     back = read_csv_typed(spark, folder, COURSE_TITLES).collect()
