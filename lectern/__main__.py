@@ -18,13 +18,16 @@ from .sources.files import write_table
 
 
 def available_jobs() -> dict[str, object]:
-    """Every report function of ``lectern.jobs`` that takes (spark, data_dir)."""
+    """Every report of ``lectern.jobs``: functions of (spark, data_dir) whose other
+    parameters are optional."""
     found = {}
     for name, fn in vars(jobs).items():
         if name.startswith("_") or not inspect.isfunction(fn):
             continue
-        params = list(inspect.signature(fn).parameters)
-        if params[:2] == ["spark", "data_dir"]:
+        params = list(inspect.signature(fn).parameters.values())
+        names = [p.name for p in params]
+        optional_rest = all(p.default is not inspect.Parameter.empty for p in params[2:])
+        if names[:2] == ["spark", "data_dir"] and optional_rest:
             found[name] = fn
     return found
 
