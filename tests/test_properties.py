@@ -170,3 +170,40 @@ def test_shuffled_joins_on_a_hot_chapter_match_broadcast_joins(spark, data_root,
             else:
                 spark.conf.set(k, v)
     assert got == want
+
+
+def _brute_force_ranking(views, chapters, titles):
+    pairs = {(u, c) for u, c in views if u is not None and c is not None}
+    total = {}
+    for _, course in chapters:
+        total[course] = total.get(course, 0) + 1
+    seen = {}
+    for user, chapter in pairs:
+        for ch, course in chapters:
+            if ch == chapter:
+                seen[(user, course)] = seen.get((user, course), 0) + 1
+    score = {}
+    for (user, course), n in seen.items():
+        ratio = n / total[course]
+        points = 10 if ratio > 0.9 else 4 if ratio > 0.5 else 2 if ratio > 0.25 else 0
+        score[course] = score.get(course, 0) + points
+    titled = {c: t for c, t in titles}
+    ranked = sorted((c for c in score if c in titled), key=lambda c: (-score[c], c))
+    return [(c, titled[c], score[c], i + 1) for i, c in enumerate(ranked)]
+
+
+IDS = st.one_of(st.none(), st.integers(min_value=1, max_value=6))
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(views=st.lists(st.tuples(IDS, IDS), max_size=40),
+       chapters=st.lists(st.tuples(st.integers(1, 6), st.integers(1, 4)), min_size=1, max_size=12),
+       titled=st.sets(st.integers(1, 4)))
+def test_ranking_matches_brute_force(spark, views, chapters, titled):
+    from lectern.plans import courses as course_plans
+    titles = [(c, f"Course {c}") for c in sorted(titled)]
+    v = spark.createDataFrame(views, "user_id bigint, chapter_id int")
+    c = spark.createDataFrame(chapters, "chapter_id int, course_id int")
+    t = spark.createDataFrame(titles, "course_id int, title string")
+    got = [tuple(r) for r in course_plans.course_ranking(v, c, t).orderBy("position").collect()]
+    assert got == _brute_force_ranking(views, chapters, titles)
