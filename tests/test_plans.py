@@ -24,7 +24,7 @@ BATCH_JOBS = [
     "approx_exam_score_quantiles", "loan_enrichment", "ingest_loan_records", "loan_tier_summary",
     "loan_status_by_grade", "loan_amount_totals", "loan_amount_roots", "loan_issue_year_summary",
     "keyword_counts", "keyword_counts_by_file", "content_word_counts", "rare_words",
-    "top_content_words", "approx_view_heavy_hitters"]
+    "top_content_words", "stop_word_counts", "approx_view_heavy_hitters"]
 
 
 def plan_text(df) -> str:
