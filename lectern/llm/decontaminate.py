@@ -51,7 +51,7 @@ class BenchmarkIndex:
         lists: list[list[tuple[int, float]]] = [[] for _ in self.terms]
         # For each term, the highest weight in each of a few groups of items.
         self.group_size = max(1, -(-len(texts) // GROUPS))
-        self.bounds = np.zeros((len(self.terms) + 1, GROUPS), np.float32)
+        self.bounds = np.zeros((len(self.terms), GROUPS), np.float32)
         for item, (found, counts) in enumerate(sets):
             at = np.searchsorted(self.terms, found)
             length = self.lengths[item] / self.lengths.mean()
@@ -61,6 +61,17 @@ class BenchmarkIndex:
             self.bounds[at, group] = np.maximum(self.bounds[at, group], weights)
             for term, weight in zip(at.tolist(), weights.tolist()):
                 lists[term].append((item, weight))
+        # The commonest terms add up to at most half the threshold for any item. Only the
+        # others can lift an item over it, so passages are first judged by those alone.
+        common = np.zeros(len(texts))
+        self.essential = np.ones(len(self.terms), bool)
+        for term in np.argsort(-spread, kind="stable").tolist():
+            items_, weights_ = zip(*lists[term])
+            if (common[list(items_)] + weights_).max() <= THRESHOLD / 2:
+                common[list(items_)] += weights_
+                self.essential[term] = False
+        self.filter = np.zeros(1 << 20, bool)
+        self.filter[self.terms[self.essential] >> np.uint64(44)] = True
         self.lists = [([i for i, _ in x], [w for _, w in x],
                        [max(w for _, w in x[k:k + POSTING_BLOCK]) for k in range(0, len(x), POSTING_BLOCK)])
                       for x in lists]
@@ -101,22 +112,34 @@ class BenchmarkIndex:
             for c in below:
                 advance(c, pivot + 1)
 
-    def leaks(self, words: np.ndarray, terms: np.ndarray) -> dict[int, tuple[float, float]]:
+    def find_terms(self, words: np.ndarray) -> np.ndarray:
+        """The term number of each word hash, or -1."""
+        at = np.minimum(np.searchsorted(self.terms, words), max(0, len(self.terms) - 1))
+        return np.where(self.terms[at] == words, at, -1) if len(self.terms) else np.full(len(words), -1)
+
+    def essential_words(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where the essential terms are among the words, and their numbers."""
+        maybe = np.flatnonzero(self.filter[words >> np.uint64(44)])
+        terms = self.find_terms(words[maybe])
+        right = (terms >= 0) & self.essential[terms] if len(maybe) else []
+        return maybe[right], terms[right]
+
+    def leaks(self, words: np.ndarray, places: np.ndarray, terms: np.ndarray) -> dict[int, tuple[float, float]]:
         """Confirmed items of one text with their score and shingle overlap.
 
-        Passages are twice as long as the longest item and overlap by half, so every item
-        lies in one as a whole.
+        ``places`` and ``terms`` are the text's essential words. Passages are twice as long
+        as the longest item and overlap by half, so every item lies in one as a whole.
         """
         half = int(self.lengths.max())
-        known = np.flatnonzero(terms < len(self.terms))
-        chunk = np.unique(known // half * (len(self.terms) + 1) + terms[known])
-        bound = np.zeros((len(words) // half + 2, GROUPS), np.float32)
-        np.add.at(bound, chunk // (len(self.terms) + 1), self.bounds[chunk % (len(self.terms) + 1)])
+        chunks, terms = np.divmod(np.unique(places // half * len(self.terms) + terms), len(self.terms))
+        starts = np.flatnonzero(np.diff(chunks, prepend=-1))
+        bound = np.zeros((len(words) // half + 3, GROUPS), np.float32)
+        bound[chunks[starts] + 1] = np.add.reduceat(self.bounds[terms], starts)
         found: dict[int, tuple[float, float]] = {}
-        for i in np.flatnonzero(((bound[:-1] + bound[1:]) >= THRESHOLD - 1e-3).any(axis=1)).tolist():
-            span = slice(i * half, (i + 2) * half)
-            own = np.unique(terms[span])
-            hits = self.search(own[own < len(self.terms)].tolist())
+        for i in np.flatnonzero(((bound[:-1] + bound[1:]) >= THRESHOLD / 2 - 1e-3).any(axis=1)).tolist():
+            span = slice(max(0, i - 1) * half, (i + 1) * half)
+            own = np.unique(self.find_terms(words[span]))
+            hits = self.search(own[own >= 0].tolist())
             if not hits:
                 continue
             shingles, present = shingle_hashes(words[span]), np.unique(words[span])
@@ -152,13 +175,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                 rows = []
                 for first, texts in text_groups(batch.column("text")):
                     words, bounds = word_hashes(texts)
-                    terms = np.searchsorted(known.terms, words)
-                    if len(known.terms):
-                        terms[known.terms[np.minimum(terms, len(known.terms) - 1)] != words] = len(known.terms)
-                    for i, (a, b) in enumerate(zip(bounds.tolist(), bounds[1:].tolist())):
+                    places, terms = known.essential_words(words)
+                    ends = np.searchsorted(places, bounds)
+                    for i in np.flatnonzero(np.diff(ends)).tolist():
+                        a, b, own = bounds[i], bounds[i + 1], slice(ends[i], ends[i + 1])
                         doc_id = batch.column("doc_id")[first + i].as_py()
                         rows += [(doc_id, known.ids[item], *values)
-                                 for item, values in known.leaks(words[a:b], terms[a:b]).items()]
+                                 for item, values in known.leaks(words[a:b], places[own] - a, terms[own]).items()]
                 columns = list(zip(*rows)) or [[]] * 4
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.float64(), pa.float64()))],
