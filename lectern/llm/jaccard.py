@@ -169,3 +169,19 @@ def linked_documents(docs: DataFrame) -> DataFrame:
               .select("digest", F.coalesce("component", "id").alias("component_id")))
     return (described.select("doc_id", "n_shingles", "digest").join(result, "digest", "left")
             .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
+
+
+def keep_one_of_each(docs: DataFrame) -> DataFrame:
+    """``docs`` without the documents that are linked to one with a smaller doc_id.
+
+    Of rows that are equal in doc_id and text one stays. Rows without doc_id stay.
+    """
+    linked = saved(linked_documents(docs), "linked")
+    others = linked.where("doc_id <> component_id").select("doc_id").distinct()
+    docs = docs.join(broadcast_if_small(others), "doc_id", "left_anti").select(docs.columns)
+    repeated = linked.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1").select("doc_id")
+    if repeated.isEmpty():
+        return docs
+    repeated = broadcast_if_small(repeated)
+    once = docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return docs.join(repeated, "doc_id", "left_anti").select(docs.columns).unionByName(once.select(docs.columns))

@@ -6,6 +6,7 @@ one pass over its row, inside the JVM and without a shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -50,18 +51,18 @@ def _removed(text: Column, chars: str) -> Column:
     return (F.length(text) - F.length(F.translate(text, chars, ""))).cast("long")
 
 
-def judge_documents(docs: DataFrame, rules: tuple = RULES) -> DataFrame:
-    """Add the measures of every text and the verdict to ``docs`` (doc_id, text).
+def judge_documents(docs: DataFrame, rules: tuple = RULES, carry: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """Measure and judge every text of ``docs`` (doc_id, text).
 
-    Returns doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
+    Returns the columns named in ``carry``, then n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
     base_failed, kept, and the other measures. ``base_failed`` is true for texts of fewer
     than 20 words or with over 30 % of words in 8-word windows found twice or more. Null
     and empty texts have no words and fail. Each row is judged alone, so repeated rows and
     repeated or null doc_ids do no harm; other columns are ignored.
     """
     text = F.coalesce("text", F.lit(""))
-    steps = docs.select("doc_id", text.alias("text")).select(
-        "doc_id", "text", F.filter(F.split("text", GAP), lambda w: w != "").alias("words"),
+    steps = docs.select(F.struct(*carry).alias("row"), text.alias("text")).select(
+        "row", "text", F.filter(F.split("text", GAP), lambda w: w != "").alias("words"),
         F.filter(F.split("text", "\n"), lambda x: F.trim(F.translate(x, "\t\r\x0b\x0c", "")) != "").alias("lines"))
     # A window's hash is made of those of its halves, which start with single words.
     steps = steps.withColumn("windows", F.transform("words", lambda w: F.xxhash64(w)))
@@ -81,7 +82,7 @@ def judge_documents(docs: DataFrame, rules: tuple = RULES) -> DataFrame:
     repeated = F.coalesce(F.array_distinct(F.flatten(F.transform(
         twice, lambda w: F.sequence(w["at"], w["at"] + (REPEAT_WINDOW - 1))))), F.array())
     measured = steps.select(
-        "doc_id",
+        "row",
         F.size("words").cast("long").alias("n_words"),
         F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
         _removed(F.col("text"), SYMBOLS).alias("n_symbols"),
@@ -93,6 +94,6 @@ def judge_documents(docs: DataFrame, rules: tuple = RULES) -> DataFrame:
         F.size(F.filter("lines", lambda x: F.rtrim(x).endswith("...") | F.rtrim(x).endswith("…")))
         .cast("long").alias("n_cut_lines"))
     return measured.select(
-        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+        "row.*", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         (~passes(rules[:BASE_RULES])).alias("base_failed"), passes(rules).alias("kept"),
         "n_exclamations", "n_stop_words", "n_lines", "n_cut_lines")
