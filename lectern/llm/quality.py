@@ -27,13 +27,13 @@ el los las de que y en por una con
 # (rule, measure, lowest, highest): a document passes if every measure lies in its range.
 RULES = (
     ("long enough", "n_words", 20, None),
-    ("few words in repeated passages", "100 * n_repeat_words / n_words", None, 30),
-    ("usual word length", "word_chars / n_words", 2, 14),
-    ("few symbols", "n_symbols / n_words", None, 0.1),
-    ("few exclamation marks", "n_exclamations / n_words", None, 0.1),
-    ("has stop words", "n_stop_words / n_words", 0.04, None),
-    ("few repeated lines", "n_dup_lines / n_lines", None, 0.3),
-    ("few cut-off lines", "n_cut_lines / n_lines", None, 0.3),
+    ("few words in repeated passages", "100 * try_divide(n_repeat_words, n_words)", None, 30),
+    ("usual word length", "try_divide(word_chars, n_words)", 2, 14),
+    ("few symbols", "try_divide(n_symbols, n_words)", None, 0.1),
+    ("few exclamation marks", "try_divide(n_exclamations, n_words)", None, 0.1),
+    ("has stop words", "try_divide(n_stop_words, n_words)", 0.04, None),
+    ("few repeated lines", "try_divide(n_dup_lines, n_lines)", None, 0.3),
+    ("few cut-off lines", "try_divide(n_cut_lines, n_lines)", None, 0.3),
 )
 BASE_RULES = 2
 
@@ -92,8 +92,12 @@ def judge_documents(docs: DataFrame, rules: tuple = RULES, carry: Sequence[str]
         F.size(F.filter("words", lambda w: F.lower(w).isin(STOP_WORDS))).cast("long").alias("n_stop_words"),
         F.size("lines").cast("long").alias("n_lines"),
         F.size(F.filter("lines", lambda x: F.rtrim(x).endswith("...") | F.rtrim(x).endswith("…")))
-        .cast("long").alias("n_cut_lines"))
+        .cast("long").alias("n_cut_lines"),
+        F.monotonically_increasing_id().alias("place"))
+    # Reading ``place`` keeps a later filter on the verdict above the measures. Moved below,
+    # it would compute them anew for every rule.
+    once = F.col("place") >= 0
     return measured.select(
         "row.*", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-        (~passes(rules[:BASE_RULES])).alias("base_failed"), passes(rules).alias("kept"),
+        (~passes(rules[:BASE_RULES]) & once).alias("base_failed"), (passes(rules) & once).alias("kept"),
         "n_exclamations", "n_stop_words", "n_lines", "n_cut_lines")

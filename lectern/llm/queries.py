@@ -74,7 +74,8 @@ def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document has personal data, with counts of the fixed patterns."""
     found = personal_data.find_personal_data(
         read_table(spark, data_dir, "documents").select("doc_id", "text"), redact=False)
-    counts = [F.size(F.filter("fixed", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    kinds = F.transform("fixed", lambda s: s["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}")
               for kind in ("email", "ip", "card", "phone")]
     return found.select("doc_id", *counts, F.sha2(personal_data.joined_spans("fixed"), 256).alias("base_sha256"),
                         personal_data.joined_spans("fixed", "learned").alias("spans"))
