@@ -11,9 +11,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Java regex class \s: space, tab, line feed, vertical tab, form feed, carriage return.
-_INTEGER = r"^\s*[+-]?[0-9]+\s*$"
-_DECIMAL = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
-_EDGE_SPACE = r"^\s+|\s+$"
+_INTEGER = r"^\s*[+-]?[0-9]+\s*\z"
+_DECIMAL = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"
+_EDGE_SPACE = r"^\s+|\s+\z"
 
 MICROS_PER_DAY = 86_400_000_000
 
@@ -71,7 +71,7 @@ def month_name(date_or_ts: Column | str) -> Column:
 
 
 # yyyy-M-d H:mm:ss: four-digit year, one- or two-digit month, day and hour.
-_LOG_DATETIME = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2}) ([0-9]{1,2}):([0-5][0-9]):([0-5][0-9])$"
+_LOG_DATETIME = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2}) ([0-9]{1,2}):([0-5][0-9]):([0-5][0-9])\z"
 
 
 def parse_log_datetime(c: Column | str, session_is_utc: bool = False) -> Column:

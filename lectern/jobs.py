@@ -1,20 +1,24 @@
 """Entry points: each reads the tables it needs from a table folder and returns one report.
 
 Every function takes ``(spark, data_dir)``, where ``data_dir`` holds one
-``<table>.parquet`` per table, and returns a lazy DataFrame. Jobs that produce a
-table or a quarantine also accept output folders and write them when given.
+``<table>.parquet`` per table, and returns a DataFrame. Most only plan their work; some
+run Spark jobs first, to check sizes or to write. Jobs that produce tables or exports
+write them to the folders they are given, else to a new folder below
+``spark.checkpoint.dir``, and return the table read back.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .plans import courses, exams, learners, loan_model, loans, logs, text
+from .plans import courses, deliveries, exams, learners, loan_model, loans, logs, text
 from .session import new_run_folder
-from .sources.files import (read_csv_glob, read_csv_with_header, read_word_list, write_csv,
+from .sources.files import (read_csv_with_header, read_file_lines, read_text_lines, read_word_list, write_csv,
                             write_json, write_table)
-from .sources.tables import CHAPTER_VIEWS, read_table
+from .sources.tables import read_table
 from .streaming.jobs import (approx_view_heavy_hitters, live_level_totals,
                              log_event_time_monitor, log_level_monitor, log_stream_ingest,
                              log_tumbling_counts, trending_views, trending_views_live_updates,
@@ -37,17 +41,24 @@ def _chapters(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "chapters")
 
 
-def _written(df: DataFrame, output: str | None) -> DataFrame:
-    if output is None:
-        return df
+def _written(df: DataFrame, output: str | None, name: str = "table") -> DataFrame:
+    output = output or new_run_folder(df.sparkSession, name)
     write_table(df, output)
-    return df.sparkSession.read.parquet(output)
+    return df.sparkSession.read.schema(df.schema).parquet(output)
+
+
+def _ingested(tables: tuple[DataFrame, DataFrame], output: str | None, quarantine: str | None,
+              name: str) -> DataFrame:
+    """Write the rows set aside and the clean table; return the latter."""
+    clean, bad = tables
+    write_table(bad, quarantine or new_run_folder(bad.sparkSession, f"{name}-quarantine"))
+    return _written(clean, output, name)
 
 
 # Courses ---------------------------------------------------------------------------
 
 def course_ranking(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Flagship: titled courses ranked by completion score (written to ``output`` if given)."""
+    """Flagship: titled courses ranked by completion score (also written to ``output``)."""
     ranking = courses.course_ranking(_views(spark, data_dir), _chapters(spark, data_dir),
                                      read_table(spark, data_dir, "course_titles"))
     return _written(ranking, output)
@@ -100,11 +111,8 @@ def approx_course_viewers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_chapter_views(spark: SparkSession, data_dir: str, output: str | None = None,
                          quarantine: str | None = None) -> DataFrame:
-    """Clean views table; bad rows go to ``quarantine`` when given."""
-    clean, bad = courses.ingest_chapter_views(_views(spark, data_dir), _chapters(spark, data_dir))
-    if quarantine is not None:
-        write_table(bad, quarantine)
-    return _written(clean, output)
+    """Clean views table; bad rows go to ``quarantine``."""
+    return _ingested(courses.ingest_chapter_views(_views(spark, data_dir), _chapters(spark, data_dir)), output, quarantine, "chapter-views")
 
 
 def distinct_chapter_views(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,11 +159,8 @@ def _app_logs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_app_logs(spark: SparkSession, data_dir: str, output: str | None = None,
                     quarantine: str | None = None) -> DataFrame:
-    """Typed log table; unusable rows go to ``quarantine`` when given."""
-    clean, bad = logs.ingest_app_logs(_app_logs(spark, data_dir))
-    if quarantine is not None:
-        write_table(bad, quarantine)
-    return _written(clean, output)
+    """Typed log table; unusable rows go to ``quarantine``."""
+    return _ingested(logs.ingest_app_logs(_app_logs(spark, data_dir)), output, quarantine, "app-logs")
 
 
 def log_monthly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -188,6 +193,15 @@ def log_error_share_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return logs.log_error_share_by_month(_app_logs(spark, data_dir))
 
 
+def log_monthly_report_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log lines per level and month name from the log written out as plain CSV text."""
+    raw = _app_logs(spark, data_dir)
+    lines = raw.select(F.concat(F.coalesce("level", F.lit("")), F.lit(","), F.coalesce("datetime", F.lit(""))).alias("value"))
+    folder = new_run_folder(spark, "log-text")
+    lines.write.text(folder)
+    return logs.log_monthly_counts(logs.log_rows_from_lines(read_text_lines(spark, folder)))
+
+
 def log_level_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw log lines per level prefix."""
     return logs.log_level_counts(read_table(spark, data_dir, "log_lines").select("value"))
@@ -209,6 +223,11 @@ def exam_subject_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return exams.exam_subject_stats(_exams(spark, data_dir))
 
 
+def exam_subject_stats_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The subject statistics of 2003 to 2012, stated as SQL over a named view."""
+    return exams.exam_subject_stats_sql(spark, _exams(spark, data_dir), range(2003, 2013))
+
+
 def exam_subject_year_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean and stddev per subject and year, long form."""
     return exams.exam_subject_year_stats(_exams(spark, data_dir))
@@ -246,11 +265,8 @@ def exam_grade_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_exam_results(spark: SparkSession, data_dir: str, output: str | None = None,
                         quarantine: str | None = None) -> DataFrame:
-    """Typed valid results; invalid rows go to ``quarantine`` when given."""
-    clean, bad = exams.ingest_exam_results(_exams(spark, data_dir))
-    if quarantine is not None:
-        write_table(bad, quarantine)
-    return _written(clean, output)
+    """Typed valid results; invalid rows go to ``quarantine``."""
+    return _ingested(exams.ingest_exam_results(_exams(spark, data_dir)), output, quarantine, "exam-results")
 
 
 def exam_rows_to_json(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -278,22 +294,17 @@ def _loans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def loan_enrichment(spark: SparkSession, data_dir: str, csv_folder: str | None = None,
                     json_folder: str | None = None, as_of=loans.DEFAULT_AS_OF) -> DataFrame:
-    """Enriched open loans; exported as CSV (chosen columns) and JSON (all) when asked."""
+    """Enriched open loans; exported as CSV (chosen columns) and JSON (all)."""
     enriched = loans.loan_enrichment(_loans(spark, data_dir), as_of)
-    if csv_folder is not None:
-        write_csv(enriched, csv_folder, loans.EXPORT_CSV_COLUMNS)
-    if json_folder is not None:
-        write_json(enriched, json_folder)
+    write_csv(enriched, csv_folder or new_run_folder(spark, "loans-csv"), loans.EXPORT_CSV_COLUMNS)
+    write_json(enriched, json_folder or new_run_folder(spark, "loans-json"))
     return enriched
 
 
 def ingest_loan_records(spark: SparkSession, data_dir: str, output: str | None = None,
                         quarantine: str | None = None) -> DataFrame:
-    """One typed row per loan; untypable rows go to ``quarantine`` when given."""
-    clean, bad = loans.ingest_loan_records(_loans(spark, data_dir))
-    if quarantine is not None:
-        write_table(bad, quarantine)
-    return _written(clean, output)
+    """One typed row per loan; untypable rows go to ``quarantine``."""
+    return _ingested(loans.ingest_loan_records(_loans(spark, data_dir)), output, quarantine, "loan-records")
 
 
 def loan_tier_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -325,14 +336,14 @@ def loan_default_model(spark: SparkSession, data_dir: str, report_folder: str |
                        model_folder: str | None = None) -> DataFrame:
     """Default probability of every open loan from a model trained on finished loans.
 
-    The model's ROC AUC on the labelled loans is logged and, with ``report_folder``,
-    written there as a one-row JSON file; with ``model_folder`` the fitted pipeline is
+    The model's ROC AUC on the labelled loans is written to ``report_folder`` as a one-row
+    JSON file; with ``model_folder`` the fitted pipeline is
     saved there (Spark ML format) for later scoring with ``PipelineModel.load``.
     """
     records = _loans(spark, data_dir)
     model, auc = loan_model.train_default_model(records)
-    if report_folder is not None:
-        write_json(spark.createDataFrame([(auc,)], "area_under_roc double"), report_folder)
+    write_json(spark.createDataFrame([(auc,)], "area_under_roc double"),
+               report_folder or new_run_folder(spark, "default-model-report"))
     if model_folder is not None:
         model.write().overwrite().save(model_folder)
     return loan_model.score_open_loans(model, records)
@@ -391,43 +402,54 @@ def stop_word_counts(spark: SparkSession, data_dir: str,
 
 def ingest_view_files(spark: SparkSession, view_glob: str, catalogue_dir: str,
                       output: str | None = None, quarantine: str | None = None) -> DataFrame:
-    """Clean views from header-less view CSV files (``views-*.csv``), typed by the
-    declared schema, checked against the chapter catalogue of ``catalogue_dir``."""
-    views = read_csv_glob(spark, view_glob, CHAPTER_VIEWS, CHAPTER_VIEWS.fieldNames())
-    clean, bad = courses.ingest_chapter_views(views, _chapters(spark, catalogue_dir))
-    if quarantine is not None:
-        write_table(bad, quarantine)
-    return _written(clean, output)
+    """Clean views from header-less view CSV files (``views-*.csv``: viewer, chapter, time),
+    checked against the chapter catalogue of ``catalogue_dir``; bad lines keep their text."""
+    return _ingested(deliveries.views_from_lines(read_file_lines(spark, view_glob), _chapters(spark, catalogue_dir)),
+                     output, quarantine, "view-files")
+
+
+def _delivered(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The stored lines of the delivered files whose names match a pattern."""
+    return read_table(spark, data_dir, "course_files").where(F.col("file_name").rlike(name))
+
+
+def view_file_ingest_csv(spark: SparkSession, data_dir: str, output: str | None = None,
+                         quarantine: str | None = None) -> DataFrame:
+    """Clean views from the delivered view file lines; bad lines go to ``quarantine`` unchanged."""
+    return _ingested(deliveries.views_from_lines(_delivered(spark, data_dir, deliveries.VIEW_FILES),
+                                                 _chapters(spark, data_dir)), output, quarantine, "delivered-views")
+
+
+def course_ranking_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The course ranking from the lines of delivered view, chapter and title files."""
+    views = deliveries.id_pairs(_delivered(spark, data_dir, deliveries.VIEW_FILES), "user_id", "long", "chapter_id")
+    chapters = deliveries.id_pairs(_delivered(spark, data_dir, r"^chapters\.csv\z"), "chapter_id", "int", "course_id")
+    titles = deliveries.titles_from_lines(_delivered(spark, data_dir, r"^titles\.csv\z"))
+    return _written(courses.course_ranking(views, chapters, titles), output, "course-ranking-files")
 
 
 def ingest_app_log_csv(spark: SparkSession, path: str, output: str | None = None,
                        quarantine: str | None = None) -> DataFrame:
     """Typed logs from concatenated log CSV files read with a header and all-text columns."""
-    clean, bad = logs.ingest_app_logs(read_csv_with_header(spark, path).select("level", "datetime"))
-    if quarantine is not None:
-        write_table(bad, quarantine)
-    return _written(clean, output)
+    return _ingested(logs.ingest_app_logs(read_csv_with_header(spark, path).select("level", "datetime")), output, quarantine, "ingest")
+
+
+def _with_id(ingest: Callable[[DataFrame], tuple[DataFrame, DataFrame]], raw: DataFrame,
+             key: str) -> tuple[DataFrame, DataFrame]:
+    """Ingest rows whose id is text; the rows set aside keep the id as it was written."""
+    clean, bad = ingest(raw.withColumn("_id_text", F.col(key)).withColumn(key, F.col(key).try_cast("long")))
+    return clean, bad.withColumn(key, F.col("_id_text")).drop("_id_text")
 
 
 def ingest_exam_csv(spark: SparkSession, path: str, output: str | None = None,
                     quarantine: str | None = None) -> DataFrame:
     """Typed exam results from CSV files read with a header and no type inference."""
-    raw = read_csv_with_header(spark, path).select(
-        F.col("student_id").try_cast("long").alias("student_id"), "subject", "year", "score", "grade")
-    clean, bad = exams.ingest_exam_results(raw)
-    if quarantine is not None:
-        write_table(bad, quarantine)
-    return _written(clean, output)
+    raw = read_csv_with_header(spark, path).select("student_id", "subject", "year", "score", "grade")
+    return _ingested(_with_id(exams.ingest_exam_results, raw, "student_id"), output, quarantine, "exam-files")
 
 
 def ingest_loan_csv(spark: SparkSession, path: str, output: str | None = None,
                     quarantine: str | None = None) -> DataFrame:
     """One typed row per loan from loan export CSV files (header, all text)."""
     raw = read_csv_with_header(spark, path)
-    raw = raw.select(F.col("loan_id").try_cast("long").alias("loan_id"),
-                     *[c for c in raw.columns if c != "loan_id"])
-    clean, bad = loans.ingest_loan_records(raw)
-    if quarantine is not None:
-        write_table(bad, quarantine)
-    return _written(clean, output)
-
+    return _ingested(_with_id(loans.ingest_loan_records, raw, "loan_id"), output, quarantine, "loan-files")

@@ -143,10 +143,10 @@ def exam_grade_matrix(results: DataFrame) -> DataFrame:
 def ingest_exam_results(results: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(typed valid results, quarantine of the other rows unchanged).
 
-    Valid: subject present, integer year, integer score in 0-100, grade one of A+ to E.
+    Valid: student id and subject present, integer year, integer score in 0-100, grade one of A+ to E.
     """
     typed = results.withColumn("_year", integer_text("year")).withColumn("_score", integer_text("score"))
-    valid = (F.col("subject").isNotNull() & F.col("_year").isNotNull()
+    valid = (F.col("student_id").isNotNull() & F.col("subject").isNotNull() & F.col("_year").isNotNull()
              & F.col("_score").between(0, 100) & F.col("grade").isin(*GRADES))
     good, bad = split_valid(typed, valid)
     return (good.select("student_id", "subject", F.col("_year").alias("year"),

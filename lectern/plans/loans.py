@@ -103,7 +103,7 @@ EXPORT_CSV_COLUMNS = ("loan_id", "loan_amnt", "term", "grade", "issue_d", "loan_
                       "end_label", "car_model", "predict_model", "credit_score", "resale_value")
 
 _TERM = r"(?i)^\s*([0-9]+) months\s*$"
-_ISSUE = r"^(Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)-([0-9]{4}|[0-9]{2})$"
+_ISSUE = r"^(Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)-([0-9]{4}|[0-9]{2})\z"
 
 
 def issue_month(col: str = "issue_d") -> Column:
@@ -120,7 +120,7 @@ def issue_month(col: str = "issue_d") -> Column:
 def ingest_loan_records(loans: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(one typed row per loan, quarantine of rows that cannot be typed, unchanged).
 
-    Valid: a decimal amount, a term of '<n> months' (any case, white space around) and
+    Valid: a loan id, a decimal amount, a term of '<n> months' (any case, white space around) and
     an issue date 'Mon-YYYY' or 'Mon-YY'.
     """
     typed = loans.select(
@@ -128,7 +128,7 @@ def ingest_loan_records(loans: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.when(F.col("term").rlike(_TERM), F.regexp_extract("term", _TERM, 1).try_cast("int"))
         .alias("_term"),
         issue_month().alias("_issue"))
-    valid = F.col("_amount").isNotNull() & F.col("_term").isNotNull() & F.col("_issue").isNotNull()
+    valid = F.col("loan_id").isNotNull() & F.col("_amount").isNotNull() & F.col("_term").isNotNull() & F.col("_issue").isNotNull()
     good, bad = split_valid(typed, valid)
     rate = decimal_text(F.substring_index("int_rate", "%", 1))
     clean = good.dropDuplicates(["loan_id"]).select(

@@ -41,11 +41,11 @@ def log_rows_from_lines(lines: DataFrame, header: str = ",".join(HEADER)) -> Dat
     """``(level, datetime)`` rows from log CSV text lines (column ``value``).
 
     Every line starting with the header text is dropped wherever it occurs; the level
-    is the text before the first comma and the datetime the text after it (null when
-    the line has no comma).
+    is the text before the first comma and the datetime the text up to the next comma or the
+    end (null when the line has no comma).
     """
     body = lines.where(~F.col("value").startswith(header))
-    rest = F.when(F.col("value").contains(","), F.expr("substr(value, instr(value, ',') + 1)"))
+    rest = F.when(F.col("value").contains(","), F.get(F.split("value", ","), F.lit(1)))
     return body.select(level_prefix("value").alias("level"), rest.alias("datetime"))
 
 

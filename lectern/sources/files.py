@@ -9,22 +9,27 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
-def read_csv_with_header(spark: SparkSession, path: str) -> DataFrame:
+def read_csv_with_header(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
     """CSV files with a header line; every column is read as text (no type inference,
-    no trimming)."""
+    no trimming). A doubled quote in a quoted field means one quote.
+
+    ``multi_line`` lets quoted fields hold line breaks; each file is then one task.
+    """
     return (spark.read.option("header", True).option("inferSchema", False)
+            .option("escape", '"').option("multiLine", multi_line)
             .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
             .csv(path))
 
 
 def read_csv_typed(spark: SparkSession, path: str, schema: StructType,
-                   mode: str = "FAILFAST") -> DataFrame:
+                   mode: str = "FAILFAST", multi_line: bool = False) -> DataFrame:
     """Header-less CSV files typed by position with a declared schema.
 
     Quoted fields may hold commas; a malformed record fails the job in FAILFAST mode
     (use PERMISSIVE to null it out instead). Text is not trimmed.
     """
     return (spark.read.schema(schema).option("header", False).option("mode", mode)
+            .option("escape", '"').option("multiLine", multi_line)
             .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
             .csv(path))
 
@@ -35,6 +40,11 @@ def read_csv_glob(spark: SparkSession, pattern: str, schema: StructType,
     return read_csv_typed(spark, pattern, schema).select(*columns)
 
 
+def read_file_lines(spark: SparkSession, pattern: str) -> DataFrame:
+    """The text lines of all files matching a glob, with the name of their file."""
+    return spark.read.text(pattern).select(F.col("_metadata.file_name").alias("file_name"), "value")
+
+
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """One row per line of the text files, in a column named ``value``."""
     return spark.read.text(path)
@@ -67,7 +77,7 @@ def write_csv(df: DataFrame, path: str, columns: Sequence[str] | None = None,
     out = df.select(*columns) if columns else df
     if single_file:
         out = out.coalesce(1)
-    (out.write.mode(mode).option("header", header)
+    (out.write.mode(mode).option("header", header).option("escape", '"')
      .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .csv(path))

@@ -33,6 +33,7 @@ LOAN_TEXT_COLUMNS = ("loan_amnt", "term", "int_rate", "grade", "sub_grade", "emp
 LOAN_RECORDS = _schema(("loan_id", LongType()), *[(c, StringType()) for c in LOAN_TEXT_COLUMNS])
 SUBTITLE_LINES = _schema(("doc_id", LongType()), ("line_no", IntegerType()), ("value", StringType()))
 BORING_WORDS = _schema(("word", StringType()))
+COURSE_FILES = _schema(("file_name", StringType()), ("line_no", LongType()), ("value", StringType()))
 
 SCHEMAS: dict[str, StructType] = {
     "chapter_views": CHAPTER_VIEWS,
@@ -46,6 +47,7 @@ SCHEMAS: dict[str, StructType] = {
     "loan_records": LOAN_RECORDS,
     "subtitle_lines": SUBTITLE_LINES,
     "boring_words": BORING_WORDS,
+    "course_files": COURSE_FILES,
 }
 
 

@@ -179,23 +179,30 @@ def trending_views(spark: SparkSession, data_dir: str, folder: str | None = None
     return ranked.select("window_start", "window_end", "rank", "record_value", "total")
 
 
-def start_live_leaderboards(records: DataFrame, folder: str, top: int = 10,
+def start_live_leaderboards(records: DataFrame, folder: str, top: int | None = None,
                             size: str = "1 minute", slide: str = "30 seconds",
                             watermark: str = VIEW_WATERMARK,
                             trigger_interval: str | None = VIEW_TRIGGER) -> StreamingQuery:
-    """Rank each window once it closes and append its top ``top`` rows per trigger.
+    """Publish at each trigger the full leaderboard of every window that got records.
 
-    Append mode emits a window exactly once, complete, when the watermark passes its
-    end; the micro-batch then ranks it and writes it under its batch id.
+    The changed totals are stored under the batch id first. The board of each window they
+    belong to is then ranked from the current totals, so the last board of a window is its
+    final one. ``top`` limits the published ranks. For long runs, ``compact_updates`` on
+    ``<folder>/totals`` keeps the reads short.
     """
     totals = window_sums(weighted_views(records), "record_ts", "record_value", "weight",
                          size, slide, watermark)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        board = rank_in_windows(batch, top=top).select(*LEADERBOARD.fieldNames())
-        write_batch(board, f"{folder}/output", batch_id)
-
-    return start_stream(totals, f"{folder}/checkpoint", "append", publish,
+        spark = batch.sparkSession
+        write_batch(batch.select(*VIEW_WINDOWS.fieldNames()), f"{folder}/totals", batch_id)
+        changed = (read_batches(spark, f"{folder}/totals", VIEW_WINDOWS).where(F.col("batch_id") == batch_id)
+                   .select("window_start").distinct())
+        current = latest_rows(spark, f"{folder}/totals", VIEW_WINDOWS, ["window_start", "record_value"])
+        board = rank_in_windows(current.join(changed, "window_start", "left_semi"), top=top)
+        write_batch(board.select(*LEADERBOARD.fieldNames()), f"{folder}/output", batch_id)
+
+    return start_stream(totals, f"{folder}/checkpoint", "update", publish,
                         trigger_interval=trigger_interval)
 
 

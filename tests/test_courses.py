@@ -15,12 +15,13 @@ def _tables(spark, views, chapters, titles):
 
 
 def test_small_ranking_example(spark):
-    views = [(14, 96), (14, 97), (13, 96), (13, 96), (13, 96), (14, 99), (13, 100)]
-    chapters = [(96, 1), (97, 1), (98, 1), (99, 2)] + [(i, 3) for i in range(100, 110)]
-    titles = [(1, "T1"), (2, "T2"), (3, "T3 ")]
+    # viewer 1 saw 3 of 4 chapters of course 5 and viewer 2 one; course 6 has one chapter
+    views = [(1, 501), (1, 502), (1, 503), (1, 501), (2, 504), (2, 601), (3, 701), (3, 702)]
+    chapters = [(i, 5) for i in range(501, 505)] + [(601, 6)] + [(i, 7) for i in range(701, 706)]
+    titles = [(5, "Knots"), (6, "Baking "), (7, "Tides"), (8, "Never viewed")]
     v, c, t = _tables(spark, views, chapters, titles)
     got = [tuple(r) for r in courses.course_ranking(v, c, t).orderBy("position").collect()]
-    assert got == [(2, "T2", 10, 1), (1, "T1", 6, 2), (3, "T3 ", 0, 3)]
+    assert got == [(6, "Baking ", 10, 1), (5, "Knots", 4, 2), (7, "Tides", 2, 3)]
 
 
 def test_thresholds_are_strict(spark):

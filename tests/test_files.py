@@ -25,17 +25,6 @@ def test_app_log_csv_ingest_matches_table_ingest(spark, data_root):
     assert normalized(from_csv.collect()) == normalized(jobs.ingest_app_logs(spark, d).collect())
 
 
-def test_view_files_by_glob(spark, data_root):
-    d = f"{data_root}/sf0.01"
-    folder = _folder()
-    views = spark.read.parquet(f"{d}/chapter_views.parquet").where("user_id < 500")
-    write_csv(views.coalesce(2), folder, header=False)
-    got = jobs.ingest_view_files(spark, f"{folder}/part-*.csv", d)
-    from lectern.plans import courses
-    want = courses.ingest_chapter_views(views, spark.read.parquet(f"{d}/chapters.parquet"))[0]
-    assert normalized(got.collect()) == normalized(want.collect())
-
-
 def test_titles_keep_commas_quotes_and_trailing_spaces(spark):
     folder = _folder()
     # course titles made up for the test

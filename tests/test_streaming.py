@@ -1,6 +1,7 @@
 """Stream jobs: equal to batch over several micro-batches, resumable, late-tolerant."""
 
 import datetime as dt
+import glob
 import os
 import tempfile
 
@@ -145,18 +146,19 @@ def test_live_query_with_a_processing_time_trigger(spark, data_root):
     assert normalized(got.collect()) == normalized(want.collect())
 
 
-def test_live_leaderboards_rank_closed_windows(spark, data_root):
-    out = _new_folder()
-    d = f"{data_root}/sf0.01"
-    boards = streams.trending_views_live_updates(spark, d, folder=out)
-    final = streams.trending_views(spark, d)
-    published = boards.drop("batch_id")
-    # every published leaderboard row is a row of the final leaderboard (closed windows
-    # do not change), and each window appears in one trigger only
-    assert published.exceptAll(final).count() == 0
-    assert boards.groupBy("window_start").agg(F.countDistinct("batch_id").alias("n")) \
-        .where("n > 1").count() == 0
-    assert boards.where("rank > 10").count() == 0
+def test_last_live_leaderboard_of_each_window_is_the_final_one(spark, data_root):
+    arrivals, src, out = _new_folder(), _new_folder(), _new_folder()
+    _split_table(data_root, "view_records", "kafka_offset", 3, arrivals)
+    for part in sorted(glob.glob(f"{arrivals}/*.parquet")):  # a stop and a restart after each file
+        os.link(part, f"{src}/{os.path.basename(part)}")
+        streams.start_live_leaderboards(parquet_files(spark, src, VIEW_RECORDS), out, watermark="1 day",
+                                        trigger_interval=None).awaitTermination()
+    boards = streams.read_batches(spark, f"{out}/output", streams.LEADERBOARD)
+    assert boards.select("batch_id").distinct().count() == 3
+    last = boards.groupBy("window_start").agg(F.max("batch_id").alias("batch_id"))
+    got = boards.join(last, ["window_start", "batch_id"]).select(*streams.LEADERBOARD.fieldNames())
+    want = streams.trending_views(spark, f"{data_root}/sf0.01")
+    assert normalized(got.collect()) == normalized(want.collect())
 
 
 def test_stream_over_an_empty_folder_gives_an_empty_table(spark):

@@ -15,11 +15,10 @@ from lectern.plans.loan_model import train_default_model
 
 # Log rows, exam results, loans and subtitle lines below are made up for the tests,
 # with deliberately malformed values among them.
-LOGS = [("WARN", "2016-12-31 04:19:32"), ("FATAL", "2016-12-31 03:22:34"),
-        ("WARN", "2016-12-31 03:21:21"), ("INFO", "2015-4-21 14:32:21"),
-        ("FATAL", "2015-4-21 19:23:20"), ("level", "datetime"), (None, "2015-4-21 19:23:20"),
-        ("INFO", "2015-2-30 10:00:00"), ("INFO", " 2015-4-21 10:00:00"), ("INFO", "2015-4-21T10:00:00"),
-        ("INFO", "2015-4-21 7:15:00 PM"), ("INFO", "2015-13-01 10:00:00"), ("INFO", None)]
+LOGS = [("DEBUG", "2024-3-7 08:10:05"), ("ERROR", "2024-3-7 21:40:00"), ("ERROR", "2024-3-7 9:05:30"),
+        ("WARN", "2025-8-2 17:00:01"), ("ERROR", "2025-8-30 23:59:59"), ("level", "datetime"),
+        (None, "2025-8-2 17:00:01"), ("WARN", "2024-2-31 10:00:00"), ("WARN", " 2024-3-7 10:00:00"),
+        ("WARN", "2024-3-7T10:00:00"), ("WARN", "2024-3-7 7:15:00 PM"), ("WARN", "2024-13-01 10:00:00"), ("WARN", None)]
 
 
 def _logs(spark):
@@ -34,24 +33,23 @@ def test_log_ingest_drops_headers_and_quarantines_bad_rows(spark):
 
 def test_log_monthly_counts_in_calendar_order(spark):
     got = [tuple(r) for r in logs.log_monthly_counts(_logs(spark)).collect()]
-    assert got == [("FATAL", "April", 1), ("INFO", "April", 1), ("FATAL", "December", 1),
-                   ("WARN", "December", 2)]
+    assert got == [("DEBUG", "March", 1), ("ERROR", "March", 2), ("ERROR", "August", 1), ("WARN", "August", 1)]
     sql = [tuple(r) for r in logs.log_monthly_counts_sql(spark, _logs(spark)).collect()]
     assert sql == got
 
 
 def test_log_month_matrices(spark):
     matrix = {r.level: r.asDict() for r in logs.log_month_matrix(_logs(spark)).collect()}
-    assert (matrix["WARN"]["April"], matrix["WARN"]["December"], matrix["INFO"]["May"]) == (0, 2, 0)
+    assert (matrix["WARN"]["March"], matrix["ERROR"]["March"], matrix["DEBUG"]["May"]) == (0, 2, 0)
     found = logs.log_month_pivot_discovered(_logs(spark))
-    assert found.columns == ["level", "April", "December"]
-    assert {r.level: (r.April, r.December) for r in found.collect()}["INFO"] == (1, None)
+    assert found.columns == ["level", "August", "March"]
+    assert {r.level: (r.August, r.March) for r in found.collect()}["DEBUG"] == (None, 1)
 
 
 def test_log_times_are_sorted_lists(spark):
     got = {(r.level, r.log_date): r.times for r in logs.log_times_by_level_day(_logs(spark)).collect()}
-    assert got[("WARN", dt.date(2016, 12, 31))] == [dt.datetime(2016, 12, 31, 3, 21, 21),
-                                                    dt.datetime(2016, 12, 31, 4, 19, 32)]
+    assert got[("ERROR", dt.date(2024, 3, 7))] == [dt.datetime(2024, 3, 7, 9, 5, 30),
+                                                   dt.datetime(2024, 3, 7, 21, 40)]
 
 
 def test_parsers_reject_near_misses(spark):
@@ -194,18 +192,17 @@ def test_top_and_rare_words(spark):
 
 def test_lookup_with_default(spark):
     # visitor names made up for the test
-    visits = spark.createDataFrame([(4, 18), (6, 4), (10, 9)], "user_id int, visits int")
-    users = spark.createDataFrame([(i, n) for i, n in enumerate(["a", "b", "c", "Doris", "e", "Rafele"], 1)],
-                                  "user_id int, name string")
+    visits = spark.createDataFrame([(21, 5), (22, 7), (40, 2)], "user_id int, visits int")
+    users = spark.createDataFrame([(21, "Mira"), (22, "Tove Lund"), (23, "Unseen")], "user_id int, name string")
     got = sorted(tuple(r) for r in lookup_with_default(visits, users, "user_id", "name", "blank").collect())
-    assert got == [(4, 18, "DORIS"), (6, 4, "RAFELE"), (10, 9, "BLANK")]
+    assert got == [(21, 5, "MIRA"), (22, 7, "TOVE LUND"), (40, 2, "BLANK")]
 
 
 def test_log_rows_from_text_lines(spark):
-    lines = spark.createDataFrame([("level,datetime",), ("WARN,2016-12-31 04:19:32",),
+    lines = spark.createDataFrame([("level,datetime",), ("ERROR,2024-3-7 21:40:00,worker 3",),
                                    ("level,datetime",), ("INFO",)], "value string")
     got = [tuple(r) for r in logs.log_rows_from_lines(lines).collect()]
-    assert got == [("WARN", "2016-12-31 04:19:32"), ("INFO", None)]
+    assert got == [("ERROR", "2024-3-7 21:40:00"), ("INFO", None)]
 
 
 def test_semi_and_anti_joins_split_their_input(spark):
@@ -234,25 +231,23 @@ def test_broadcast_only_within_rows_and_bytes(spark):
 
 
 def test_level_and_token_counts_of_colon_lines(spark):
-    # 'LEVEL: message' lines with one-digit days, made up for the test
-    lines = spark.createDataFrame([("WARN: Tuesday 4 September 0405",), ("ERROR: Tuesday 4 September 0408",),
-                                   ("FATAL: Wednesday 5 September 1632",), ("ERROR: Friday 7 September 1854",),
-                                   ("WARN: Saturday 8 September 1942",)], "value string")
+    # 'LEVEL: message' lines made up for the test
+    lines = spark.createDataFrame([("DEBUG: cache warm after 5 s",), ("ERROR: disk full",), ("ERROR: disk still full",)], "value string")
     levels = {r.level: r.lines for r in logs.log_level_counts(lines, separator=":").collect()}
-    assert levels == {"WARN": 2, "ERROR": 2, "FATAL": 1}
+    assert levels == {"DEBUG": 1, "ERROR": 2}
     tokens = logs.log_word_counts(lines)
-    assert tokens.agg(F.sum("occurrences")).first()[0] == 20
-    assert lines.select(F.explode(F.split("value", " "))).count() == 25
+    assert tokens.agg(F.sum("occurrences")).first()[0] == 11
+    assert lines.select(F.explode(F.split("value", " "))).count() == 13
 
 
 def test_amount_totals_and_roots_on_small_numbers(spark):
-    rows = [(1, "45.7"), (2, "45.9"), (3, " 145.89"), (4, "4789.678"), (5, "n/a"), (6, None)]
+    rows = [(1, "2.25"), (2, " 16"), (3, "0.81"), (4, "10000.5"), (5, "n/a"), (6, None)]
     df = spark.createDataFrame(rows, "loan_id bigint, loan_amnt string")
     totals = loans.loan_amount_totals(df).first()
     assert (totals.rows, totals.valid_amounts) == (6, 4)
-    assert abs(totals.amount_total - 5027.168) < 1e-9
+    assert abs(totals.amount_total - 10019.56) < 1e-9
     roots = {r.loan_id: r.amount_root for r in loans.loan_amount_roots(df).collect()}
-    assert [round(roots[i], 4) for i in (1, 2, 3, 4)] == [6.7602, 6.775, 12.0785, 69.2075]
+    assert [round(roots[i], 4) for i in (1, 2, 3, 4)] == [1.5, 4.0, 0.9, 100.0025]
 
 
 def test_empty_inputs_give_empty_reports(spark):
@@ -280,9 +275,9 @@ def test_subject_stats_in_sql_match_the_dataframe_form(spark, data_root):
 def test_lookup_join_inner_and_left(spark):
     from lectern.operators.joins import lookup_join
     # visitor names made up for the test
-    visits = spark.createDataFrame([(4, 18), (6, 4), (10, 9), (4, 1)], "user_id int, visits int")
-    users = spark.createDataFrame([(4, "Doris"), (6, "Rafele"), (7, "Unused")], "user_id int, name string")
+    visits = spark.createDataFrame([(31, 6), (32, 3), (50, 8), (31, 2)], "user_id int, visits int")
+    users = spark.createDataFrame([(31, "Noor"), (32, "Ilse"), (33, "Unseen")], "user_id int, name string")
     inner = sorted(tuple(r) for r in lookup_join(visits, users, "user_id").collect())
-    assert inner == [(4, 1, "Doris"), (4, 18, "Doris"), (6, 4, "Rafele")]
+    assert inner == [(31, 2, "Noor"), (31, 6, "Noor"), (32, 3, "Ilse")]
     left = lookup_join(visits, users, "user_id", "left", max_rows=1)
     assert left.count() == 4 and left.where("name IS NULL").count() == 1
