@@ -92,6 +92,10 @@ def course_scores(views: DataFrame, chapters: DataFrame) -> DataFrame:
             .agg(F.sum(F.col("points") * F.col("viewers")).cast("long").alias("score")))
 
 
+# A course table is small however many views there are.
+RANKING_RANGES = 16
+
+
 def course_ranking(views: DataFrame, chapters: DataFrame, titles: DataFrame) -> DataFrame:
     """Titled course scores with their 1-based position by score, then course id.
 
@@ -99,7 +103,7 @@ def course_ranking(views: DataFrame, chapters: DataFrame, titles: DataFrame) ->
     """
     titled = course_scores(views, chapters).join(
         broadcast_if_small(titles.select("course_id", "title")), "course_id")
-    ranked = with_position(titled, [F.col("score").desc(), F.col("course_id").asc()])
+    ranked = with_position(titled, [F.col("score").desc(), F.col("course_id").asc()], num_partitions=RANKING_RANGES)
     return ranked.select("course_id", "title", "score", "position")
 
 

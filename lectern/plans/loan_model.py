@@ -14,17 +14,19 @@ import logging
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.parsing import decimal_text, integer_text
+from ..session import checkpoint_root
 from .loans import CLOSED_STATUS, DEFAULT_STATUSES, OPEN_STATUSES, distinct_loans
 
 log = logging.getLogger(__name__)
 
 GRADE_LETTERS = "ABCDEFG"
+PURPOSE_SLOTS = 256
 NUMERIC_FEATURES = ("int_rate", "grade_rank", "sub_grade_rank", "term_months", "amount",
                     "annual_income", "inquiries")
 
@@ -53,14 +55,13 @@ def loan_features(loans: DataFrame) -> DataFrame:
 
 
 def default_model_pipeline() -> Pipeline:
-    """Purpose one-hot encoding, feature assembly and logistic regression, unfitted."""
-    indexer = StringIndexer(inputCol="purpose", outputCol="purpose_idx", handleInvalid="keep")
-    encoder = OneHotEncoder(inputCol="purpose_idx", outputCol="purpose_vec", handleInvalid="keep")
+    """Purpose hashed to an indicator, feature assembly and logistic regression, unfitted."""
+    hasher = FeatureHasher(inputCols=["purpose"], outputCol="purpose_vec", numFeatures=PURPOSE_SLOTS)
     inputs = [*NUMERIC_FEATURES, *[f"{n}_missing" for n in NUMERIC_FEATURES], "purpose_vec"]
     assembler = VectorAssembler(inputCols=inputs, outputCol="features")
     model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=100,
                                regParam=0.001)
-    return Pipeline(stages=[indexer, encoder, assembler, model])
+    return Pipeline(stages=[hasher, assembler, model])
 
 
 def labelled_loans(loans: DataFrame) -> DataFrame:
@@ -73,7 +74,8 @@ def labelled_loans(loans: DataFrame) -> DataFrame:
 
 def train_default_model(loans: DataFrame) -> tuple[PipelineModel, float]:
     """Fit on labelled loans only; return the model and its ROC AUC on those loans."""
-    labelled = labelled_loans(loans)
+    checkpoint_root(loans.sparkSession)
+    labelled = labelled_loans(loans).checkpoint()  # read by every pass of the fit and the evaluation
     model = default_model_pipeline().fit(labelled)
     auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction",
                                         metricName="areaUnderROC").evaluate(model.transform(labelled))

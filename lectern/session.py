@@ -10,8 +10,6 @@ from pyspark.sql import SparkSession
 # Settings every job of the library is written for: adaptive execution (runtime
 # coalescing, skew-join splitting, runtime broadcast of small shuffle outputs), UTC
 # rendering of times, removal of checkpoint files no longer referenced, and no web UI.
-# Stream state stays in Spark's default in-memory store: watermarks bound it to the
-# open windows times the distinct keys per window.
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",

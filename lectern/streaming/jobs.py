@@ -154,7 +154,7 @@ def start_view_totals(records: DataFrame, folder: str, size: str = "1 minute",
     totals = window_sums(weighted_views(records), "record_ts", "record_value", "weight",
                          size, slide, watermark)
     return start_stream(totals, f"{folder}/checkpoint", "update",
-                        batch_folder_writer(f"{folder}/output"), trigger_interval=trigger_interval)
+                        batch_folder_writer(f"{folder}/output"), trigger_interval=trigger_interval, large_state=True)
 
 
 def view_totals_table(spark: SparkSession, folder: str) -> DataFrame:
@@ -203,7 +203,7 @@ def start_live_leaderboards(records: DataFrame, folder: str, top: int | None = N
         write_batch(board.select(*LEADERBOARD.fieldNames()), f"{folder}/output", batch_id)
 
     return start_stream(totals, f"{folder}/checkpoint", "update", publish,
-                        trigger_interval=trigger_interval)
+                        trigger_interval=trigger_interval, large_state=True)
 
 
 def trending_views_live_updates(spark: SparkSession, data_dir: str,

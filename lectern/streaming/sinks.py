@@ -89,16 +89,21 @@ def compact_updates(spark: SparkSession, folder: str, schema: StructType,
     return upto
 
 
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def start_stream(df: DataFrame, checkpoint: str, output_mode: str,
                  writer: BatchWriter | None = None, path: str | None = None,
-                 trigger_interval: str | None = None, name: str | None = None) -> StreamingQuery:
+                 trigger_interval: str | None = None, name: str | None = None,
+                 large_state: bool = False) -> StreamingQuery:
     """Start a query with a checkpoint, writing through ``writer`` (foreachBatch) or as
     Parquet files to ``path``.
 
     With ``trigger_interval`` the query runs micro-batches at that interval until
     stopped; without, it processes everything available now and stops. Such a finite
     run in update mode skips the extra batch without input that would only drop
-    expired state (the setting is captured by the query when it starts).
+    expired state. ``large_state`` keeps the state in RocksDB, on disk, rather than on the
+    heap. (Such settings are captured by the query when it starts.)
     """
     out = df.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
     if name:
@@ -106,18 +111,21 @@ def start_stream(df: DataFrame, checkpoint: str, output_mode: str,
     out = (out.trigger(processingTime=trigger_interval) if trigger_interval
            else out.trigger(availableNow=True))
     spark = df.sparkSession
-    key = "spark.sql.streaming.noDataMicroBatches.enabled"
-    skip_idle_batch = trigger_interval is None and output_mode == "update"
-    previous = spark.conf.get(key, None)
-    if skip_idle_batch:
-        spark.conf.set(key, "false")
+    settings = {}
+    if trigger_interval is None and output_mode == "update":
+        settings["spark.sql.streaming.noDataMicroBatches.enabled"] = "false"
+    if large_state:
+        settings["spark.sql.streaming.stateStore.providerClass"] = ROCKSDB
+    previous = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         if writer is not None:
             return out.foreachBatch(writer).start()
         return out.format("parquet").start(path)
     finally:
-        if skip_idle_batch:
-            if previous is None:
+        for key, value in previous.items():
+            if value is None:
                 spark.conf.unset(key)
             else:
-                spark.conf.set(key, previous)
+                spark.conf.set(key, value)
