@@ -34,12 +34,6 @@ def read_csv_typed(spark: SparkSession, path: str, schema: StructType,
             .csv(path))
 
 
-def read_csv_glob(spark: SparkSession, pattern: str, schema: StructType,
-                  columns: Sequence[str]) -> DataFrame:
-    """All CSV files matching a glob, declared schema, keeping only some columns."""
-    return read_csv_typed(spark, pattern, schema).select(*columns)
-
-
 def read_file_lines(spark: SparkSession, pattern: str) -> DataFrame:
     """The text lines of all files matching a glob, with the name of their file."""
     return spark.read.text(pattern).select(F.col("_metadata.file_name").alias("file_name"), "value")
