@@ -115,6 +115,16 @@ def ingest_chapter_views(spark: SparkSession, data_dir: str, output: str | None
     return _ingested(courses.ingest_chapter_views(_views(spark, data_dir), _chapters(spark, data_dir)), output, quarantine, "chapter-views")
 
 
+def related_courses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per course, the other courses its viewers watched, closest first."""
+    return courses.related_courses(_views(spark, data_dir), _chapters(spark, data_dir))
+
+
+def viewing_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each viewer's sittings: views with pauses of at most 30 minutes."""
+    return courses.viewing_sessions(_views(spark, data_dir))
+
+
 def distinct_chapter_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per distinct (viewer, chapter)."""
     return courses.distinct_chapter_views(_views(spark, data_dir))
@@ -332,6 +342,11 @@ def loan_issue_year_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return loans.loan_issue_year_summary(_loans(spark, data_dir))
 
 
+def loan_installment_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Installments due and their sum per month and loan status."""
+    return loans.loan_installment_calendar(_loans(spark, data_dir))
+
+
 def loan_default_model(spark: SparkSession, data_dir: str, report_folder: str | None = None,
                        model_folder: str | None = None) -> DataFrame:
     """Default probability of every open loan from a model trained on finished loans.
@@ -365,6 +380,11 @@ def keyword_counts_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     return text.keyword_counts_by_file(_subtitles(spark, data_dir))
 
 
+def subtitle_search_index(spark: SparkSession, data_dir: str, stop_list_path: str | None = None) -> DataFrame:
+    """Weight of every content word in every subtitle file."""
+    return text.subtitle_search_index(_subtitles(spark, data_dir), _stop_list(spark, data_dir, stop_list_path))
+
+
 def _stop_list(spark: SparkSession, data_dir: str, stop_list_path: str | None) -> DataFrame:
     if stop_list_path is not None:
         return read_word_list(spark, stop_list_path)

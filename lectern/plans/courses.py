@@ -13,7 +13,7 @@ on (viewer, course) pairs or per-course rows.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.parsing import utc_date
@@ -199,6 +199,72 @@ def approx_course_viewers(views: DataFrame, chapters: DataFrame, lg_k: int = 12)
                  .alias("estimated_viewers")))
 
 
+# A viewer of more courses than this has the pairs made in slices, by several tasks.
+PAIR_SLICE = 1000
+
+
+def related_courses(views: DataFrame, chapters: DataFrame) -> DataFrame:
+    """Per course, every other course with a common viewer, ranked by similarity.
+
+    ``similarity`` is the number of common viewers over that of viewers of either course.
+    Viewers with the same courses are counted together first, so pairs are made once per
+    distinct set of courses and summed before they are shuffled.
+    """
+    links = broadcast_if_small(chapters.select("chapter_id", "course_id").distinct())
+    watched = viewed_pairs(views).join(links, "chapter_id")
+    sets = (watched.groupBy("user_id").agg(F.sort_array(F.collect_set("course_id")).alias("courses"))
+            .groupBy("courses").agg(count_rows().alias("users")))
+    slices = (sets.select("courses", "users", F.explode(
+        F.sequence(F.lit(1), F.size("courses"), F.lit(PAIR_SLICE))).alias("first"))
+        .repartition("courses", "first"))
+    firsts = slices.select("courses", "users", "first", F.posexplode(
+        F.slice("courses", F.col("first"), F.lit(PAIR_SLICE))).alias("at", "a"))
+    pairs = (firsts.select("a", "users", F.explode(F.slice(
+        "courses", F.col("first") + F.col("at") + 1, F.size("courses"))).alias("b"))
+        .groupBy("a", "b").agg(F.sum("users").alias("common_viewers")))
+    viewers = broadcast_if_small(sets.select(F.explode("courses").alias("course_id"), "users")
+                                 .groupBy("course_id").agg(F.sum("users").alias("viewers")))
+    either = F.col("viewers_a") + F.col("viewers_b") - F.col("common_viewers")
+    scored = (pairs.join(viewers.toDF("a", "viewers_a"), "a").join(viewers.toDF("b", "viewers_b"), "b")
+              .withColumn("similarity", F.col("common_viewers") / either))
+    both = F.explode(F.array(F.struct(F.col("a").alias("course_id"), F.col("b").alias("related_course_id")),
+                             F.struct(F.col("b").alias("course_id"), F.col("a").alias("related_course_id"))))
+    closest = Window.partitionBy("course_id").orderBy(F.col("similarity").desc(), "related_course_id")
+    return (scored.select(both.alias("pair"), "common_viewers", "similarity")
+            .select("pair.*", "common_viewers", "similarity")
+            .withColumn("position", F.row_number().over(closest)))
+
+
+def viewing_sessions(views: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Per sitting of a viewer: first and last view, views and distinct chapters.
+
+    A view more than ``gap_minutes`` after the viewer's previous one starts a new session.
+    Sessions are first found within each hour, so a viewer with very many views is spread
+    over tasks; only the hourly parts, a few per hour, are put in order per viewer.
+    """
+    gap = F.expr(f"INTERVAL {int(gap_minutes)} MINUTES")
+    hour = F.floor(F.unix_seconds("viewed_at") / 3600)
+    rows = (views.where(F.col("user_id").isNotNull())
+            .select("user_id", "chapter_id", "viewed_at", "source_file", hour.alias("hour"))
+            .repartition("user_id", "hour").distinct())
+    in_hour = Window.partitionBy("user_id", "hour").orderBy("viewed_at")
+    before = F.lag("viewed_at").over(in_hour)
+    starts = rows.withColumn("start", F.when(before.isNull() | (F.col("viewed_at") > before + gap), F.col("viewed_at")))
+    part = ["user_id", "hour", "part_start"]
+    by_chapter = (starts.withColumn("part_start", F.max("start").over(in_hour))
+                  .groupBy(*part, "chapter_id").agg(F.max("viewed_at").alias("last"), count_rows().alias("views")))
+    in_order = Window.partitionBy("user_id").orderBy("part_start")
+    before = F.lag("last").over(in_order)
+    sessions = (by_chapter.groupBy(*part).agg(F.max("last").alias("last"))
+                .withColumn("start", F.when(before.isNull() | (F.col("part_start") > before + gap), F.col("part_start")))
+                .withColumn("session_start", F.max("start").over(in_order))
+                .select("user_id", "part_start", "session_start"))
+    chapters = (by_chapter.join(sessions, ["user_id", "part_start"]).groupBy("user_id", "session_start", "chapter_id")
+                .agg(F.max("last").alias("last"), F.sum("views").alias("views")))
+    return chapters.groupBy("user_id", "session_start").agg(
+        F.max("last").alias("session_end"), F.sum("views").alias("views"), F.count("chapter_id").alias("chapters"))
+
+
 def ingest_chapter_views(views: DataFrame, chapters: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(clean views, quarantine).
 

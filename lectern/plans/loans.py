@@ -182,3 +182,21 @@ def loan_issue_year_summary(loans: DataFrame) -> DataFrame:
                  count_where(F.col("loan_status").isin(*DEFAULT_STATUSES)).alias("charged_off"))
             .withColumn("charged_off_share", F.col("charged_off") / F.col("loans")))
 
+
+def loan_installment_calendar(loans: DataFrame) -> DataFrame:
+    """Per month and loan status: installments that fall due and their sum.
+
+    Every typed loan with a rate is repaid in equal monthly installments from the month
+    after its issue, as agreed then. Loans of one issue month, term and status are added up
+    first, so months are made per such group and not per loan.
+    """
+    clean = ingest_loan_records(loans)[0].where((F.col("int_rate") >= 0) & (F.col("term_months") >= 1))
+    rate, term = F.col("int_rate") / 1200, F.col("term_months")
+    installment = F.when(rate == 0, F.col("loan_amount") / term).otherwise(
+        F.col("loan_amount") * rate / (1 - F.pow(1 + rate, -term)))
+    groups = clean.groupBy("issue_month", "term_months", "loan_status").agg(
+        count_rows().alias("loans"), F.sum(installment).alias("amount"))
+    due = groups.select("loan_status", "loans", "amount", F.explode(F.sequence(F.lit(1), term)).alias("number"),
+                        "issue_month")
+    return (due.groupBy(F.add_months("issue_month", F.col("number")).alias("due_month"), "loan_status")
+            .agg(F.sum("loans").alias("installments"), F.sum("amount").alias("amount_due")))

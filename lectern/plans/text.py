@@ -58,7 +58,11 @@ def listed_word_counts(lines: DataFrame, word_list: DataFrame, mode: str = "keep
     """
     if mode not in ("keep", "drop"):
         raise ValueError(f"mode must be 'keep' or 'drop', not {mode!r}")
-    counts = word_counts(lines, text_col)
+    return _by_list(word_counts(lines, text_col), word_list, mode)
+
+
+def _by_list(counts: DataFrame, word_list: DataFrame, mode: str) -> DataFrame:
+    """Rows of ``counts``, one per word, that are (``keep``) or are not (``drop``) listed."""
     listed = broadcast_if_small(word_list.select("word").distinct().withColumn("_listed", F.lit(True)))
     marked = counts.join(listed, "word", "left")
     test = F.col("_listed").isNotNull() if mode == "keep" else F.col("_listed").isNull()
@@ -89,3 +93,17 @@ def stop_word_counts(lines: DataFrame, boring_words: DataFrame, k: int = REPORT_
     how often the listed words are actually used."""
     return top_k(listed_word_counts(lines, boring_words, "keep"),
                  [F.col("occurrences").asc(), F.col("word").asc()], k)
+
+
+def subtitle_search_index(lines: DataFrame, boring_words: DataFrame) -> DataFrame:
+    """Per content word and file: occurrences, files with the word, and the word's weight.
+
+    The weight is the number of occurrences times ln(files / files with the word). The stop
+    list meets one row per word; what is left of the vocabulary then meets the counts.
+    """
+    counts = word_counts(lines, keep=("doc_id",))
+    spread = _by_list(counts.groupBy("word").agg(count_rows().alias("files_with_word")), boring_words, "drop")
+    files = lines.agg(F.countDistinct("doc_id").alias("files")).scalar()
+    return counts.join(broadcast_if_small(spread), "word").select(
+        "word", "doc_id", "occurrences", "files_with_word",
+        (F.col("occurrences") * F.log(files / F.col("files_with_word"))).alias("weight"))

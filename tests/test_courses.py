@@ -1,5 +1,7 @@
 """Course reports on small hand-built inputs, plus the laws they obey."""
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from lectern import jobs
@@ -90,3 +92,30 @@ def test_position_is_distributed_and_total(spark):
     assert [r.position for r in rows] == list(range(1, 5001))
     expected = sorted(((r.score, r.k) for r in rows), key=lambda t: (-t[0], t[1]))
     assert [(r.score, r.k) for r in rows] == expected
+
+
+def test_related_courses_example(spark, monkeypatch):
+    # course 10 has viewers 1, 2 and 4, course 20 has 1 and 2, course 30 has 2 and 3
+    views = [(1, 1), (1, 2), (1, 2), (2, 1), (2, 2), (2, 3), (3, 3), (4, 4), (None, 1), (4, None), (3, 99)]
+    chapters = [(1, 10), (4, 10), (2, 20), (3, 30), (3, 30)]
+    v, c, _ = _tables(spark, views, chapters, [])
+    expected = [(10, 20, 2, 2 / 3, 1), (10, 30, 1, 1 / 4, 2), (20, 10, 2, 2 / 3, 1), (20, 30, 1, 1 / 3, 2),
+                (30, 10, 1, 1 / 4, 2), (30, 20, 1, 1 / 3, 1)]
+    assert sorted(map(tuple, courses.related_courses(v, c).collect())) == expected
+    for size in (1, 2):  # the same pairs when a viewer's courses are taken in slices
+        monkeypatch.setattr(courses, "PAIR_SLICE", size)
+        assert sorted(map(tuple, courses.related_courses(v, c).collect())) == expected
+
+
+def test_sessions_end_after_a_pause_of_more_than_the_gap(spark):
+    def at(day, hour, minute, second=0):
+        return dt.datetime(2024, 5, day, hour, minute, second)
+
+    rows = [(1, 7, at(1, 9, 50), "a"), (1, 8, at(1, 10, 20), "a"), (1, 8, at(1, 10, 20), "a"), (1, 8, at(1, 10, 20), "b"),
+            (1, None, at(1, 10, 50, 1), "a"),                         # a pause of 30 minutes and a second
+            (2, 7, at(1, 23, 45), "a"), (2, 7, at(2, 0, 10), "b"),    # past midnight
+            (None, 7, at(1, 9, 0), "a")]
+    views = spark.createDataFrame(rows, "user_id bigint, chapter_id int, viewed_at timestamp, source_file string")
+    got = sorted(map(tuple, courses.viewing_sessions(views).collect()))
+    assert got == [(1, at(1, 9, 50), at(1, 10, 20), 3, 2), (1, at(1, 10, 50, 1), at(1, 10, 50, 1), 1, 0),
+                   (2, at(1, 23, 45), at(2, 0, 10), 2, 1)]

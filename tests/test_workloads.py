@@ -4,6 +4,7 @@ import contextlib
 import datetime as dt
 import io
 import json
+import math
 
 from pyspark.sql import functions as F
 
@@ -281,3 +282,25 @@ def test_lookup_join_inner_and_left(spark):
     assert inner == [(31, 2, "Noor"), (31, 6, "Noor"), (32, 3, "Ilse")]
     left = lookup_join(visits, users, "user_id", "left", max_rows=1)
     assert left.count() == 4 and left.where("name IS NULL").count() == 1
+
+
+def test_installment_calendar_example(spark):
+    # 1200 over 3 months without interest, and 1000 over 2 months at 1 % a month
+    rows = [(1, "1200", " 3 months", "0%", "Dec-2013", None), (2, "1000", "2 months", "12%", "Dec-13", "Current"),
+            (2, "1000", "2 months", "12%", "Dec-13", "Current"), (3, "500", "2 months", "n/a", "Dec-2013", "Current")]
+    table = spark.createDataFrame(rows, "loan_id bigint, loan_amnt string, term string, int_rate string, issue_d string, "
+                                        "loan_status string").selectExpr("*", "'A' AS grade", "'0' AS inq_last_6mths")
+    got = {(r.due_month.isoformat(), r.loan_status): (r.installments, round(r.amount_due, 4))
+           for r in loans.loan_installment_calendar(table).collect()}
+    assert got == {("2014-01-01", None): (1, 400.0), ("2014-02-01", None): (1, 400.0), ("2014-03-01", None): (1, 400.0),
+                   ("2014-01-01", "Current"): (1, 507.5124), ("2014-02-01", "Current"): (1, 507.5124)}
+
+
+def test_search_index_weighs_words_by_rarity(spark):
+    lines = spark.createDataFrame([(1, "Knots, and knots"), (2, "tides and ropes"), (2, "ropes"), (3, None), (4, "ropes")],
+                                  "doc_id bigint, value string")
+    stop = spark.createDataFrame([("and",), ("And",)], "word string")
+    got = {(r.word, r.doc_id): (r.occurrences, r.files_with_word, round(r.weight, 6))
+           for r in text.subtitle_search_index(lines, stop).collect()}
+    assert got == {("knots", 1): (2, 1, round(2 * math.log(4), 6)), ("tides", 2): (1, 1, round(math.log(4), 6)),
+                   ("ropes", 2): (2, 2, round(2 * math.log(2), 6)), ("ropes", 4): (1, 2, round(math.log(2), 6))}
