@@ -1,48 +1,43 @@
-"""Frequent values with bounded error and bounded memory (Misra-Gries summaries).
-
-Each task keeps at most ``counters`` candidate values over its rows: a batch's value
-counts are added to the summary, and when more than ``counters`` values are held, the
-(counters+1)-th largest count is subtracted from all and non-positive entries dropped.
-A task's summary undercounts any value by at most (task rows)/(counters+1); summaries
-are then summed per value by a normal shuffle, so the merged estimate undercounts by at
-most N/(counters+1) for N rows, never overcounts, and no task holds more than
-``counters`` values plus one batch's distinct values.
+"""Frequent values with bounded error and bounded memory, from Spark's frequent-item sketches.
+
+Every task keeps one sketch of its rows. Sketches are merged in two levels, so the last
+merge reads at most ``MERGE_GROUPS`` of them however many tasks there are.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+MERGE_GROUPS = 128
+
 
-def _summarize(counters: int, column: str):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.Series(dtype="int64")
-        for batch in batches:
-            counts = batch[column].value_counts()
-            summary = summary.add(counts, fill_value=0).astype("int64")
-            if len(summary) > counters:
-                cut = summary.nlargest(counters + 1).iloc[-1]
-                summary = summary[summary > cut] - cut
-        yield pd.DataFrame({column: summary.index.astype(str), "count": summary.values})
-    return run
+def error_share(tracked: int) -> float:
+    """How far an estimate can exceed the true count, as a share of all rows.
+
+    The sketch's table has the next power of two of slots that is at most three quarters full.
+    """
+    return 3.5 / 2 ** math.ceil(math.log2(tracked / 0.75))
 
 
 def frequent_values(df: DataFrame, column: str, support: float = 0.01,
-                    counters: int = 2000) -> DataFrame:
+                    tracked: int = 10_000) -> DataFrame:
     """Values whose share of non-null rows is at least ``support``, with estimated counts.
 
-    Every value at or above ``support`` is returned; a value is returned only if its
-    estimate reaches ``support`` minus the error bound 1/(counters+1), so nothing far
-    below the support appears. Estimates are within N/(counters+1) of the true count.
+    Estimates are never below the true count and exceed it by at most ``error_share(tracked)``
+    of all rows, so every value at or above ``support`` is returned and none further below
+    it than that share.
     """
-    values = df.select(column).where(F.col(column).isNotNull())
-    summaries = values.mapInPandas(_summarize(counters, column), f"{column} string, count long")
-    merged = summaries.groupBy(column).agg(F.sum("count").alias("estimate"))
-    total = values.agg(F.count(F.lit(1))).scalar()
-    slack = 1.0 / (counters + 1)
-    return (merged.where(F.col("estimate") >= (support - slack) * total)
-            .select(column, F.col("estimate").cast("double").alias("estimated_records")))
+    if error_share(tracked) > support / 2:
+        raise ValueError(f"{tracked} tracked values are too few for a support of {support}")
+    values = df.select(F.col(column).alias("value")).where("value IS NOT NULL")
+    sketches = values.groupBy((F.spark_partition_id() % MERGE_GROUPS).alias("part")).agg(
+        F.expr(f"approx_top_k_accumulate(value, {tracked})").alias("sketch"), F.count("*").alias("rows"))
+    most = math.ceil(2 / support)
+    merged = sketches.agg(F.sum("rows").alias("rows"), F.expr(
+        f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {most})").alias("found"))
+    return (merged.select("rows", F.inline("found"))
+            .where(F.col("count") >= support * F.col("rows"))
+            .select(F.col("item").alias(column), F.col("count").cast("double").alias("estimated_records")))

@@ -29,7 +29,7 @@ from .sinks import (batch_folder_writer, latest_rows, read_batches, read_parquet
                     start_stream, write_batch)
 from .sources import parquet_files
 from .windows import (line_levels, parsed_log_lines, rank_in_windows, running_counts,
-                      weighted_views, window_counts, window_sums)
+                      sliding_sums, weighted_views, window_counts, window_sums)
 
 # Default cadence of the live jobs: log counts every 15 s, view leaderboards every 30 s.
 LOG_TRIGGER = "15 seconds"
@@ -77,20 +77,23 @@ def _folder(spark: SparkSession, folder: str | None, purpose: str) -> str:
 
 # Log level monitors ----------------------------------------------------------------
 
-def start_level_windows(lines: DataFrame, folder: str, size: str = "2 minutes",
-                        slide: str | None = "15 seconds", watermark: str = ARRIVAL_WATERMARK,
-                        time_col: str = "arrived_at",
+def start_level_windows(lines: DataFrame, folder: str, size: str = "15 seconds",
+                        watermark: str = ARRIVAL_WATERMARK, time_col: str = "arrived_at",
                         trigger_interval: str | None = LOG_TRIGGER) -> StreamingQuery:
-    """Per-level line counts in sliding (or, with ``slide=None``, tumbling) windows of
-    arrival time, from raw ``(arrived_at, value)`` lines."""
-    counts = window_counts(line_levels(lines, time_col), time_col, "level", size, slide, watermark)
+    """Per-level line counts in fixed windows of arrival time, from raw ``(arrived_at, value)`` lines.
+
+    ``level_windows_table`` adds them up to sliding windows, so a line is counted once."""
+    counts = window_counts(line_levels(lines, time_col), time_col, "level", size, None, watermark)
     return start_stream(counts, f"{folder}/checkpoint", "update",
                         batch_folder_writer(f"{folder}/output"), trigger_interval=trigger_interval)
 
 
-def level_windows_table(spark: SparkSession, folder: str) -> DataFrame:
-    """Current per-(window, level) counts written by a level-window query."""
-    return latest_rows(spark, f"{folder}/output", LEVEL_WINDOWS, ["window_start", "level"])
+def level_windows_table(spark: SparkSession, folder: str, span: int = 1) -> DataFrame:
+    """Current per-(window, level) counts written by a level-window query.
+
+    With ``span``, the counts of sliding windows over so many of the query's fixed windows."""
+    counts = latest_rows(spark, f"{folder}/output", LEVEL_WINDOWS, ["window_start", "level"])
+    return sliding_sums(counts, span, "level", "lines") if span > 1 else counts
 
 
 def log_level_monitor(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
@@ -98,14 +101,14 @@ def log_level_monitor(spark: SparkSession, data_dir: str, folder: str | None = N
     folder = _folder(spark, folder, "log-level-monitor")
     _run(start_level_windows(table_stream(spark, data_dir, "log_lines"), folder,
                              trigger_interval=None))
-    return level_windows_table(spark, folder)
+    return level_windows_table(spark, folder, span=8)
 
 
 def log_tumbling_counts(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Fixed 15-second windows of per-level line counts by arrival time."""
     folder = _folder(spark, folder, "log-tumbling-counts")
     _run(start_level_windows(table_stream(spark, data_dir, "log_lines"), folder,
-                             size="15 seconds", slide=None, trigger_interval=None))
+                             trigger_interval=None))
     return level_windows_table(spark, folder)
 
 
@@ -259,8 +262,8 @@ def log_stream_ingest(spark: SparkSession, data_dir: str, folder: str | None = N
 # Frequent values of the whole view stream -------------------------------------------
 
 def approx_view_heavy_hitters(spark: SparkSession, data_dir: str, support: float = 0.01,
-                              counters: int = 2000) -> DataFrame:
+                              tracked: int = 10_000) -> DataFrame:
     """Course values holding at least ``support`` of all view records with a value,
     from bounded-memory frequent-value summaries over the whole view table."""
     records = read_table(spark, data_dir, "view_records")
-    return frequent_values(records, "record_value", support, counters)
+    return frequent_values(records, "record_value", support, tracked)

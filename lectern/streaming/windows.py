@@ -72,6 +72,15 @@ def window_sums(df: DataFrame, time_col: str, key_col: str, value_col: str, size
                     key_col, name))
 
 
+def sliding_sums(fixed: DataFrame, span: int, key_col: str, name: str) -> DataFrame:
+    """Sums over sliding windows that each cover ``span`` fixed windows in a row."""
+    length = F.col("window_end") - F.col("window_start")
+    start = F.col("window_start") - length * F.col("back")
+    return (fixed.withColumn("back", F.explode(F.sequence(F.lit(0), F.lit(span - 1))))
+            .groupBy(start.alias("window_start"), (start + length * span).alias("window_end"), key_col)
+            .agg(F.sum(name).alias(name)))
+
+
 def running_counts(df: DataFrame, key_col: str, name: str = "lines") -> DataFrame:
     """Rows per key since the start."""
     return df.groupBy(key_col).agg(F.count(F.lit(1)).alias(name))

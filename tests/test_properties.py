@@ -95,18 +95,18 @@ def test_tokenizer_matches_python(spark, lines):
 
 
 def test_heavy_hitters_against_exact_counts(spark, data_root):
-    from lectern.operators.heavy_hitters import frequent_values
+    from lectern.operators.heavy_hitters import error_share, frequent_values
     for folder in ("sf0.01", "odd"):
         records = spark.read.parquet(f"{data_root}/{folder}/view_records.parquet")
         exact = {r.record_value: r["count"] for r in
                  records.where("record_value IS NOT NULL").groupBy("record_value").count().collect()}
         n = sum(exact.values())
-        for counters in (2000, 40):
+        for tracked in (10_000, 600):
             got = {r.record_value: r.estimated_records
-                   for r in frequent_values(records, "record_value", 0.01, counters).collect()}
+                   for r in frequent_values(records, "record_value", 0.01, tracked).collect()}
             assert {v for v, c in exact.items() if c >= 0.01 * n} <= set(got)
-            assert all(exact[v] >= (0.01 - 1 / (counters + 1)) * n for v in got)
-            assert all(0 <= exact[v] - got[v] <= n / (counters + 1) for v in got)
+            assert all(exact[v] >= (0.01 - error_share(tracked)) * n for v in got)
+            assert all(0 <= got[v] - exact[v] <= error_share(tracked) * n for v in got)
         got = jobs.approx_view_heavy_hitters(spark, f"{data_root}/{folder}").collect()
         assert all(abs(r.estimated_records - exact[r.record_value]) <= 0.001 * n for r in got)
         assert not {r.record_value for r in got} & {v for v, c in exact.items() if c < 0.005 * n}

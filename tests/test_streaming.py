@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from lectern.sources.tables import LOG_LINES, VIEW_RECORDS
 from lectern.streaming import jobs as streams
 from lectern.streaming.sources import parquet_files
-from lectern.streaming.windows import line_levels, rank_in_windows, window_counts
+from lectern.streaming.windows import (line_levels, rank_in_windows, weighted_views, window_counts,
+                                       window_sums)
 from tests.oracle import normalized
 
 
@@ -35,7 +36,7 @@ def test_sliding_counts_over_many_batches_equal_batch(spark, data_root):
     _split_table(data_root, "log_lines", "arrived_at", 4, src)
     stream = parquet_files(spark, src, LOG_LINES, max_files_per_trigger=1)
     streams.start_level_windows(stream, out, trigger_interval=None).awaitTermination()
-    got = streams.level_windows_table(spark, out)
+    got = streams.level_windows_table(spark, out, span=8)
     static = spark.read.schema(LOG_LINES).parquet(src)
     want = window_counts(line_levels(static), "arrived_at", "level", "2 minutes", "15 seconds")
     assert normalized(got.collect()) == normalized(want.collect())
@@ -59,6 +60,23 @@ def test_restart_resumes_without_loss_or_repeats(spark, data_root):
     assert normalized(got.collect()) == normalized(want.collect())
 
 
+def test_windowed_streams_resume_without_loss_or_repeats(spark, data_root):
+    lines, records, logs, views = (_new_folder() for _ in range(4))
+    for number in range(2):  # the second start finds the first one's checkpoint and new files
+        for table, folder in (("log_lines", lines), ("view_records", records)):
+            part = F.pmod(F.xxhash64("*"), F.lit(2)) == number
+            spark.read.parquet(f"{data_root}/sf0.001/{table}.parquet").where(part).write.mode("append").parquet(folder)
+        streams.start_level_windows(parquet_files(spark, lines, LOG_LINES), logs, watermark="1 day",
+                                    trigger_interval=None).awaitTermination()
+        streams.start_view_totals(parquet_files(spark, records, VIEW_RECORDS), views, watermark="1 day",
+                                  trigger_interval=None).awaitTermination()
+    want = window_counts(line_levels(spark.read.parquet(lines)), "arrived_at", "level", "2 minutes", "15 seconds")
+    assert normalized(streams.level_windows_table(spark, logs, span=8).collect()) == normalized(want.collect())
+    want = window_sums(weighted_views(spark.read.parquet(records)), "record_ts", "record_value", "weight",
+                       "1 minute", "30 seconds")
+    assert normalized(streams.view_totals_table(spark, views).collect()) == normalized(want.collect())
+
+
 def test_view_ingest_is_exactly_once_across_restarts(spark, data_root):
     src_all, src, out = _new_folder(), _new_folder(), _new_folder()
     _split_table(data_root, "view_records", "record_ts", 3, src_all)
