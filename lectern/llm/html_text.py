@@ -212,8 +212,11 @@ def main_text(pages: DataFrame) -> DataFrame:
     whole. Repeated rows each give a row. Other columns are ignored.
     """
     pages = pages.select("page_id", "url", "html")
-    sample = (pages.where(F.length("html") <= SAMPLE_CHARS).select("html", F.xxhash64("page_id", "html").alias("order"))
-              .orderBy("order").limit(SAMPLE_PAGES).collect())
+    # Tasks send the driver only their lowest hashes; pages follow once the sample is known.
+    short = pages.where(F.length("html") <= SAMPLE_CHARS).select("html", F.xxhash64("page_id", "html").alias("order"))
+    chosen = [r.order for r in short.select("order").distinct().orderBy("order").limit(SAMPLE_PAGES).collect()]
+    sample = (short.where(F.col("order") <= max(chosen)).groupBy("order").agg(F.first("html").alias("html"))
+              .orderBy("order").collect() if chosen else [])
     parsed = [p for p in (blocks(r.html) for r in sample) if p]
     labeller = BlockLabeller()
     if parsed:
