@@ -23,8 +23,6 @@ from .html_blocks import Block, blocks
 
 SAMPLE_PAGES = 200
 SAMPLE_CHARS = 100_000
-PATH_SIZE, WORD_SIZE, HIDDEN_SIZE = 96, 32, 16
-INPUT_SIZE = PATH_SIZE + WORD_SIZE + 5
 ROUNDS, BATCH, LEARNING_RATE = 240, 16, 0.01
 
 MAIN = frozenset("article main".split())
@@ -32,6 +30,12 @@ SIDE = frozenset("""
 nav header footer aside form menu sidebar ad ads advert banner cookie notice comment comments
 reply share social related newsletter subscribe login breadcrumb copyright promo sponsored
 """.split())
+# Path words that decide labels have places of their own, which no other word can fill.
+_OWN_PLACES = {word: place for place, word in enumerate(sorted(MAIN | SIDE))}
+
+HASHED_SIZE, WORD_SIZE, HIDDEN_SIZE = 96, 32, 16
+PATH_SIZE = len(_OWN_PLACES) + HASHED_SIZE
+INPUT_SIZE = PATH_SIZE + WORD_SIZE + 5
 
 # Tag paths of training sequences: those of main text, and of what stands before and after it.
 _MAIN_PATHS = ("article p", "main p", "main article p", "div content p", "div post body p", "div entry content p",
@@ -51,9 +55,11 @@ def _bucket(word: str, size: int) -> int:
 def vector(block: Block, number: int, total: int) -> np.ndarray:
     """The network's input for one block of a page."""
     out = np.zeros(INPUT_SIZE, np.float32)
-    for word in block.path[-12:]:
-        if word not in ("html", "body"):
-            out[_bucket(word, PATH_SIZE)] = 1
+    for word in block.path:
+        if word in _OWN_PLACES:
+            out[_OWN_PLACES[word]] = 1
+        elif word not in ("html", "body"):
+            out[len(_OWN_PLACES) + _bucket(word, HASHED_SIZE)] = 1
     words = block.text.lower().split()
     for word in words:
         out[PATH_SIZE + _bucket(word, WORD_SIZE)] += 1

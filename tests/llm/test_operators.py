@@ -244,6 +244,23 @@ def test_main_text_of_unseen_layouts(spark):
     assert all(found[i].text == "" and found[i].n_chars == 0 for i in (101, 102, 103))
 
 
+def test_side_text_below_many_class_names_is_left_out(spark):
+    story = [f"Part {i} of the story goes on with some more words, and then it ends." for i in range(8)]
+    note = "The people behind this site write about towns and rivers, and they answer letters."
+    deep = "<div class='max-w-7xl mx-auto px-4 py-12 flex'><div class='grid gap-8 text-sm'>"
+
+    def page(i):
+        return (f"<nav>{deep}<p>Home and more</p></div></div></nav><article>{deep}" + "".join(f"<p>{s} {i}</p>" for s in story)
+                + f"</div></div></article><footer>{deep}<p>{note}</p><p>{note}</p></div></div></footer>")
+
+    rows = [(i, "u", page(i)) for i in range(60)]
+    found = html_text.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert all(r.text == "\n\n".join(f"{s} {r.page_id}" for s in story) for r in found)
+    paths = [("footer", *"div max w 7xl mx auto px 4 py 12 flex p".split()), tuple("div max w 7xl mx auto px 4 py 12 flex p".split())]
+    one, other = (html_text.vector(html_text.Block(note, path, 0.0), 0, 1) for path in paths)
+    assert (one != other).any()
+
+
 def test_blocks_keep_inline_text_together():
     page = "<p>One <b>two</b><br>three&nbsp;&lt;x&gt;<!-- no --> four</p><style>p{}</style>five"
     assert [b.text for b in blocks(page)] == ["One two three <x> four", "five"]
