@@ -276,6 +276,39 @@ def test_licences_and_inheritance(spark):
     assert found["a/LICENSE"] == ("MIT", None) and found["q/w.py"] == found["q/n.py"] == found[None] == (None, None)
 
 
+def test_licence_texts_and_headers_are_recognised(spark):
+    header = """#!/usr/bin/env python
+# Counts the words of subtitles.
+# Copyright (C) 2019 Some Person <person@example.com>
+#
+# This program is free software; you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation; either version {} of the License, or
+# (at your option) any later version.
+#
+# This program is distributed in the hope that it will be useful,
+# but WITHOUT ANY WARRANTY; without even the implied warranty of
+# MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+# GNU General Public License for more details.
+""" + "\n".join(f"count_{i} = read(lines[{i}]) + offset" for i in range(200))
+    texts = dict(licenses.license_texts())
+    full = {name: "Copyright (c) 2020 Some Person\n\n" + texts[name] for name in ("MIT", "ISC", "BSD-2-Clause", "BSD-3-Clause")}
+    files = [("gpl/two.py", header.format(2)), ("gpl/three.py", header.format(3)), ("gpl/talk.txt", "We talked about the license.")]
+    files += [row for name, text in full.items() for row in ((f"{name}/LICENSE", text), (f"{name}/src/x.py", "code"))]
+    found = {r.path: r.license for r in licenses.scan_licenses(spark.createDataFrame(files, "path string, text string")).collect()}
+    assert (found["gpl/two.py"], found["gpl/three.py"], found["gpl/talk.txt"]) == ("GPL-2.0", "GPL-3.0", None)
+    assert all(found[f"{name}/LICENSE"] == found[f"{name}/src/x.py"] == name for name in full)
+
+
+def test_unknown_licence_file_stops_inheritance(spark):
+    files = spark.createDataFrame([
+        ("a/LICENSE", "Released under the MIT License."), ("a/own/LICENSE.txt", "Ask the office before you use these files."),
+        ("a/own/x/y.py", "code"), ("a/tool/license_check.py", "code"), ("a/tool/z.py", "code")], "path string, text string")
+    found = {r.path: (r.license, r.inherited_from) for r in licenses.scan_licenses(files).collect()}
+    assert found["a/own/x/y.py"] == found["a/own/LICENSE.txt"] == (None, None)
+    assert found["a/tool/z.py"] == ("MIT", "a")
+
+
 def test_empty_tables(spark, docs):
     none, pages = docs.limit(0), spark.createDataFrame([], "page_id long, url string, html string")
     ranks = tokens.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
