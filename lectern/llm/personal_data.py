@@ -1,8 +1,10 @@
 """Personal data in documents: fixed patterns, and spans learned by weak supervision.
 
 The fixed patterns always count. Beyond them, looser candidates (cards side by side, phone
-numbers without a plus, access keys, ...) are put to labelers that vote or abstain: a
-strict pattern, a gazetteer or checksum, the words before the span, and its edges. The
+numbers without a plus, access keys, ...) and names, addresses and places proposed by a
+gazetteer are put to labelers that vote or abstain: a strict pattern, the gazetteer or a
+checksum, the words before the span, and its edges. A place counts only where it tells where
+a person lives or comes from. The
 votes of all documents are counted by pattern; expectation-maximisation estimates from
 these counts how reliable each labeler is, and a logistic classifier trained on the
 result decides each span.
@@ -13,13 +15,14 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-KINDS = ("email", "ip", "card", "phone", "secret")
+KINDS = ("email", "ip", "card", "phone", "secret", "name", "address", "place")
 LABELERS = 4
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -54,6 +57,37 @@ _CONTEXT = {
 }
 
 
+def _listed(name: str) -> frozenset[str]:
+    return frozenset((Path(__file__).parent / "gazetteer" / f"{name}.txt").read_text("utf-8").splitlines())
+
+
+GIVEN_NAMES, SURNAMES, PLACES = _listed("given_names"), _listed("surnames"), _listed("places")
+_PLACE_STARTS = frozenset(p.split()[0] for p in PLACES)
+_PLACE_WORDS = max(len(p.split()) for p in PLACES)
+LEARNED_KINDS = (*(kind for kind, _ in _LOOSE), "name", "address", "place")
+
+_UPPER = "A-ZÀ-ÖØ-Þ"
+_CAPITALISED = re.compile(rf"(?<![\w'’-])[{_UPPER}][\w'’-]*")
+_TITLE = re.compile(r"(?:Mr|Mrs|Ms|Miss|Dr|Prof|Herrn?|Frau|Mme|Madame|Monsieur|Señora?|Sra?|Don|Doña)\.?")
+_SURNAME = re.compile(rf"(?: [{_UPPER}]\.| [{_UPPER}][\w'’-]+(?= [{_UPPER}][\w'’-]))?"
+                      rf"(?: (?:van|von|der|den|de|del|la|di|du|le))* ([{_UPPER}][\w'’-]+)")
+# What follows a given name in names of other things.
+_NO_SURNAME = frozenset("""
+Street Road Avenue Lane Square Station Airport University College School Hospital Church Park Island River Lake
+City County Day Inc Ltd Company Prize Award Foundation Institute Museum Bridge Hotel Bay
+""".split())
+_ADDRESS = re.compile(
+    rf"(?<![\w.])(?:[0-9]{{1,5}}[A-Za-z]? (?:[{_UPPER}][\w'’.-]* ){{1,4}}"
+    r"(?:Street|St|Road|Rd|Avenue|Ave|Lane|Ln|Drive|Boulevard|Blvd|Court|Square|Way)\b"
+    rf"|[0-9]{{1,4}}(?: bis| ter)?,? (?:rue|avenue|boulevard|place|chemin|quai) (?:(?:de|du|des|la|le|les) ){{0,2}}[{_UPPER}][\w'’-]+"
+    rf"|(?:Calle|Avenida|Plaza|Paseo) (?:(?:de|del|la|las|los) ){{0,2}}[{_UPPER}][\w'’-]+,? [0-9]{{1,4}}\b"
+    rf"|[{_UPPER}][\w-]{{0,40}}(?:straße|strasse|str\.|weg|platz|allee|gasse) [0-9]{{1,4}}[a-z]?\b)"
+    rf"(?:,? [0-9]{{4,5}} [{_UPPER}][\w-]+)?")
+_NAMED = re.compile(r"\b(?:name|names|named|by|dear|author|signed|contact|regards|heiße|autor|nom|nombre)\W*$", re.I)
+_LIVES = re.compile(r"\b(?:lives?|living|lived|born|resident|resides?|home|address|moved|wohnt|wohnhaft|geboren|adresse"
+                    r"|habite|née?|vive|nacid[oa]|domicilio)\b[^.!?\n]*$", re.I)
+
+
 def luhn(digits: str) -> bool:
     values = [int(d) for d in reversed(digits)]
     return (sum(values[::2]) + sum(sum(divmod(2 * v, 10)) for v in values[1::2])) % 10 == 0
@@ -86,6 +120,47 @@ def fixed_spans(text: str) -> list[tuple[str, int, int]]:
     return spans
 
 
+def _edge_vote(text: str, start: int, end: int) -> int:
+    return 0 if any(c.isalnum() or c in "_/=" for c in text[max(0, start - 1):start] + text[end:end + 1]) else 1
+
+
+def listed_spans(text: str) -> Iterator[tuple[str, int, int, tuple[int, int, int, int]]]:
+    """Names, addresses and places that the gazetteer proposes, without overlap, with their votes."""
+    addresses = [m.span() for m in _ADDRESS.finditer(text)] if _DIGIT.search(text) else []
+    for start, end in addresses:
+        known = any(w in PLACES for w in text[start:end].split())
+        yield "address", start, end, (1, 1 if known else 2, 1 if _LIVES.search(text[max(0, start - 24):start]) else 2,
+                                      _edge_vote(text, start, end))
+    done, place = 0, 0
+    for m in _CAPITALISED.finditer(text):
+        start, word = m.start(), m[0]
+        while place < len(addresses) and addresses[place][1] <= start:
+            place += 1
+        if start < done or place < len(addresses) and addresses[place][0] <= start:
+            continue
+        title = _TITLE.fullmatch(word)
+        if word in GIVEN_NAMES or title:
+            rest = _SURNAME.match(text, m.end() + (text[m.end():m.end() + 1] == "." if title else 0))
+            if rest:
+                done, last = rest.end(), rest[1]
+                thing = last in _NO_SURNAME
+                before = text[max(0, start - 24):start]
+                yield "name", start, done, (int(not thing), 0 if thing else 1 if last in SURNAMES else 2,
+                                            1 if title or _NAMED.search(before) else 2, _edge_vote(text, start, done))
+                continue
+        if word in _PLACE_STARTS:
+            words = text[start:start + 80].split(" ")[:_PLACE_WORDS]
+            for n in range(len(words), 0, -1):
+                name = " ".join(words[:n]).rstrip(".,;:!?)\n")
+                if name in PLACES:
+                    done = start + len(name)
+                    before = text[max(0, start - 40):start]
+                    coded, lives = re.search(r"\b[0-9]{4,5} $", before), _LIVES.search(before)
+                    if coded or lives:  # other places tell nothing about a person
+                        yield "place", start, done, (1 if coded else 2, 1, 1 if lives else 2, _edge_vote(text, start, done))
+                    break
+
+
 def candidates(text: str, fixed: list[tuple[str, int, int]]) -> list[tuple[str, int, int, tuple[int, ...]]]:
     """Loose spans outside the fixed ones with their features: kind, votes and length class.
 
@@ -107,25 +182,28 @@ def candidates(text: str, fixed: list[tuple[str, int, int]]) -> list[tuple[str,
                 known = int(has_letter)
             else:
                 known = 2
-            edges = text[max(0, start - 1):start] + text[end:end + 1]
             votes = (int(bool(_STRICT[kind].fullmatch(m[0]) if kind != "email" else _STRICT[kind].match(m[0]))),
                      known,
                      1 if _CONTEXT[kind].search(text, max(0, start - 24), start) else 2,
-                     0 if any(c.isalnum() or c in "_/=" for c in edges) else 1)
+                     _edge_vote(text, start, end))
             found.append((kind, start, end, (number, *votes, min(3, (end - start) // 16))))
+    taken = [*fixed, *(c[:3] for c in found)]
+    for kind, start, end, votes in listed_spans(text):
+        if not any(a < end and start < b for _, a, b in taken):
+            found.append((kind, start, end, (LEARNED_KINDS.index(kind), *votes, min(3, (end - start) // 16))))
     return found
 
 
 def _features(patterns: np.ndarray) -> np.ndarray:
     """One column for each kind, each kind's yes and no votes, and each length class."""
-    kinds = patterns[:, :1] == np.arange(len(_LOOSE))
+    kinds = patterns[:, :1] == np.arange(len(LEARNED_KINDS))
     votes = np.concatenate([patterns[:, 1:1 + LABELERS] == 1, patterns[:, 1:1 + LABELERS] == 0], axis=1)
     return np.concatenate([kinds, votes, patterns[:, -1:] == np.arange(4)], axis=1).astype(float)
 
 
 def fit(counts: dict[tuple[int, ...], int]) -> np.ndarray:
     """Weights of the span classifier, from how often each pattern of votes occurs."""
-    weights = np.zeros(len(_LOOSE) + 2 * LABELERS + 4)
+    weights = np.zeros(len(LEARNED_KINDS) + 2 * LABELERS + 4)
     if not counts:
         return weights - 1
     patterns, times = np.array(list(counts)), np.array(list(counts.values()), float)
@@ -178,7 +256,7 @@ def find_personal_data(docs: DataFrame, redact: bool = True) -> DataFrame:
     texts = docs.select("text")
     votes = texts.mapInArrow(_count_votes, "pattern array<int>, times long").groupBy("pattern").agg(
         F.sum("times").alias("times"))
-    # At most 4 kinds x 3**4 votes x 4 lengths: a small table for any corpus.
+    # At most 7 kinds x 3**4 votes x 4 lengths: a small table for any corpus.
     weights = fit({tuple(r.pattern): r.times for r in votes.orderBy("pattern").collect()})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -208,6 +208,21 @@ def test_learned_personal_data_is_masked(spark):
     assert found[103].redacted == "write to [email] or [phone]"
 
 
+def test_names_addresses_and_places_are_masked(spark):
+    # Made-up people and addresses.
+    rows = [
+        (1, "Yesterday Anna Kowalski wrote to Dr. Brown about it.", "Yesterday [name] wrote to [name] about it."),
+        (2, "Send it to 12 Old Mill Road or Lindenstraße 5, 10115 Berlin today.", "Send it to [address] or [address] today."),
+        (3, "He lives in New York, and she was born in Paris.", "He lives in [place], and she was born in [place]."),
+        (4, "The fair in Berlin begins at Victoria Station.", "The fair in Berlin begins at Victoria Station."),
+        (5, "Mark the date. Rose petals fell in May.", "Mark the date. Rose petals fell in May.")]
+    df = spark.createDataFrame([r[:2] for r in rows], "doc_id long, text string")
+    for copies in (1, 30):
+        many = df.crossJoin(spark.range(copies).select("id")) if copies > 1 else df
+        found = {(r.doc_id, r.redacted) for r in personal_data.find_personal_data(many).collect()}
+        assert found == {(i, masked) for i, _, masked in rows}
+
+
 def test_url_rules_and_listed_hosts(spark):
     rules = (("allow", "com/"), ("block", "shop.com/en/"), ("allow", "www.shop.com/en/"), ("block", "net/es/"))
     pages = spark.createDataFrame([
