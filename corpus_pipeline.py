@@ -22,7 +22,7 @@ from lectern.sources.tables import read_table
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    judged = judge_documents(docs.select(F.struct(*docs.columns).alias("doc"), "text"), carry=["doc"])
+    judged = judge_documents(docs.select(F.struct(*docs.columns).alias("doc"), "text", "lang"), carry=["doc"])
     return judged.where("kept").select("doc.*")
 
 

@@ -23,6 +23,8 @@ der die das und ist nicht den von mit zu
 le la les des et est que un une dans
 el los las de que y en por una con
 """.split()
+# The codes of these languages; texts in others need no stop words.
+STOP_WORD_LANGUAGES = "en eng de deu ger fr fra fre es spa".split()
 
 # (rule, measure, lowest, highest): a document passes if every measure lies in its range.
 RULES = (
@@ -31,7 +33,7 @@ RULES = (
     ("usual word length", "try_divide(word_chars, n_words)", 2, 14),
     ("few symbols", "try_divide(n_symbols, n_words)", None, 0.1),
     ("few exclamation marks", "try_divide(n_exclamations, n_words)", None, 0.1),
-    ("has stop words", "try_divide(n_stop_words, n_words)", 0.04, None),
+    ("has stop words", "if(has_stop_list, try_divide(n_stop_words, n_words), 1)", 0.04, None),
     ("few repeated lines", "try_divide(n_dup_lines, n_lines)", None, 0.3),
     ("few cut-off lines", "try_divide(n_cut_lines, n_lines)", None, 0.3),
 )
@@ -58,11 +60,14 @@ def judge_documents(docs: DataFrame, rules: tuple = RULES, carry: Sequence[str]
     base_failed, kept, and the other measures. ``base_failed`` is true for texts of fewer
     than 20 words or with over 30 % of words in 8-word windows found twice or more. Null
     and empty texts have no words and fail. Each row is judged alone, so repeated rows and
-    repeated or null doc_ids do no harm; other columns are ignored.
+    repeated or null doc_ids do no harm. Where there is a column ``lang``, texts in a language
+    without a stop list need no stop words; other columns are ignored.
     """
+    language = F.lower(F.regexp_extract("lang", "^[A-Za-z]*", 0)) if "lang" in docs.columns else F.lit("")
     text = F.coalesce("text", F.lit(""))
-    steps = docs.select(F.struct(*carry).alias("row"), text.alias("text")).select(
-        "row", "text", F.filter(F.split("text", GAP), lambda w: w != "").alias("words"),
+    steps = docs.select(F.struct(*carry).alias("row"), text.alias("text"),
+                        F.coalesce(language.isin("", *STOP_WORD_LANGUAGES), F.lit(True)).alias("has_stop_list")).select(
+        "row", "text", "has_stop_list", F.filter(F.split("text", GAP), lambda w: w != "").alias("words"),
         F.filter(F.split("text", "\n"), lambda x: F.trim(F.translate(x, "\t\r\x0b\x0c", "")) != "").alias("lines"))
     # A window's hash is made of those of its halves, which start with single words.
     steps = steps.withColumn("windows", F.transform("words", lambda w: F.xxhash64(w)))
@@ -82,7 +87,7 @@ def judge_documents(docs: DataFrame, rules: tuple = RULES, carry: Sequence[str]
     repeated = F.coalesce(F.array_distinct(F.flatten(F.transform(
         twice, lambda w: F.sequence(w["at"], w["at"] + (REPEAT_WINDOW - 1))))), F.array())
     measured = steps.select(
-        "row",
+        "row", "has_stop_list",
         F.size("words").cast("long").alias("n_words"),
         F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
         _removed(F.col("text"), SYMBOLS).alias("n_symbols"),

@@ -169,6 +169,16 @@ def test_quality_measures(docs):
         assert not (row.kept and row.base_failed)
 
 
+def test_stop_words_are_needed_only_where_listed(spark):
+    russian = ("Утром мы пошли на рынок, чтобы купить свежий хлеб и молоко для всей семьи. "
+               "Потом дети долго играли во дворе, а дедушка читал им старые сказки у окна.")
+    bare = "Fresh bread, cold milk, ripe plums, green pears, white cheese, brown eggs, sweet cream, dark honey, salt, pepper, thyme, sage."
+    df = spark.createDataFrame([(1, russian, "ru"), (2, bare, "en"), (3, bare, "en-GB"), (4, bare, None)],
+                               "doc_id long, text string, lang string")
+    assert {r.doc_id: r.kept for r in quality.judge_documents(df).collect()} == {1: True, 2: False, 3: False, 4: False}
+    assert not any(r.kept for r in quality.judge_documents(df.drop("lang").where("doc_id > 1")).collect())
+
+
 def test_token_ids_round_trip(docs):
     ranks = tokens.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
     codec, texts = tokens.encoding(ranks), _texts(docs)
