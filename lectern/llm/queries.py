@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
 from . import (decontaminate, html_text, jaccard, language_model, personal_data, quality, repeats, tokens,
-               url_filter)
+               url_filter, warc, whitening)
 
 # Sites of a host or domain, by the beginning of their paths; the longest rule decides.
 URL_RULES = (("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"),
@@ -84,3 +84,17 @@ def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def link_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of similar documents that each document belongs to."""
     return jaccard.linked_documents(read_table(spark, data_dir, "documents"))
+
+
+def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages to WARC archives and say what those hold on each page."""
+    return warc.archived_pages(warc.write_archives(read_table(spark, data_dir, "pages")))
+
+
+def whiten_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four leading whitened components of each embedding.
+
+    ``deviation`` is null where it exceeds a 64-bit integer.
+    """
+    found = whitening.whiten(read_table(spark, data_dir, "embeddings"))
+    return found.withColumn("deviation", F.col("deviation").try_cast("long"))
