@@ -9,9 +9,11 @@ Each job has two forms:
 * ``<job>(spark, data_dir)`` streams one table's files to completion and returns the
   result table, so a run over a finite table gives the final result.
 
-Windowed aggregations run in update mode with a watermark: state for a window is
-dropped once the watermark passes its end, each micro-batch writes the keys it changed,
-and the result table is the newest row per key (see ``streaming.sinks``).
+Windows by arrival and producer time are never final: each micro-batch is counted by itself
+and stored as what it adds, so rows may come in any order and however late, also after a
+restart, and no state is kept. Event-time windows run in update mode with a watermark: state
+for a window is dropped once the watermark passes its end, each micro-batch writes the keys
+it changed, and the result table is the newest row per key (see ``streaming.sinks``).
 """
 
 from __future__ import annotations
@@ -25,8 +27,8 @@ from pyspark.sql.types import (IntegerType, LongType, StringType, StructField, S
 from ..operators.heavy_hitters import frequent_values
 from ..session import new_run_folder
 from ..sources.tables import SCHEMAS, VIEW_RECORDS, read_table
-from .sinks import (batch_folder_writer, latest_rows, read_batches, read_parquet_or_empty,
-                    start_stream, write_batch)
+from .sinks import (add_batch, added_sums, batch_folder_writer, latest_rows, read_batches,
+                    read_parquet_or_empty, start_stream, window_hour, write_batch)
 from .sources import parquet_files
 from .windows import (line_levels, parsed_log_lines, rank_in_windows, running_counts,
                       sliding_sums, weighted_views, window_counts, window_sums)
@@ -34,10 +36,7 @@ from .windows import (line_levels, parsed_log_lines, rank_in_windows, running_co
 # Default cadence of the live jobs: log counts every 15 s, view leaderboards every 30 s.
 LOG_TRIGGER = "15 seconds"
 VIEW_TRIGGER = "30 seconds"
-# Lateness tolerated before a window is final: arrival times are nearly ordered; view
-# records may be stamped up to minutes early; log event times trail by up to 15 minutes.
-ARRIVAL_WATERMARK = "2 minutes"
-VIEW_WATERMARK = "10 minutes"
+# Lateness tolerated before an event-time window is final; event times trail by up to 15 minutes.
 EVENT_WATERMARK = "20 minutes"
 
 
@@ -78,21 +77,23 @@ def _folder(spark: SparkSession, folder: str | None, purpose: str) -> str:
 # Log level monitors ----------------------------------------------------------------
 
 def start_level_windows(lines: DataFrame, folder: str, size: str = "15 seconds",
-                        watermark: str = ARRIVAL_WATERMARK, time_col: str = "arrived_at",
+                        time_col: str = "arrived_at",
                         trigger_interval: str | None = LOG_TRIGGER) -> StreamingQuery:
     """Per-level line counts in fixed windows of arrival time, from raw ``(arrived_at, value)`` lines.
 
     ``level_windows_table`` adds them up to sliding windows, so a line is counted once."""
-    counts = window_counts(line_levels(lines, time_col), time_col, "level", size, None, watermark)
-    return start_stream(counts, f"{folder}/checkpoint", "update",
-                        batch_folder_writer(f"{folder}/output"), trigger_interval=trigger_interval)
+    def add(batch: DataFrame, batch_id: int) -> None:
+        add_batch(window_counts(batch, time_col, "level", size), f"{folder}/output", batch_id)
+
+    return start_stream(line_levels(lines, time_col), f"{folder}/checkpoint", "append", add,
+                        trigger_interval=trigger_interval)
 
 
 def level_windows_table(spark: SparkSession, folder: str, span: int = 1) -> DataFrame:
-    """Current per-(window, level) counts written by a level-window query.
+    """Current per-(window, level) counts written by :func:`start_level_windows`.
 
     With ``span``, the counts of sliding windows over so many of the query's fixed windows."""
-    counts = latest_rows(spark, f"{folder}/output", LEVEL_WINDOWS, ["window_start", "level"])
+    counts = added_sums(spark, f"{folder}/output", LEVEL_WINDOWS, "lines")
     return sliding_sums(counts, span, "level", "lines") if span > 1 else counts
 
 
@@ -123,13 +124,18 @@ def start_event_time_windows(lines: DataFrame, folder: str, size: str = "2 minut
                         batch_folder_writer(f"{folder}/output"), trigger_interval=trigger_interval)
 
 
+def event_windows_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Current per-(window, level) counts written by :func:`start_event_time_windows`."""
+    return latest_rows(spark, f"{folder}/output", LEVEL_WINDOWS, ["window_start", "level"])
+
+
 def log_event_time_monitor(spark: SparkSession, data_dir: str,
                            folder: str | None = None) -> DataFrame:
     """Sliding two-minute per-level counts by event time, tolerating 20 minutes of lateness."""
     folder = _folder(spark, folder, "log-event-time-monitor")
     _run(start_event_time_windows(table_stream(spark, data_dir, "log_lines"), folder,
                                   trigger_interval=None))
-    return level_windows_table(spark, folder)
+    return event_windows_table(spark, folder)
 
 
 def start_level_totals(lines: DataFrame, folder: str,
@@ -150,19 +156,23 @@ def live_level_totals(spark: SparkSession, data_dir: str, folder: str | None = N
 
 # Course-view leaderboard -----------------------------------------------------------
 
+def _view_sums(batch: DataFrame, size: str, slide: str) -> DataFrame:
+    return window_sums(weighted_views(batch), "record_ts", "record_value", "weight", size, slide)
+
+
 def start_view_totals(records: DataFrame, folder: str, size: str = "1 minute",
-                      slide: str = "30 seconds", watermark: str = VIEW_WATERMARK,
+                      slide: str = "30 seconds",
                       trigger_interval: str | None = VIEW_TRIGGER) -> StreamingQuery:
     """Weighted view totals per (window, value) of producer time, kept current."""
-    totals = window_sums(weighted_views(records), "record_ts", "record_value", "weight",
-                         size, slide, watermark)
-    return start_stream(totals, f"{folder}/checkpoint", "update",
-                        batch_folder_writer(f"{folder}/output"), trigger_interval=trigger_interval, large_state=True)
+    def add(batch: DataFrame, batch_id: int) -> None:
+        add_batch(_view_sums(batch, size, slide), f"{folder}/totals", batch_id)
+
+    return start_stream(records, f"{folder}/checkpoint", "append", add, trigger_interval=trigger_interval)
 
 
 def view_totals_table(spark: SparkSession, folder: str) -> DataFrame:
     """Current weighted totals per (window, value)."""
-    return latest_rows(spark, f"{folder}/output", VIEW_WINDOWS, ["window_start", "record_value"])
+    return added_sums(spark, f"{folder}/totals", VIEW_WINDOWS, "total")
 
 
 def view_sliding_totals(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
@@ -184,29 +194,25 @@ def trending_views(spark: SparkSession, data_dir: str, folder: str | None = None
 
 def start_live_leaderboards(records: DataFrame, folder: str, top: int | None = None,
                             size: str = "1 minute", slide: str = "30 seconds",
-                            watermark: str = VIEW_WATERMARK,
                             trigger_interval: str | None = VIEW_TRIGGER) -> StreamingQuery:
     """Publish at each trigger the full leaderboard of every window that got records.
 
-    The changed totals are stored under the batch id first. The board of each window they
-    belong to is then ranked from the current totals, so the last board of a window is its
-    final one. ``top`` limits the published ranks. For long runs, ``compact_updates`` on
-    ``<folder>/totals`` keeps the reads short.
+    What a batch adds is stored first. Then its windows are ranked from the stored sums of
+    their hours, so the last board of a window is its final one, however late a record was,
+    and a trigger's cost does not depend on the age of the stream. ``top`` limits the
+    published ranks.
     """
-    totals = window_sums(weighted_views(records), "record_ts", "record_value", "weight",
-                         size, slide, watermark)
-
     def publish(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        write_batch(batch.select(*VIEW_WINDOWS.fieldNames()), f"{folder}/totals", batch_id)
-        changed = (read_batches(spark, f"{folder}/totals", VIEW_WINDOWS).where(F.col("batch_id") == batch_id)
-                   .select("window_start").distinct())
-        current = latest_rows(spark, f"{folder}/totals", VIEW_WINDOWS, ["window_start", "record_value"])
+        added = _view_sums(batch, size, slide).persist()
+        add_batch(added, f"{folder}/totals", batch_id)
+        hours = [row.hour for row in added.select(window_hour()).distinct().collect()]
+        current = added_sums(batch.sparkSession, f"{folder}/totals", VIEW_WINDOWS, "total", hours)
+        changed = added.select("window_start").distinct()
         board = rank_in_windows(current.join(changed, "window_start", "left_semi"), top=top)
         write_batch(board.select(*LEADERBOARD.fieldNames()), f"{folder}/output", batch_id)
+        added.unpersist()
 
-    return start_stream(totals, f"{folder}/checkpoint", "update", publish,
-                        trigger_interval=trigger_interval, large_state=True)
+    return start_stream(records, f"{folder}/checkpoint", "append", publish, trigger_interval=trigger_interval)
 
 
 def trending_views_live_updates(spark: SparkSession, data_dir: str,

@@ -2,16 +2,21 @@
 
 A micro-batch that is retried after a failure or restart gets the same batch id and the
 same input rows, so writing each batch to its own ``batch_id=<n>`` folder with overwrite
-makes retries harmless. Aggregations in update mode write only the keys a batch
-changed; the current table is the newest row per key over all batches, and periodic
-snapshots keep reading it short.
+makes retries harmless. There are two kinds of running tables:
+
+* Sums of windows: each batch stores what it adds, filed by the hour of the window, and
+  reading adds everything up. This needs no state, and no row is ever too late.
+* Aggregations in update mode write only the keys a batch changed; the current table is
+  the newest row per key over all batches.
+
+Periodic snapshots keep reading both short.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
@@ -52,6 +57,18 @@ def _snapshots(folder: str) -> str:
     return f"{folder.rstrip('/')}_snapshots"
 
 
+def _current_rows(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    """The newest snapshot of a running table and all batches after it, with their ``batch_id``."""
+    rows = read_batches(spark, folder, schema).select(*schema.fieldNames(), "batch_id")
+    snaps = read_parquet_or_empty(
+        spark, _snapshots(folder), StructType([*schema.fields, StructField("upto", LongType())]))
+    upto = snaps.agg(F.max("upto")).first()[0]
+    if upto is None:
+        return rows
+    base = snaps.where(F.col("upto") == upto).withColumnRenamed("upto", "batch_id")
+    return base.unionByName(rows.where(F.col("batch_id") > upto))
+
+
 def latest_rows(spark: SparkSession, folder: str, schema: StructType,
                 keys: Sequence[str]) -> DataFrame:
     """The newest row per key among all written batches: the current aggregate table.
@@ -59,20 +76,60 @@ def latest_rows(spark: SparkSession, folder: str, schema: StructType,
     When :func:`compact_updates` has written snapshots, only the newest snapshot and the
     batches after it are read.
     """
-    rows = read_batches(spark, folder, schema)
-    snaps = read_parquet_or_empty(
-        spark, _snapshots(folder), StructType([*schema.fields, StructField("upto", LongType())]))
-    upto = snaps.agg(F.max("upto")).first()[0]
-    if upto is not None:
-        base = snaps.where(F.col("upto") == upto).withColumnRenamed("upto", "batch_id")
-        rows = base.unionByName(rows.where(F.col("batch_id") > upto))
     values = [f.name for f in schema.fields if f.name not in keys]
     newest = F.max_by(F.struct(*values), "batch_id").alias("_row")
-    return rows.groupBy(*keys).agg(newest).select(
+    return _current_rows(spark, folder, schema).groupBy(*keys).agg(newest).select(
         *[f.name if f.name in keys else F.col(f"_row.{f.name}").alias(f.name)
           for f in schema.fields])
 
 
+# More hours than this are read by way of the whole table.
+MAX_HOUR_FOLDERS = 1000
+
+
+def window_hour() -> Column:
+    """The hour since 1970-01-01 UTC in which ``window_start`` lies."""
+    return F.floor(F.unix_seconds("window_start") / 3600).alias("hour")
+
+
+def add_batch(sums: DataFrame, folder: str, batch_id: int) -> None:
+    """Store what one micro-batch adds to each window, replacing an earlier attempt.
+
+    ``sums`` has a ``window_start``; the rows go to ``<folder>/hour=<h>/batch_id=<n>``.
+    """
+    (sums.withColumns({"hour": window_hour(), "batch_id": F.lit(batch_id)}).hint("rebalance", "hour")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("hour", "batch_id").parquet(folder))
+
+
+def added_sums(spark: SparkSession, folder: str, schema: StructType, value: str,
+               hours: Sequence[int] | None = None) -> DataFrame:
+    """The sum of ``value`` over all batches for each value of the other columns.
+
+    With ``hours``, only windows of these hours, which must have rows; no other hour's files
+    are listed or read then.
+    """
+    if hours is None or len(hours) > MAX_HOUR_FOLDERS:
+        rows = _current_rows(spark, folder, schema)
+        if hours is not None:
+            rows = rows.where(window_hour().isin(list(hours)))
+    elif not hours:
+        rows = spark.createDataFrame([], schema)
+    else:
+        rows = (spark.read.schema(schema).option("basePath", folder)
+                .parquet(*[f"{folder}/hour={hour}" for hour in hours]))
+    keys = [name for name in schema.fieldNames() if name != value]
+    return rows.groupBy(*keys).agg(F.sum(value).alias(value)).select(*schema.fieldNames())
+
+
+def _compact(spark: SparkSession, folder: str, schema: StructType, current: Callable[[], DataFrame]) -> int | None:
+    upto = read_batches(spark, folder, schema).agg(F.max("batch_id")).first()[0]
+    if upto is None:
+        return None
+    current().write.mode("overwrite").parquet(f"{_snapshots(folder)}/upto={upto}")
+    return upto
+
+
 def compact_updates(spark: SparkSession, folder: str, schema: StructType,
                     keys: Sequence[str]) -> int | None:
     """Write the current table as a snapshot beside the batch folders; return its batch id.
@@ -81,29 +138,24 @@ def compact_updates(spark: SparkSession, folder: str, schema: StructType,
     newest batch it covers; nothing is deleted. Run it between triggers (or from another
     job on committed batches) to keep reads of long-running outputs short.
     """
-    upto = read_batches(spark, folder, schema).agg(F.max("batch_id")).first()[0]
-    if upto is None:
-        return None
-    current = latest_rows(spark, folder, schema, keys)
-    current.write.mode("overwrite").parquet(f"{_snapshots(folder)}/upto={upto}")
-    return upto
+    return _compact(spark, folder, schema, lambda: latest_rows(spark, folder, schema, keys))
 
 
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+def compact_sums(spark: SparkSession, folder: str, schema: StructType, value: str) -> int | None:
+    """Like :func:`compact_updates`, for a table of :func:`added_sums`."""
+    return _compact(spark, folder, schema, lambda: added_sums(spark, folder, schema, value))
 
 
 def start_stream(df: DataFrame, checkpoint: str, output_mode: str,
                  writer: BatchWriter | None = None, path: str | None = None,
-                 trigger_interval: str | None = None, name: str | None = None,
-                 large_state: bool = False) -> StreamingQuery:
+                 trigger_interval: str | None = None, name: str | None = None) -> StreamingQuery:
     """Start a query with a checkpoint, writing through ``writer`` (foreachBatch) or as
     Parquet files to ``path``.
 
     With ``trigger_interval`` the query runs micro-batches at that interval until
     stopped; without, it processes everything available now and stops. Such a finite
     run in update mode skips the extra batch without input that would only drop
-    expired state. ``large_state`` keeps the state in RocksDB, on disk, rather than on the
-    heap. (Such settings are captured by the query when it starts.)
+    expired state. (Such settings are captured by the query when it starts.)
     """
     out = df.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
     if name:
@@ -114,8 +166,6 @@ def start_stream(df: DataFrame, checkpoint: str, output_mode: str,
     settings = {}
     if trigger_interval is None and output_mode == "update":
         settings["spark.sql.streaming.noDataMicroBatches.enabled"] = "false"
-    if large_state:
-        settings["spark.sql.streaming.stateStore.providerClass"] = ROCKSDB
     previous = {key: spark.conf.get(key, None) for key in settings}
     for key, value in settings.items():
         spark.conf.set(key, value)

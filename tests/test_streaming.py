@@ -27,6 +27,11 @@ def _split_table(data_root, table, time_col, parts, folder):
         pq.write_table(rows.slice(i * size, size), f"{folder}/part-{i}.parquet")
 
 
+def _made(folder):
+    os.mkdir(folder)
+    return folder
+
+
 def _new_folder():
     return tempfile.mkdtemp(prefix="run-", dir="/tmp")
 
@@ -41,7 +46,7 @@ def test_sliding_counts_over_many_batches_equal_batch(spark, data_root):
     want = window_counts(line_levels(static), "arrived_at", "level", "2 minutes", "15 seconds")
     assert normalized(got.collect()) == normalized(want.collect())
     assert got.agg(F.sum("lines")).first()[0] == 8 * static.count()
-    assert len(os.listdir(f"{out}/output")) >= 4
+    assert spark.read.parquet(f"{out}/output").select("batch_id").distinct().count() >= 4
 
 
 def test_restart_resumes_without_loss_or_repeats(spark, data_root):
@@ -66,10 +71,8 @@ def test_windowed_streams_resume_without_loss_or_repeats(spark, data_root):
         for table, folder in (("log_lines", lines), ("view_records", records)):
             part = F.pmod(F.xxhash64("*"), F.lit(2)) == number
             spark.read.parquet(f"{data_root}/sf0.001/{table}.parquet").where(part).write.mode("append").parquet(folder)
-        streams.start_level_windows(parquet_files(spark, lines, LOG_LINES), logs, watermark="1 day",
-                                    trigger_interval=None).awaitTermination()
-        streams.start_view_totals(parquet_files(spark, records, VIEW_RECORDS), views, watermark="1 day",
-                                  trigger_interval=None).awaitTermination()
+        streams.start_level_windows(parquet_files(spark, lines, LOG_LINES), logs, trigger_interval=None).awaitTermination()
+        streams.start_view_totals(parquet_files(spark, records, VIEW_RECORDS), views, trigger_interval=None).awaitTermination()
     want = window_counts(line_levels(spark.read.parquet(lines)), "arrived_at", "level", "2 minutes", "15 seconds")
     assert normalized(streams.level_windows_table(spark, logs, span=8).collect()) == normalized(want.collect())
     want = window_sums(weighted_views(spark.read.parquet(records)), "record_ts", "record_value", "weight",
@@ -112,7 +115,7 @@ def test_late_event_within_tolerance_is_counted(spark):
     spark.createDataFrame(rows2, LOG_LINES).write.parquet(f"{src}/b")
     stream = parquet_files(spark, f"{src}/*", LOG_LINES, max_files_per_trigger=1)
     streams.start_event_time_windows(stream, out, trigger_interval=None).awaitTermination()
-    got = streams.level_windows_table(spark, out)
+    got = streams.event_windows_table(spark, out)
     assert got.agg(F.sum("lines")).first()[0] == 16
     assert got.select("level").distinct().collect() == [("WARN",)]
 
@@ -169,8 +172,7 @@ def test_last_live_leaderboard_of_each_window_is_the_final_one(spark, data_root)
     _split_table(data_root, "view_records", "kafka_offset", 3, arrivals)
     for part in sorted(glob.glob(f"{arrivals}/*.parquet")):  # a stop and a restart after each file
         os.link(part, f"{src}/{os.path.basename(part)}")
-        streams.start_live_leaderboards(parquet_files(spark, src, VIEW_RECORDS), out, watermark="1 day",
-                                        trigger_interval=None).awaitTermination()
+        streams.start_live_leaderboards(parquet_files(spark, src, VIEW_RECORDS), out, trigger_interval=None).awaitTermination()
     boards = streams.read_batches(spark, f"{out}/output", streams.LEADERBOARD)
     assert boards.select("batch_id").distinct().count() == 3
     last = boards.groupBy("window_start").agg(F.max("batch_id").alias("batch_id"))
@@ -234,3 +236,44 @@ def test_table_stream_reads_a_file_or_a_folder_of_parts(spark, data_root):
     from_parts = streams.log_level_monitor(spark, folder)
     from_file = streams.log_level_monitor(spark, f"{data_root}/sf0.001")
     assert normalized(from_parts.collect()) == normalized(from_file.collect())
+
+
+def test_hours_late_rows_still_count_after_a_restart(spark, data_root):
+    """Files of mixed times arrive in any order, the oldest last, with a restart after each."""
+    parts, lines, records, logs, views, boards = (_new_folder() for _ in range(6))
+    _split_table(data_root, "log_lines", "arrived_at", 4, parts)
+    _split_table(data_root, "view_records", "record_ts", 4, _made(f"{parts}/views"))
+    for number in (2, 3, 1, 0):
+        os.link(f"{parts}/part-{number}.parquet", f"{lines}/part-{number}.parquet")
+        os.link(f"{parts}/views/part-{number}.parquet", f"{records}/part-{number}.parquet")
+        streams.start_level_windows(parquet_files(spark, lines, LOG_LINES), logs, trigger_interval=None).awaitTermination()
+        streams.start_view_totals(parquet_files(spark, records, VIEW_RECORDS), views, trigger_interval=None).awaitTermination()
+        streams.start_live_leaderboards(parquet_files(spark, records, VIEW_RECORDS), boards,
+                                        trigger_interval=None).awaitTermination()
+    want = window_counts(line_levels(spark.read.parquet(lines)), "arrived_at", "level", "15 seconds")
+    assert normalized(streams.level_windows_table(spark, logs).collect()) == normalized(want.collect())
+    totals = window_sums(weighted_views(spark.read.parquet(records)), "record_ts", "record_value", "weight",
+                         "1 minute", "30 seconds")
+    assert normalized(streams.view_totals_table(spark, views).collect()) == normalized(totals.collect())
+    published = streams.read_batches(spark, f"{boards}/output", streams.LEADERBOARD)
+    last = published.groupBy("window_start").agg(F.max("batch_id").alias("batch_id"))
+    got = published.join(last, ["window_start", "batch_id"]).select(*streams.LEADERBOARD.fieldNames())
+    want = rank_in_windows(totals).select(*streams.LEADERBOARD.fieldNames())
+    assert normalized(got.collect()) == normalized(want.collect())
+
+
+def test_a_repeated_batch_replaces_itself_and_snapshots_read_the_same(spark):
+    from lectern.streaming.sinks import add_batch, added_sums, compact_sums
+    out = f"{_new_folder()}/sums"
+    rows = [[(_at(0), _at(15), "WARN", 2), (_at(7200), _at(7215), "INFO", 5)], [(_at(0), _at(15), "WARN", 1)]]
+    first, second = (spark.createDataFrame(r, streams.LEVEL_WINDOWS) for r in rows)
+    for batch_id, batch in ((0, first), (0, first), (1, second), (1, second)):
+        add_batch(batch, out, batch_id)
+    want = [(_at(0), _at(15), "WARN", 3), (_at(7200), _at(7215), "INFO", 5)]
+    assert sorted(map(tuple, added_sums(spark, out, streams.LEVEL_WINDOWS, "lines").collect())) == want
+    assert compact_sums(spark, out, streams.LEVEL_WINDOWS, "lines") == 1
+    add_batch(second, out, 2)
+    want[0] = (*want[0][:3], 4)
+    assert sorted(map(tuple, added_sums(spark, out, streams.LEVEL_WINDOWS, "lines").collect())) == want
+    hour = int(T0.replace(tzinfo=dt.timezone.utc).timestamp()) // 3600
+    assert list(map(tuple, added_sums(spark, out, streams.LEVEL_WINDOWS, "lines", [hour]).collect())) == want[:1]
