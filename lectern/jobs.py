@@ -14,6 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .operators.quarantine import Split, stage_valid
 from .plans import courses, deliveries, exams, learners, loan_model, loans, logs, text
 from .session import new_run_folder
 from .sources.files import (read_csv_with_header, read_file_lines, read_text_lines, read_word_list, write_csv,
@@ -47,8 +48,7 @@ def _written(df: DataFrame, output: str | None, name: str = "table") -> DataFram
     return df.sparkSession.read.schema(df.schema).parquet(output)
 
 
-def _ingested(tables: tuple[DataFrame, DataFrame], output: str | None, quarantine: str | None,
-              name: str) -> DataFrame:
+def _ingested(tables: tuple[DataFrame, DataFrame], output: str | None, quarantine: str | None, name: str) -> DataFrame:
     """Write the rows set aside and the clean table; return the latter."""
     clean, bad = tables
     write_table(bad, quarantine or new_run_folder(bad.sparkSession, f"{name}-quarantine"))
@@ -112,7 +112,7 @@ def approx_course_viewers(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_chapter_views(spark: SparkSession, data_dir: str, output: str | None = None,
                          quarantine: str | None = None) -> DataFrame:
     """Clean views table; bad rows go to ``quarantine``."""
-    return _ingested(courses.ingest_chapter_views(_views(spark, data_dir), _chapters(spark, data_dir)), output, quarantine, "chapter-views")
+    return _ingested(courses.ingest_chapter_views(_views(spark, data_dir), _chapters(spark, data_dir), stage_valid), output, quarantine, "chapter-views")
 
 
 def related_courses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -170,7 +170,7 @@ def _app_logs(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_app_logs(spark: SparkSession, data_dir: str, output: str | None = None,
                     quarantine: str | None = None) -> DataFrame:
     """Typed log table; unusable rows go to ``quarantine``."""
-    return _ingested(logs.ingest_app_logs(_app_logs(spark, data_dir)), output, quarantine, "app-logs")
+    return _ingested(logs.ingest_app_logs(_app_logs(spark, data_dir), stage_valid), output, quarantine, "app-logs")
 
 
 def log_monthly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -193,6 +193,11 @@ def log_times_by_level_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return logs.log_times_by_level_day(_app_logs(spark, data_dir))
 
 
+def log_times_by_level_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sorted log times per level and hour."""
+    return logs.log_times_by_level_hour(_app_logs(spark, data_dir))
+
+
 def log_year_month_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log rows per level, year and month."""
     return logs.log_year_month_counts(_app_logs(spark, data_dir))
@@ -276,7 +281,7 @@ def exam_grade_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_exam_results(spark: SparkSession, data_dir: str, output: str | None = None,
                         quarantine: str | None = None) -> DataFrame:
     """Typed valid results; invalid rows go to ``quarantine``."""
-    return _ingested(exams.ingest_exam_results(_exams(spark, data_dir)), output, quarantine, "exam-results")
+    return _ingested(exams.ingest_exam_results(_exams(spark, data_dir), stage_valid), output, quarantine, "exam-results")
 
 
 def exam_rows_to_json(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -314,7 +319,7 @@ def loan_enrichment(spark: SparkSession, data_dir: str, csv_folder: str | None =
 def ingest_loan_records(spark: SparkSession, data_dir: str, output: str | None = None,
                         quarantine: str | None = None) -> DataFrame:
     """One typed row per loan; untypable rows go to ``quarantine``."""
-    return _ingested(loans.ingest_loan_records(_loans(spark, data_dir)), output, quarantine, "loan-records")
+    return _ingested(loans.ingest_loan_records(_loans(spark, data_dir), stage_valid), output, quarantine, "loan-records")
 
 
 def loan_tier_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -424,7 +429,7 @@ def ingest_view_files(spark: SparkSession, view_glob: str, catalogue_dir: str,
                       output: str | None = None, quarantine: str | None = None) -> DataFrame:
     """Clean views from header-less view CSV files (``views-*.csv``: viewer, chapter, time),
     checked against the chapter catalogue of ``catalogue_dir``; bad lines keep their text."""
-    return _ingested(deliveries.views_from_lines(read_file_lines(spark, view_glob), _chapters(spark, catalogue_dir)),
+    return _ingested(deliveries.views_from_lines(read_file_lines(spark, view_glob), _chapters(spark, catalogue_dir), stage_valid),
                      output, quarantine, "view-files")
 
 
@@ -437,7 +442,7 @@ def view_file_ingest_csv(spark: SparkSession, data_dir: str, output: str | None
                          quarantine: str | None = None) -> DataFrame:
     """Clean views from the delivered view file lines; bad lines go to ``quarantine`` unchanged."""
     return _ingested(deliveries.views_from_lines(_delivered(spark, data_dir, deliveries.VIEW_FILES),
-                                                 _chapters(spark, data_dir)), output, quarantine, "delivered-views")
+                                                 _chapters(spark, data_dir), stage_valid), output, quarantine, "delivered-views")
 
 
 def course_ranking_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -449,22 +454,30 @@ def course_ranking_files(spark: SparkSession, data_dir: str, output: str | None
 
 
 def ingest_app_log_csv(spark: SparkSession, path: str, output: str | None = None,
-                       quarantine: str | None = None) -> DataFrame:
-    """Typed logs from concatenated log CSV files read with a header and all-text columns."""
-    return _ingested(logs.ingest_app_logs(read_csv_with_header(spark, path).select("level", "datetime")), output, quarantine, "ingest")
+                       quarantine: str | None = None, multi_line: bool = False) -> DataFrame:
+    """Typed logs from concatenated log CSV files read with a header and all-text columns.
+
+    ``multi_line``, here and below, lets quoted values hold line breaks; a file is one task then."""
+    raw = read_csv_with_header(spark, path, multi_line).select("level", "datetime")
+    return _ingested(logs.ingest_app_logs(raw, stage_valid), output, quarantine, "log-files")
 
 
-def _with_id(ingest: Callable[[DataFrame], tuple[DataFrame, DataFrame]], raw: DataFrame,
+def log_monthly_report_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
+    """Log rows per level and month, with the month's number, asked in SQL over log CSV files."""
+    return logs.log_monthly_counts_sql(spark, read_csv_with_header(spark, path, multi_line).select("level", "datetime"))
+
+
+def _with_id(ingest: Callable[[DataFrame, Split], tuple[DataFrame, DataFrame]], raw: DataFrame,
              key: str) -> tuple[DataFrame, DataFrame]:
     """Ingest rows whose id is text; the rows set aside keep the id as it was written."""
-    clean, bad = ingest(raw.withColumn("_id_text", F.col(key)).withColumn(key, F.col(key).try_cast("long")))
+    clean, bad = ingest(raw.withColumn("_id_text", F.col(key)).withColumn(key, F.col(key).try_cast("long")), stage_valid)
     return clean, bad.withColumn(key, F.col("_id_text")).drop("_id_text")
 
 
 def ingest_exam_csv(spark: SparkSession, path: str, output: str | None = None,
-                    quarantine: str | None = None) -> DataFrame:
+                    quarantine: str | None = None, multi_line: bool = False) -> DataFrame:
     """Typed exam results from CSV files read with a header and no type inference."""
-    raw = read_csv_with_header(spark, path).select("student_id", "subject", "year", "score", "grade")
+    raw = read_csv_with_header(spark, path, multi_line).select("student_id", "subject", "year", "score", "grade")
     return _ingested(_with_id(exams.ingest_exam_results, raw, "student_id"), output, quarantine, "exam-files")
 
 

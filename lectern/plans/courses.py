@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from ..functions.parsing import utc_date
 from ..operators.aggregate import count_rows, count_where
 from ..operators.joins import broadcast_if_small
-from ..operators.quarantine import split_valid
+from ..operators.quarantine import Split, split_valid
 from ..operators.ranking import top_k, with_position
 
 # Completion points: a ratio strictly above each bound earns its points; else 0.
@@ -159,7 +159,7 @@ def top_viewers(views: DataFrame, k: int = 100) -> DataFrame:
     return top_k(counts, [F.col("views").desc(), F.col("user_id").asc()], k)
 
 
-_VIEW_FILE_DATE = r"^views-([0-9]{4}-[0-9]{2}-[0-9]{2})\.csv$"
+_VIEW_FILE_DATE = r"^views-([0-9]{4}-[0-9]{2}-[0-9]{2})\.csv\z"
 
 
 def view_file_audit(views: DataFrame) -> DataFrame:
@@ -265,7 +265,7 @@ def viewing_sessions(views: DataFrame, gap_minutes: int = 30) -> DataFrame:
         F.max("last").alias("session_end"), F.sum("views").alias("views"), F.count("chapter_id").alias("chapters"))
 
 
-def ingest_chapter_views(views: DataFrame, chapters: DataFrame) -> tuple[DataFrame, DataFrame]:
+def ingest_chapter_views(views: DataFrame, chapters: DataFrame, split: Split = split_valid) -> tuple[DataFrame, DataFrame]:
     """(clean views, quarantine).
 
     Clean: rows with both ids whose chapter is in the catalogue, exact repeats kept once.
@@ -275,6 +275,6 @@ def ingest_chapter_views(views: DataFrame, chapters: DataFrame) -> tuple[DataFra
         chapters.select("chapter_id").distinct().withColumn("_known", F.lit(True)))
     flagged = views.join(known, "chapter_id", "left")
     valid = F.col("user_id").isNotNull() & F.col("_known").isNotNull()
-    good, bad = split_valid(flagged, valid)
+    good, bad = split(flagged, valid)
     cols = ["user_id", "chapter_id", "viewed_at", "source_file"]
     return good.select(*cols).distinct(), bad.select(*cols)

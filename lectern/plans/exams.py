@@ -17,7 +17,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from ..functions.parsing import integer_text
 from ..functions.rules import has_passed, is_qualified, is_top_grade
 from ..operators.aggregate import count_rows, count_where
-from ..operators.quarantine import split_valid
+from ..operators.quarantine import Split, split_valid
 from ..operators.ranking import first_row
 from ..session import checkpoint_root
 from ..sources.files import read_json_records, write_json
@@ -140,7 +140,7 @@ def exam_grade_matrix(results: DataFrame) -> DataFrame:
                    for g in GRADES]))
 
 
-def ingest_exam_results(results: DataFrame) -> tuple[DataFrame, DataFrame]:
+def ingest_exam_results(results: DataFrame, split: Split = split_valid) -> tuple[DataFrame, DataFrame]:
     """(typed valid results, quarantine of the other rows unchanged).
 
     Valid: student id and subject present, integer year, integer score in 0-100, grade one of A+ to E.
@@ -148,7 +148,7 @@ def ingest_exam_results(results: DataFrame) -> tuple[DataFrame, DataFrame]:
     typed = results.withColumn("_year", integer_text("year")).withColumn("_score", integer_text("score"))
     valid = (F.col("student_id").isNotNull() & F.col("subject").isNotNull() & F.col("_year").isNotNull()
              & F.col("_score").between(0, 100) & F.col("grade").isin(*GRADES))
-    good, bad = split_valid(typed, valid)
+    good, bad = split(typed, valid)
     return (good.select("student_id", "subject", F.col("_year").alias("year"),
                         F.col("_score").alias("score"), "grade"),
             bad.drop("_year", "_score"))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ..functions.parsing import MONTH_ABBREVIATIONS, decimal_text, integer_text
 from ..functions.synthetic import keyed_normal
 from ..operators.aggregate import count_rows, count_where
-from ..operators.quarantine import split_valid
+from ..operators.quarantine import Split, split_valid
 
 # Car tiers by loan amount: (lowest amount, inclusive?, car model, predicted model,
 # second predicted model); the last tier takes every other amount, null included.
@@ -117,7 +117,7 @@ def issue_month(col: str = "issue_d") -> Column:
     return F.when(c.rlike(_ISSUE), F.make_date(year, month, F.lit(1)))
 
 
-def ingest_loan_records(loans: DataFrame) -> tuple[DataFrame, DataFrame]:
+def ingest_loan_records(loans: DataFrame, split: Split = split_valid) -> tuple[DataFrame, DataFrame]:
     """(one typed row per loan, quarantine of rows that cannot be typed, unchanged).
 
     Valid: a loan id, a decimal amount, a term of '<n> months' (any case, white space around) and
@@ -129,7 +129,7 @@ def ingest_loan_records(loans: DataFrame) -> tuple[DataFrame, DataFrame]:
         .alias("_term"),
         issue_month().alias("_issue"))
     valid = F.col("loan_id").isNotNull() & F.col("_amount").isNotNull() & F.col("_term").isNotNull() & F.col("_issue").isNotNull()
-    good, bad = split_valid(typed, valid)
+    good, bad = split(typed, valid)
     rate = decimal_text(F.substring_index("int_rate", "%", 1))
     clean = good.dropDuplicates(["loan_id"]).select(
         "loan_id", F.col("_amount").alias("loan_amount"), F.col("_term").alias("term_months"),
@@ -172,7 +172,7 @@ def loan_amount_roots(loans: DataFrame) -> DataFrame:
 
 def loan_issue_year_summary(loans: DataFrame) -> DataFrame:
     """Per issue year: distinct loans, charged off or defaulted loans and their share."""
-    year_text = F.regexp_extract("issue_d", r"-([0-9]{4}|[0-9]{2})$", 1)
+    year_text = F.regexp_extract("issue_d", r"-([0-9]{4}|[0-9]{2})\z", 1)
     year = F.when(F.length(year_text) == 2, F.lit(2000) + year_text.try_cast("int")) \
         .when(F.length(year_text) == 4, year_text.try_cast("int"))
     rows = distinct_loans(loans).select(year.alias("issue_year"), "loan_status") \

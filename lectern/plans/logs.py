@@ -8,7 +8,7 @@ Levels are few and skewed, so every report aggregates partially before its shuff
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.parsing import (MONTH_NAMES, month_name, parse_log_datetime, session_is_utc,
@@ -16,14 +16,14 @@ from ..functions.parsing import (MONTH_NAMES, month_name, parse_log_datetime, se
 from ..functions.rules import register_sql_functions
 from ..functions.text import level_prefix, space_tokens
 from ..operators.aggregate import count_rows, count_where, pivot_count
-from ..operators.quarantine import split_valid
+from ..operators.quarantine import Split, split_valid
 from ..session import checkpoint_root
 
 HEADER = ("level", "datetime")
 ERROR_LEVELS = ("ERROR", "FATAL")
 
 
-def ingest_app_logs(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+def ingest_app_logs(raw: DataFrame, split: Split = split_valid) -> tuple[DataFrame, DataFrame]:
     """(typed logs ``level, logged_at``, quarantine of unusable rows as stored).
 
     Header rows ('level', 'datetime') are dropped wherever they occur. A row is usable
@@ -33,7 +33,7 @@ def ingest_app_logs(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
                            F.lit(False))
     logged_at = parse_log_datetime("datetime", session_is_utc(raw.sparkSession))
     rows = raw.where(~is_header).withColumn("logged_at", logged_at)
-    good, bad = split_valid(rows, F.col("level").isNotNull() & F.col("logged_at").isNotNull())
+    good, bad = split(rows, F.col("level").isNotNull() & F.col("logged_at").isNotNull())
     return good.select("level", "logged_at"), bad.select("level", "datetime")
 
 
@@ -67,7 +67,7 @@ def log_monthly_counts(raw: DataFrame) -> DataFrame:
 
 def log_monthly_counts_sql(spark: SparkSession, raw: DataFrame,
                            view_name: str = "logging_table") -> DataFrame:
-    """The monthly report written in SQL over a named view.
+    """The monthly report, with month numbers, written in SQL over a named view.
 
     The view first holds the typed logs; it is then rebound to a query over its own
     old definition that adds the English month name. The report groups that view and
@@ -81,10 +81,9 @@ def log_monthly_counts_sql(spark: SparkSession, raw: DataFrame,
         "date_format(date_from_unix_date(CAST(floor(unix_micros(logged_at) / 86400000000) AS INT)),"
         " 'MMMM') AS month").createOrReplaceTempView(view_name)
     return spark.sql(f"""
-        SELECT level, month, total FROM (
-            SELECT level, month, first(month_num(month)) AS month_no, count(1) AS total
-            FROM {view_name} GROUP BY level, month)
-        ORDER BY month_no, level""")
+        SELECT level, month, first(month_num(month)) AS month_number, count(1) AS total
+        FROM {view_name} GROUP BY level, month
+        ORDER BY month_number, level""")
 
 
 def log_month_matrix(raw: DataFrame) -> DataFrame:
@@ -108,16 +107,39 @@ def log_month_pivot_discovered(raw: DataFrame) -> DataFrame:
 def log_times_by_level_day(raw: DataFrame) -> DataFrame:
     """Per level and UTC day, every log time of the group in ascending order.
 
-    A busy (level, day) group is sorted in 24 hourly chunks in parallel; the chunks are
-    then joined end to end in hour order, so no task sorts a whole day's rows.
+    No row can hold the list of a day with very many records; see
+    :func:`log_times_by_level_hour` for those.
     """
-    hour = F.floor(F.unix_micros("logged_at") / F.lit(3_600_000_000))
-    chunks = (usable_logs(raw).groupBy("level", "log_date", hour.alias("hour"))
-              .agg(F.sort_array(F.collect_list("logged_at")).alias("chunk")))
-    parts = chunks.groupBy("level", "log_date").agg(
-        F.sort_array(F.collect_list(F.struct("hour", "chunk"))).alias("parts"))
-    return parts.select("level", "log_date",
-                        F.flatten(F.transform("parts", lambda p: p["chunk"])).alias("times"))
+    return _sorted_times(usable_logs(raw), "log_date", "HOUR")
+
+
+def log_times_by_level_hour(raw: DataFrame) -> DataFrame:
+    """Per level and UTC hour, every log time of the group in ascending order.
+
+    The lists of a day, in hour order, are the day's list.
+    """
+    return _sorted_times(ingest_app_logs(raw)[0].withColumn("log_hour", _utc_start("HOUR")), "log_hour", "MINUTE")
+
+
+def _utc_start(unit: str) -> Column:
+    """Start of the UTC hour or minute of ``logged_at``, whatever the session's time zone."""
+    seconds = {"HOUR": 3600, "MINUTE": 60}[unit]
+    return F.timestamp_seconds(F.floor(F.unix_seconds("logged_at") / seconds) * seconds)
+
+
+def _sorted_times(logs: DataFrame, period: str, chunk: str) -> DataFrame:
+    """Sorted times per level and ``period``.
+
+    Many equal times travel as one with a count. A busy group is sorted in chunks (hours or
+    minutes) in parallel; the chunks are then joined end to end, so no task sorts a whole period.
+    """
+    times = logs.groupBy("level", period, "logged_at").agg(count_rows().cast("int").alias("n"))
+    chunks = times.groupBy("level", period, _utc_start(chunk).alias("chunk")).agg(
+        F.sort_array(F.collect_list(F.struct("logged_at", "n"))).alias("times"))
+    parts = chunks.groupBy("level", period).agg(F.sort_array(F.collect_list(F.struct("chunk", "times"))).alias("parts"))
+    repeated = F.transform(F.flatten(F.transform("parts", lambda p: p["times"])),
+                           lambda t: F.array_repeat(t["logged_at"], t["n"]))
+    return parts.select("level", period, F.flatten(repeated).alias("times"))
 
 
 def log_year_month_counts(raw: DataFrame) -> DataFrame:

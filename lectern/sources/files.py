@@ -8,14 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+# Stands for an empty field while a line is parsed; no file holds it.
+_NO_VALUE = "\x00\x00null"
+
 
 def read_csv_with_header(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
     """CSV files with a header line; every column is read as text (no type inference,
-    no trimming). A doubled quote in a quoted field means one quote.
+    no trimming). A doubled quote in a quoted field means one quote; an empty field is null,
+    and an empty one in quotes is empty text.
 
     ``multi_line`` lets quoted fields hold line breaks; each file is then one task.
     """
-    return (spark.read.option("header", True).option("inferSchema", False)
+    return (spark.read.option("header", True).option("inferSchema", False).option("nullValue", _NO_VALUE)
             .option("escape", '"').option("multiLine", multi_line)
             .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
             .csv(path))

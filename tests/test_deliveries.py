@@ -5,8 +5,9 @@ import glob
 import tempfile
 
 from lectern import jobs
+from lectern.operators.quarantine import stage_valid
 from lectern.plans import deliveries, loans
-from lectern.sources.files import read_csv_with_header
+from lectern.sources.files import read_csv_with_header, write_csv
 
 
 def _folder():
@@ -83,6 +84,37 @@ def test_monthly_report_from_text_equals_the_table_report(spark, data_root):
 
 
 def test_title_lines(spark):
-    lines = spark.createDataFrame([(1, '5,"a ""b"", c "'), (2, "6,plain "), (3, "x,no"), (4, '7,""'), (5, "8")], "line_no bigint, value string")
+    lines = spark.createDataFrame([(1, '5,"a ""b"", c "'), (2, "6,plain "), (3, "x,no"), (4, '7,""'), (5, "8"), (6, '9,"a"b"'),
+                                   (7, '10,"'), (8, '11,"""'), (9, '12,""""'), (10, "13,a,b"), (11, '14,a"b'), (12, "15,")],
+                                  "line_no bigint, value string")
     found = {r.course_id: r.title for r in deliveries.titles_from_lines(lines).collect()}
-    assert found == {5: 'a "b", c ', 6: "plain ", 7: None}
+    assert found == {5: 'a "b", c ', 6: "plain ", 7: None, 12: '"', 14: 'a"b', 15: None}
+
+
+def test_titles_of_a_megabyte(spark):
+    long = 'ab ""c"", ' * 100_000
+    lines = spark.createDataFrame([(1, f'1,"{long}"'), (2, "2," + "x" * 1_000_000)], "line_no bigint, value string")
+    found = {r.course_id: r.title for r in deliveries.titles_from_lines(lines).collect()}
+    assert found == {1: long.replace('""', '"'), 2: "x" * 1_000_000}
+
+
+def test_log_files_keep_every_value(spark):
+    rows = [(None, "2024-3-1 1:02:03"), ("", ""), (" WARN ", "2024-3-1 1:02:03"), ("a,b", 'say "x"'), ("two\nlines", "2024-4-1 1:02:03"),
+            ("\r\n", "\\"), ("level", "datetime"), ("level", "2024-4-1 1:02:03"), ("#x", None)]
+    folder = _folder()
+    write_csv(spark.createDataFrame(rows, "level string, datetime string").repartition(2), f"{folder}/log")
+    back = read_csv_with_header(spark, f"{folder}/log", multi_line=True).collect()
+    assert sorted(map(tuple, back), key=str) == sorted(rows, key=str)
+    clean = jobs.ingest_app_log_csv(spark, f"{folder}/log", quarantine=f"{folder}/bad", multi_line=True)
+    assert sorted(r.level for r in clean.collect()) == [" WARN ", "level", "two\nlines"]
+    assert spark.read.parquet(f"{folder}/bad").count() == 5
+    assert sorted(map(tuple, jobs.log_monthly_report_csv(spark, f"{folder}/log", multi_line=True).collect())) == [
+        (" WARN ", "March", 3, 1), ("level", "April", 4, 1), ("two\nlines", "April", 4, 1)]
+
+
+def test_an_ingest_computes_its_input_once(spark):
+    rows = spark.range(100).selectExpr("id", "id % 3 AS rest")
+    good, bad = stage_valid(rows, rows["rest"] == 1)
+    assert (good.count(), bad.count(), good.columns) == (33, 67, ["id", "rest"])
+    for part in (good, bad):  # both read the staged table, not the range
+        assert all("/staged-" in file for file in part.inputFiles())

@@ -36,7 +36,8 @@ def test_log_monthly_counts_in_calendar_order(spark):
     got = [tuple(r) for r in logs.log_monthly_counts(_logs(spark)).collect()]
     assert got == [("DEBUG", "March", 1), ("ERROR", "March", 2), ("ERROR", "August", 1), ("WARN", "August", 1)]
     sql = [tuple(r) for r in logs.log_monthly_counts_sql(spark, _logs(spark)).collect()]
-    assert sql == got
+    number = {"March": 3, "August": 8}
+    assert sql == [(level, month, number[month], total) for level, month, total in got]
 
 
 def test_log_month_matrices(spark):
