@@ -9,13 +9,13 @@ write them to the folders they are given, else to a new folder below
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .operators.quarantine import Split, stage_valid
-from .plans import courses, deliveries, exams, learners, loan_model, loans, logs, text
+from .plans import audience, courses, deliveries, exams, learners, loan_model, loans, logs, phrases, text
 from .session import new_run_folder
 from .sources.files import (read_csv_with_header, read_file_lines, read_text_lines, read_word_list, write_csv,
                             write_json, write_table)
@@ -120,6 +120,28 @@ def related_courses(spark: SparkSession, data_dir: str) -> DataFrame:
     return courses.related_courses(_views(spark, data_dir), _chapters(spark, data_dir))
 
 
+def course_drop_off(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Viewers of each chapter and how many of them stopped there."""
+    return courses.course_drop_off(_views(spark, data_dir), _chapters(spark, data_dir))
+
+
+def common_course_paths(spark: SparkSession, data_dir: str, one_in: int = 20) -> DataFrame:
+    """Orders in which many people take courses."""
+    return courses.common_paths(_views(spark, data_dir), _chapters(spark, data_dir), one_in)
+
+
+def active_viewers_by_day(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Exact viewers of the 1, 7 and 30 days up to each date.
+
+    The table behind it, which ``audience.viewers_between`` reads for any other span, goes to ``output``."""
+    return audience.active_viewers(_written(audience.returning_viewers(_views(spark, data_dir)), output, "returning-viewers"))
+
+
+def fatal_error_impact(spark: SparkSession, data_dir: str, seconds: int = 3600) -> DataFrame:
+    """Views and viewers in the hours before and after each fatal application error."""
+    return audience.failure_impact(logs.ingest_app_logs(_app_logs(spark, data_dir))[0], _views(spark, data_dir), seconds=seconds)
+
+
 def viewing_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each viewer's sittings: views with pauses of at most 30 minutes."""
     return courses.viewing_sessions(_views(spark, data_dir))
@@ -390,6 +412,14 @@ def subtitle_search_index(spark: SparkSession, data_dir: str, stop_list_path: st
     return text.subtitle_search_index(_subtitles(spark, data_dir), _stop_list(spark, data_dir, stop_list_path))
 
 
+def subtitle_phrase_search(spark: SparkSession, data_dir: str, listed: Sequence[str] = phrases.DEFAULT_PHRASES,
+                           index: str | None = None) -> DataFrame:
+    """Where the listed phrases are said. The word index is written to ``index``, a new folder."""
+    index = index or new_run_folder(spark, "phrase-index")
+    phrases.write_phrase_index(_subtitles(spark, data_dir), index)
+    return phrases.find_phrases(spark.read.parquet(index), listed)
+
+
 def _stop_list(spark: SparkSession, data_dir: str, stop_list_path: str | None) -> DataFrame:
     if stop_list_path is not None:
         return read_word_list(spark, stop_list_path)

@@ -13,6 +13,7 @@ on (viewer, course) pairs or per-course rows.
 
 from __future__ import annotations
 
+from pyspark.ml.fpm import PrefixSpan
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,6 +22,7 @@ from ..operators.aggregate import count_rows, count_where
 from ..operators.joins import broadcast_if_small
 from ..operators.quarantine import Split, split_valid
 from ..operators.ranking import top_k, with_position
+from ..session import checkpoint_root
 
 # Completion points: a ratio strictly above each bound earns its points; else 0.
 POINT_TIERS = ((0.9, 10), (0.5, 4), (0.25, 2))
@@ -235,6 +237,49 @@ def related_courses(views: DataFrame, chapters: DataFrame) -> DataFrame:
             .withColumn("position", F.row_number().over(closest)))
 
 
+def course_drop_off(views: DataFrame, chapters: DataFrame) -> DataFrame:
+    """Per chapter of a course: its viewers, and how many watched nothing of the course after it.
+
+    Of chapters seen last at the same time the highest id counts. A chapter's repeated views
+    leave one row, that of the latest, before courses are looked at.
+    """
+    links = broadcast_if_small(chapters.select("chapter_id", "course_id").distinct())
+    latest = (views.where("user_id IS NOT NULL AND chapter_id IS NOT NULL").groupBy("user_id", "chapter_id")
+              .agg(F.max("viewed_at").alias("viewed_at")))
+    viewers = latest.groupBy("chapter_id").agg(count_rows().alias("viewers"))
+    stops = (latest.join(links, "chapter_id").groupBy("user_id", "course_id")
+             .agg(F.max(F.struct("viewed_at", "chapter_id")).alias("last"))
+             .groupBy("course_id", F.col("last.chapter_id").alias("chapter_id")).agg(count_rows().alias("stopped")))
+    return (links.join(viewers, "chapter_id", "left").join(stops, ["course_id", "chapter_id"], "left")
+            .fillna(0, ["viewers", "stopped"])
+            .select("course_id", "chapter_id", "viewers", "stopped",
+                    F.try_divide("stopped", "viewers").alias("stop_share")))
+
+
+def common_paths(views: DataFrame, chapters: DataFrame, one_in: int = 20) -> DataFrame:
+    """Orders of two or more courses that at least one in ``one_in`` viewers started them in.
+
+    A viewer's courses are put in order of their first views, then ids, and searched for common
+    subsequences with PrefixSpan. Returns path (ids joined by '>'), users and share.
+    """
+    links = broadcast_if_small(chapters.select("chapter_id", "course_id").distinct())
+    started = (views.where("user_id IS NOT NULL AND chapter_id IS NOT NULL").groupBy("user_id", "chapter_id")
+               .agg(F.min("viewed_at").alias("at")).join(links, "chapter_id")
+               .groupBy("user_id", "course_id").agg(F.min("at").alias("at")))
+    ordered = F.sort_array(F.collect_list(F.struct("at", "course_id")))
+    checkpoint_root(views.sparkSession)
+    histories = started.groupBy("user_id").agg(ordered.alias("courses")).select(
+        F.transform("courses", lambda c: F.array(c["course_id"])).alias("sequence")).checkpoint()
+    users, longest = histories.agg(count_rows(), F.max(F.size("sequence"))).first()
+    if not users:
+        return views.sparkSession.createDataFrame([], "path string, users long, share double")
+    # The exact bound follows; this one only must not lie above it.
+    search = PrefixSpan(minSupport=max(0.0, 1 / one_in - 1e-9), maxPatternLength=longest, sequenceCol="sequence")
+    found = search.findFrequentSequentialPatterns(histories).where((F.size("sequence") > 1) & (F.col("freq") * one_in >= users))
+    return found.select(F.array_join(F.flatten("sequence").cast("array<string>"), ">").alias("path"),
+                        F.col("freq").alias("users"), (F.col("freq") / users).alias("share"))
+
+
 def viewing_sessions(views: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """Per sitting of a viewer: first and last view, views and distinct chapters.
 
