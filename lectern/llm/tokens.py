@@ -19,6 +19,10 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 PART_CHARS = 100_000
 # No match of the split pattern goes on from a visible character to white space.
 _SAFE = re.compile(r"\S[ \n]")
+# Longer runs of white space are too much for the split pattern's look-ahead. The characters
+# are those that it takes as white space.
+SPACE_RUN = 10_000
+_SPACES = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{%d,}" % SPACE_RUN)
 
 
 def read_ranks(path: str) -> bytes:
@@ -44,8 +48,19 @@ def text_parts(text: str, size: int = PART_CHARS) -> Iterator[str]:
 
 
 def encode(text: str, codec: tiktoken.Encoding) -> np.ndarray:
-    parts = [codec.encode_to_numpy(p, disallowed_special=()) for p in text_parts(text)]
-    return np.concatenate(parts) if parts else np.empty(0, np.uint32)
+    """The ids of a text of any length, as if it was split by the pattern as a whole."""
+    ids, start = [np.empty(0, np.uint32)], 0
+
+    def add(part: str) -> None:
+        ids.extend(codec.encode_to_numpy(p, disallowed_special=()) for p in text_parts(part))
+
+    for run in _SPACES.finditer(text):
+        add(text[start:run.start()])
+        # A run is one match of the pattern, but for its last character if a word follows.
+        start = run.end() - (run.end() < len(text))
+        ids.append(np.array(codec._encode_single_piece(text[run.start():start]), np.uint32))
+    add(text[start:])
+    return np.concatenate(ids)
 
 
 def encode_documents(docs: DataFrame, rank_file: bytes) -> DataFrame:
