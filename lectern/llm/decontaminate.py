@@ -3,7 +3,8 @@
 The items are indexed by word with BM25 weights, scaled so that a passage with all words
 of an item scores 1 for it. Every passage of every document is a query: block-max WAND
 returns all items above the threshold without scoring the rest, and a check of the word
-shingles and of the question and the answer confirms them.
+shingles and of the question and the answer confirms them. Items of a few words, such as
+questions in scripts without spaces, have no shingles: an automaton finds them as they are.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ import re
 from bisect import bisect_left
 from collections.abc import Iterator
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -23,6 +25,8 @@ THRESHOLD = 0.6
 SHINGLE_OVERLAP = 0.8
 PART_OVERLAP = 0.6
 MIN_ITEM_WORDS = 5
+# Items of fewer words must have so many bytes; shorter ones may stand in any text.
+MIN_ITEM_BYTES = 20
 # Items in one index; more items are searched for in further passes over the documents.
 ITEMS_PER_INDEX = 20_000
 K1, B = 1.2, 0.75
@@ -35,12 +39,46 @@ def question_and_answer(text: str) -> tuple[str, str]:
     return (text[:ends[-1]], text[ends[-1]:]) if ends else (text, text)
 
 
+def plain(text: bytes) -> str:
+    """Text with A-Z lower-cased and one space for all white space."""
+    return b" ".join(text.lower().split()).decode("utf-8", "replace")
+
+
+class ShortItems:
+    """Items of fewer than five words, found by their exact text between word boundaries."""
+
+    def __init__(self, items: list[tuple[int, str]]):
+        self.items: dict[str, list[int]] = {}
+        for item, text in items:
+            found = plain(text.encode())
+            if found.count(" ") < MIN_ITEM_WORDS - 1 and len(found.encode()) >= MIN_ITEM_BYTES:
+                self.items.setdefault(found, []).append(item)
+        self.automaton = ahocorasick.Automaton()
+        for text in self.items:
+            self.automaton.add_word(text, text)
+        self.automaton.make_automaton()
+
+    def inside(self, text: bytes) -> list[int]:
+        """The ids of the items that a text holds, each once for every row of the benchmark."""
+        if not self.items:
+            return []
+
+        def joined(at: int) -> bool:
+            """Whether a word of ASCII letters or digits goes on over a position."""
+            return 0 < at < len(own) and all(c.isascii() and c.isalnum() for c in own[at - 1:at + 1])
+
+        own = plain(text)
+        hits = {item for end, item in self.automaton.iter(own) if not joined(end + 1) and not joined(end + 1 - len(item))}
+        return [i for item in sorted(hits) for i in self.items[item]]
+
+
 class BenchmarkIndex:
     """Inverted lists of the items' words, with the highest weight of each block of a list."""
 
     def __init__(self, items: list[tuple[int, str]]):
         words, bounds = word_hashes([t.encode() for _, t in items])
         texts = [(i, t, words[a:b]) for (i, t), a, b in zip(items, bounds, bounds[1:]) if b - a >= MIN_ITEM_WORDS]
+        self.short = ShortItems(items)
         self.ids = [i for i, _, _ in texts]
         self.lengths = np.array([len(w) for _, _, w in texts] or [MIN_ITEM_WORDS])
         self.shingles = [np.unique(shingle_hashes(w)) for _, _, w in texts]
@@ -156,9 +194,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     Takes ``docs`` (doc_id, text) and ``benchmark`` (item_id, text). ``score`` is the share
     of the item's BM25 weight in the best passage, ``overlap`` that of its five-word
-    shingles, at least 0.8. Null or empty texts match nothing, nor do items of fewer than
-    five words, which ordinary text may hold by chance. Repeated documents and items each
-    give their own rows. Other columns are ignored.
+    shingles, at least 0.8. Items of fewer than five words and at least 20 bytes must occur as
+    they are, but for case and white space, and score 1; shorter ones, which ordinary text may
+    hold by chance, match nothing, nor do null or empty texts. Repeated documents and items
+    each give their own rows. Other columns are ignored.
     """
     docs = docs.select("doc_id", "text")
     items = benchmark.select("item_id", "text").where("text IS NOT NULL")
@@ -177,6 +216,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                     words, bounds = word_hashes(texts)
                     places, terms = known.essential_words(words)
                     ends = np.searchsorted(places, bounds)
+                    rows += [(batch.column("doc_id")[first + i].as_py(), item, 1.0, 1.0)
+                             for i, text in enumerate(texts) for item in known.short.inside(text)]
                     for i in np.flatnonzero(np.diff(ends)).tolist():
                         a, b, own = bounds[i], bounds[i + 1], slice(ends[i], ends[i + 1])
                         doc_id = batch.column("doc_id")[first + i].as_py()

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import html
 import re
+from collections import defaultdict
+from collections.abc import Callable, Collection
 from typing import NamedTuple
 
 # Elements that do not end a block of text.
@@ -23,17 +25,23 @@ _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>
 
 
 class Block(NamedTuple):
-    """Text between two block-level tags, the words of its tag path, and its share of link text."""
+    """Text between two block-level tags, what is known of its tag path, and its share of link text."""
 
     text: str
-    path: tuple[str, ...]
+    path: frozenset
     links: float
 
 
-def blocks(page: str) -> list[Block]:
-    """The blocks of a page in order; character references are decoded, white space is one space."""
+def blocks(page: str, describe: Callable[[Collection[str]], frozenset] = frozenset) -> list[Block]:
+    """The blocks of a page in order; character references are decoded, white space is one space.
+
+    A block's path is the union of what ``describe`` makes of the words of each tag around it:
+    its name, classes, id and role. Blocks whose tags add nothing new share one set, so tags
+    that are never closed cost no more than others.
+    """
     found: list[Block] = []
-    stack: list[tuple[str, tuple[str, ...]]] = []
+    stack: list[tuple[str, frozenset]] = []
+    places: defaultdict[str, list[int]] = defaultdict(list)  # of the open tags in the stack, by name
     parts: list[str] = []
     at = linked = 0
     link = False
@@ -47,8 +55,7 @@ def blocks(page: str) -> list[Block]:
         nonlocal linked
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            path = tuple(w for _, words in stack for w in words)
-            found.append(Block(text, path, min(1.0, linked / max(1, sum(map(len, parts))))))
+            found.append(Block(text, stack[-1][1] if stack else frozenset(), min(1.0, linked / max(1, sum(map(len, parts))))))
         parts.clear()
         linked = 0
 
@@ -76,13 +83,18 @@ def blocks(page: str) -> list[Block]:
         close()
         link = False
         if ends:
-            places = [i for i, (open_, _) in enumerate(stack) if open_ == name]
-            if places:
-                del stack[places[-1]:]
+            while places[name]:
+                last = stack.pop()[0]
+                places[last].pop()
+                if last == name:
+                    break
         elif name not in VOID:
             if name in SELF_CLOSING and stack and stack[-1][0] == name:
                 stack.pop()
+                places[name].pop()
             names = [w.lower() for m in _NAMES.findall(mark[3]) for w in re.split(r"[\s_-]+", "".join(m)) if w]
-            stack.append((name, (name, *names)))
+            path, own = stack[-1][1] if stack else frozenset(), describe((name, *names))
+            places[name].append(len(stack))
+            stack.append((name, path if own <= path else path | own))
     close()
     return found

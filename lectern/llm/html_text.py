@@ -10,7 +10,7 @@ menus, notices, forms, comments and the like around them.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from functools import lru_cache
 from zlib import crc32
 
@@ -52,14 +52,19 @@ def _bucket(word: str, size: int) -> int:
     return crc32(word.encode("utf-8", "replace")) % size
 
 
+def path_places(words: Collection[str]) -> frozenset[int]:
+    """The inputs that the words of a tag path set, of which there are few however long it is."""
+    return frozenset(_OWN_PLACES[w] if w in _OWN_PLACES else len(_OWN_PLACES) + _bucket(w, HASHED_SIZE)
+                     for w in words if w not in ("html", "body"))
+
+
+_MAIN_PLACES, _SIDE_PLACES = path_places(MAIN), path_places(SIDE)
+
+
 def vector(block: Block, number: int, total: int) -> np.ndarray:
     """The network's input for one block of a page."""
     out = np.zeros(INPUT_SIZE, np.float32)
-    for word in block.path:
-        if word in _OWN_PLACES:
-            out[_OWN_PLACES[word]] = 1
-        elif word not in ("html", "body"):
-            out[len(_OWN_PLACES) + _bucket(word, HASHED_SIZE)] = 1
+    out[list(block.path)] = 1
     words = block.text.lower().split()
     for word in words:
         out[PATH_SIZE + _bucket(word, WORD_SIZE)] += 1
@@ -170,7 +175,7 @@ def padded(sequences: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
 
 def marked_up(block: Block) -> bool:
     """Whether the page's markup says that a block is main text."""
-    return bool(MAIN.intersection(block.path)) and not SIDE.intersection(block.path)
+    return bool(_MAIN_PLACES & block.path) and not _SIDE_PLACES & block.path
 
 
 def training_sequences(pages: list[list[Block]], seed: int = 52) -> list[tuple[np.ndarray, np.ndarray]]:
@@ -191,7 +196,7 @@ def training_sequences(pages: list[list[Block]], seed: int = 52) -> list[tuple[n
             for _ in range(rng.integers(1, 7)):
                 text = texts[rng.integers(len(texts))].split()
                 short = len(text) if "comment" in words else rng.integers(1, 15)
-                found.append((Block(" ".join(text[:short]), tuple(words), float("li" in words and rng.random() < 0.7)), False))
+                found.append((Block(" ".join(text[:short]), path_places(words), float("li" in words and rng.random() < 0.7)), False))
         return found
 
     for page in pages:
@@ -200,11 +205,11 @@ def training_sequences(pages: list[list[Block]], seed: int = 52) -> list[tuple[n
         main = [b.text for b in page if marked_up(b)] or [b.text for b in page]
         for _ in range(3):
             path = tuple(str(rng.choice(_MAIN_PATHS)).split())
-            body = [(Block(main[0], (*path[:-1], "h1"), 0.0), True)] * int(rng.random() < 0.7)
-            body += [(Block(t, path, 0.0), True) for t in main]
+            body = [(Block(main[0], path_places([*path[:-1], "h1"]), 0.0), True)] * int(rng.random() < 0.7)
+            body += [(Block(t, path_places(path), 0.0), True) for t in main]
             if len(body) > 3 and rng.random() < 0.4:  # side matter inside the text
                 at = rng.integers(1, len(body))
-                body[at:at] = [(Block(b.text, (*path[:-1], *b.path), b.links), y) for b, y in side(_AFTER[4:])[:3]]
+                body[at:at] = [(Block(b.text, path_places(path[:-1]) | b.path, b.links), y) for b, y in side(_AFTER[4:])[:3]]
             add(side(_BEFORE) + body + side(_AFTER))
     return out
 
@@ -223,7 +228,7 @@ def main_text(pages: DataFrame) -> DataFrame:
     chosen = [r.order for r in short.select("order").distinct().orderBy("order").limit(SAMPLE_PAGES).collect()]
     sample = (short.where(F.col("order") <= max(chosen)).groupBy("order").agg(F.first("html").alias("html"))
               .orderBy("order").collect() if chosen else [])
-    parsed = [p for p in (blocks(r.html) for r in sample) if p]
+    parsed = [p for p in (blocks(r.html, path_places) for r in sample) if p]
     labeller = BlockLabeller()
     if parsed:
         labeller.fit(training_sequences(parsed))
@@ -233,7 +238,7 @@ def main_text(pages: DataFrame) -> DataFrame:
         for batch in batches:
             for start in range(0, len(batch), 256):
                 rows = batch.slice(start, 256)
-                found = [blocks(h.as_py() or "") for h in rows.column("html")]
+                found = [blocks(h.as_py() or "", path_places) for h in rows.column("html")]
                 texts = ["\n\n".join(b.text for b, y in zip(p, labels) if y)
                          for p, labels in zip(found, shared.value.label(found))]
                 yield pa.RecordBatch.from_arrays(

@@ -20,7 +20,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..operators.joins import broadcast_if_small
@@ -171,17 +171,31 @@ def linked_documents(docs: DataFrame) -> DataFrame:
             .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
 
 
+def row_key() -> Column:
+    """A number that tells documents (doc_id, text) apart even where ids are missing or repeated."""
+    return F.xxhash64("doc_id", "text")
+
+
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
-    """``docs`` without the documents that are linked to one with a smaller doc_id.
+    """``docs`` with one document of each group of linked ones: that with the smallest doc_id.
 
-    Of rows that are equal in doc_id and text one stays. Rows without doc_id stay.
+    Documents are told apart by doc_id and text, so one that shares its id with another is judged
+    by its own text, and rows without an id, which stay only if all of their group have none, are
+    judged as well. Of rows that are equal in doc_id and text one stays.
     """
-    linked = saved(linked_documents(docs), "linked")
-    others = linked.where("doc_id <> component_id").select("doc_id").distinct()
-    docs = docs.join(broadcast_if_small(others), "doc_id", "left_anti").select(docs.columns)
-    repeated = linked.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1").select("doc_id")
+    keyed = docs.withColumn("_key", row_key())
+    linked = saved(linked_documents(keyed.select(F.col("_key").alias("doc_id"), "text"))
+                   .select(F.col("doc_id").alias("_key"), "component_id"), "linked")
+    grouped = linked.where("_key <> component_id")
+    members = saved(grouped.unionByName(grouped.select(F.col("component_id").alias("_key"), "component_id")).distinct(), "linked")
+    ids = keyed.select("_key", "doc_id").join(broadcast_if_small(members), "_key")
+    best = ids.groupBy("component_id").agg(
+        F.min(F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "_key"))["_key"].alias("best"))
+    others = saved(members.join(best, "component_id").where("_key <> best").select("_key"), "linked")
+    kept = keyed.join(broadcast_if_small(others), "_key", "left_anti")
+    repeated = linked.groupBy("_key").count().where("count > 1").select("_key")
     if repeated.isEmpty():
-        return docs
+        return kept.select(docs.columns)
     repeated = broadcast_if_small(repeated)
-    once = docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
-    return docs.join(repeated, "doc_id", "left_anti").select(docs.columns).unionByName(once.select(docs.columns))
+    once = kept.join(repeated, "_key", "left_semi").dropDuplicates(["_key"])
+    return kept.join(repeated, "_key", "left_anti").select(docs.columns).unionByName(once.select(docs.columns))

@@ -13,8 +13,9 @@ result decides each span.
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from pathlib import Path
 
 import numpy as np
@@ -88,6 +89,30 @@ _LIVES = re.compile(r"\b(?:lives?|living|lived|born|resident|resides?|home|addre
                     r"|habite|née?|vive|nacid[oa]|domicilio)\b[^.!?\n]*$", re.I)
 
 
+class Taken:
+    """Ranges of a text that are in use, in order, so that a new one meets only its neighbours."""
+
+    def __init__(self, ranges: Iterable[tuple[int, int]] = ()):
+        self.starts: list[int] = []
+        self.ends: list[int] = []
+        for start, end in sorted(ranges):
+            if self.ends and start < self.ends[-1]:
+                self.ends[-1] = max(self.ends[-1], end)
+            else:
+                self.starts.append(start)
+                self.ends.append(end)
+
+    def overlaps(self, start: int, end: int) -> bool:
+        at = bisect_right(self.ends, start)
+        return at < len(self.starts) and self.starts[at] < end
+
+    def add(self, start: int, end: int) -> None:
+        """Take a range that overlaps no other."""
+        at = bisect_right(self.ends, start)
+        self.starts.insert(at, start)
+        self.ends.insert(at, end)
+
+
 def luhn(digits: str) -> bool:
     values = [int(d) for d in reversed(digits)]
     return (sum(values[::2]) + sum(sum(divmod(2 * v, 10)) for v in values[1::2])) % 10 == 0
@@ -167,14 +192,14 @@ def candidates(text: str, fixed: list[tuple[str, int, int]]) -> list[tuple[str,
     A vote is 1 for personal data, 0 against it and 2 for an abstention.
     """
     found = []
-    digits = _DIGIT.search(text)
+    digits, taken = _DIGIT.search(text), Taken(s[1:] for s in fixed)
     for number, (kind, pattern) in enumerate(_LOOSE):
         if not (_SPELLED.search(text) if kind == "email" else digits):
             continue
         for m in pattern.finditer(text):
             start, end = m.span()
             has_digit, has_letter = bool(_DIGIT.search(m[0])), bool(re.search("[A-Za-z]", m[0]))
-            if any(a < end and start < b for _, a, b in fixed) or not (has_digit or kind == "email"):
+            if taken.overlaps(start, end) or not (has_digit or kind == "email"):
                 continue
             if kind == "card":
                 known = int(luhn(re.sub("[ -]", "", m[0])))
@@ -187,9 +212,9 @@ def candidates(text: str, fixed: list[tuple[str, int, int]]) -> list[tuple[str,
                      1 if _CONTEXT[kind].search(text, max(0, start - 24), start) else 2,
                      _edge_vote(text, start, end))
             found.append((kind, start, end, (number, *votes, min(3, (end - start) // 16))))
-    taken = [*fixed, *(c[:3] for c in found)]
+    taken = Taken([*(s[1:] for s in fixed), *(c[1:3] for c in found)])
     for kind, start, end, votes in listed_spans(text):
-        if not any(a < end and start < b for _, a, b in taken):
+        if not taken.overlaps(start, end):
             found.append((kind, start, end, (LEARNED_KINDS.index(kind), *votes, min(3, (end - start) // 16))))
     return found
 
@@ -268,11 +293,13 @@ def find_personal_data(docs: DataFrame, redact: bool = True) -> DataFrame:
                 fixed = fixed_spans(text or "")
                 loose = candidates(text or "", fixed)
                 learned: list[tuple[str, int, int]] = []
+                taken = Taken()
                 if loose:
                     accepted = _features(np.array([c[3] for c in loose])) @ weights > 0
                     for (name, start, end, _), yes in zip(loose, accepted):
-                        if yes and not any(a < end and start < b for _, a, b in learned):
+                        if yes and not taken.overlaps(start, end):
                             learned.append((name, start, end))
+                            taken.add(start, end)
                 columns[0].append([dict(zip(("kind", "start", "end"), s)) for s in fixed])
                 columns[1].append([dict(zip(("kind", "start", "end"), s)) for s in learned])
                 if not redact:

@@ -20,19 +20,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..operators.joins import broadcast_if_small
 from .storage import saved
 from .words import mix, text_groups
 
 WINDOW, GRAM = 200, 96
 SHARD_BYTES = 2_000_000
+PIECE_WINDOWS = 5000
 _BLOCK = 1 << 20
 _END = 0xFF  # never occurs in UTF-8
 
 _CODES = np.random.default_rng(40).integers(0, 1 << 64, 256, np.uint64)
 _STEPS = np.random.default_rng(41).integers(0, 1 << 64, 8, np.uint64) | np.uint64(1)
 
-PIECE = "text_a long, text_b long, start long, windows long, gram long, piece long"
+PIECE = "text_a long, text_b long, start long, windows long, gram long, piece long, places long"
 
 
 def _gram_hashes(data: np.ndarray) -> np.ndarray:
@@ -44,8 +44,12 @@ def _gram_hashes(data: np.ndarray) -> np.ndarray:
     return mix(sums[6][:-32] * _STEPS[7] + sums[5][64:])
 
 
-def pieces(text: bytes) -> Iterator[tuple[int, int, int, int]]:
-    """Start, number of windows, gram hash and content hash of each piece of a text."""
+def pieces(text: bytes) -> Iterator[tuple[int, int, int, int, int]]:
+    """Start, number of windows, gram hash and content hash of each piece of a text.
+
+    The last number says at how many places the gram stands in the piece as the lowest of a
+    window; only if there are several can the piece repeat a window by itself.
+    """
     data = np.frombuffer(text, np.uint8)
     for lo in range(0, len(data) - WINDOW + 1, _BLOCK):
         grams = _gram_hashes(data[lo:lo + _BLOCK + WINDOW - 1])
@@ -56,10 +60,14 @@ def pieces(text: bytes) -> Iterator[tuple[int, int, int, int]]:
             low = np.minimum(low[:-size], low[size:])
             size *= 2
         anchors = (np.minimum(low[:len(low) - span + size], low[span - size:]) & at).astype(np.int64)
-        starts = np.concatenate([[0], np.flatnonzero(np.diff(anchors)) + 1, [len(anchors)]])
-        for a, b, gram in zip(starts.tolist(), starts[1:].tolist(), grams[anchors[starts[:-1]]].tolist()):
-            content = hashlib.blake2b(text[lo + a:lo + b - 1 + WINDOW], digest_size=8).digest()
-            yield lo + a, b - a, gram, int.from_bytes(content, "little")
+        chosen = grams[anchors]
+        starts = np.concatenate([[0], np.flatnonzero(np.diff(chosen)) + 1, [len(chosen)]])
+        place = np.cumsum(np.diff(anchors, prepend=0) != 0)
+        for first, end, gram in zip(starts.tolist(), starts[1:].tolist(), chosen[starts[:-1]].tolist()):
+            for a in range(first, end, PIECE_WINDOWS):  # only text that repeats itself has long pieces
+                b = min(end, a + PIECE_WINDOWS)
+                content = hashlib.blake2b(text[lo + a:lo + b - 1 + WINDOW], digest_size=8).digest()
+                yield lo + a, b - a, gram, int.from_bytes(content, "little"), int(place[b - 1] - place[a]) + 1
 
 
 def _find_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -68,10 +76,10 @@ def _find_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for first, texts in text_groups(batch.column("text")):
             found = [list(pieces(t)) for t in texts]
             rows = np.repeat(np.arange(first, first + len(texts)), [len(f) for f in found])
-            table = np.array([p for f in found for p in f], np.uint64).reshape(-1, 4).view(np.int64)
+            table = np.array([p for f in found for p in f], np.uint64).reshape(-1, 5).view(np.int64)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.ascontiguousarray(c)) for c in (ids[0][rows], ids[1][rows], *table.T)],
-                ["text_a", "text_b", "start", "windows", "gram", "piece"])
+                ["text_a", "text_b", "start", "windows", "gram", "piece", "places"])
 
 
 def suffix_order(data: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -217,13 +225,13 @@ def remove_repeats(docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> DataFrame
     docs = docs.select("doc_id", "text", F.xxhash64("text").alias("text_a"),
                        F.xxhash64(F.lit(1), "text").alias("text_b"))
     found = saved(docs.drop("doc_id").where(F.octet_length("text") >= WINDOW).mapInArrow(_find_pieces, PIECE), "pieces")
-    shared = found.groupBy("gram").agg(F.count("*").alias("times")).where("times > 1")
+    shared = found.groupBy("gram").agg(F.sum("places").alias("times")).where("times > 1")
     found = saved(found.join(shared.select("gram"), "gram").groupBy(*found.columns)
                   .agg(F.count("*").alias("times")), "shared-pieces")
     kinds = found.groupBy("gram", "piece").agg(
         F.sum("times").alias("times"), F.min(F.struct("text_a", "text_b", "start")).alias("at"),
-        F.first("windows").alias("windows"))
-    split = (kinds.groupBy("gram").agg(F.count("*").alias("kinds"), F.sum(F.col("windows") + WINDOW).alias("size"))
+        F.first("windows").alias("windows"), F.first("places").alias("places"))
+    split = (kinds.groupBy("gram").agg(F.sum("places").alias("kinds"), F.sum(F.col("windows") + WINDOW).alias("size"))
              .where("kinds > 1").select("gram", F.ceil(F.col("size") / shard_bytes).alias("parts")))
     kinds = saved(kinds.join(split, "gram", "left"), "kinds")
     compared = kinds.where("parts IS NOT NULL")

@@ -35,7 +35,7 @@ def docs(spark):
 
     passage = text(60)
     rows = [text(rng.randrange(1, 150)) for _ in range(40)]
-    rows += [rows[3], rows[3], rows[3].upper(), None, "", " \n\t ", "one", "one", "a b c d", "aaaa" * 200, "und " * 300]
+    rows += [rows[3], rows[3], rows[3].upper(), None, "", " \n\t ", "one", "one", "a b c d", "aaaa" * 200, "und " * 300, "b" * 250, "xyz" * 70]
     rows += [text(20) + " " + passage + "\n" + text(20) for _ in range(6)]
     near = text(120).split()
     for _ in range(12):
@@ -282,7 +282,7 @@ def test_side_text_below_many_class_names_is_left_out(spark):
     found = html_text.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
     assert all(r.text == "\n\n".join(f"{s} {r.page_id}" for s in story) for r in found)
     paths = [("footer", *"div max w 7xl mx auto px 4 py 12 flex p".split()), tuple("div max w 7xl mx auto px 4 py 12 flex p".split())]
-    one, other = (html_text.vector(html_text.Block(note, path, 0.0), 0, 1) for path in paths)
+    one, other = (html_text.vector(html_text.Block(note, html_text.path_places(path), 0.0), 0, 1) for path in paths)
     assert (one != other).any()
 
 
