@@ -1,7 +1,8 @@
 """From raw documents to token ids, in stages that each read what the one before wrote.
 
 Every stage takes (spark, docs, data_dir) with the columns of ``documents``: doc_id, text,
-lang, source, n_chars. All but the last return these columns.
+lang, source, n_chars. All but the last return these columns. Null and empty texts don't pass
+the quality rules; documents with missing or repeated ids are told apart by their texts.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lectern.llm.decontaminate import find_leaks
-from lectern.llm.jaccard import keep_one_of_each
+from lectern.llm.jaccard import keep_one_of_each, row_key
 from lectern.llm.personal_data import find_personal_data
 from lectern.llm.quality import judge_documents
 from lectern.llm.queries import rank_file
@@ -32,9 +33,11 @@ def drop_similar(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents without a benchmark item; those without doc_id stay."""
-    leaks = find_leaks(docs, read_table(spark, data_dir, "benchmark")).select("doc_id").distinct()
-    return docs.join(broadcast_if_small(saved(leaks, "leaks")), "doc_id", "left_anti").select(docs.columns)
+    """Documents without a benchmark item, each judged by its own text whatever its doc_id."""
+    keyed = docs.withColumn("_key", row_key())
+    leaks = find_leaks(keyed.select(F.col("_key").alias("doc_id"), "text"), read_table(spark, data_dir, "benchmark"))
+    leaks = saved(leaks.select(F.col("doc_id").alias("_key")).distinct(), "leaks")
+    return keyed.join(broadcast_if_small(leaks), "_key", "left_anti").select(docs.columns)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
