@@ -59,12 +59,6 @@ def utc_date(ts: Column | str) -> Column:
     return F.date_from_unix_date(days.cast("int"))
 
 
-def month_number(name: Column | str) -> Column:
-    """English full month name to 1-12; anything else gives null."""
-    pos = F.array_position(F.array(*[F.lit(m) for m in MONTH_NAMES]), _col(name))
-    return F.when(pos > 0, pos.cast("int"))
-
-
 def month_name(date_or_ts: Column | str) -> Column:
     """English full month name of a date."""
     return F.element_at(F.array(*[F.lit(m) for m in MONTH_NAMES]), F.month(_col(date_or_ts)))
