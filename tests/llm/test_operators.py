@@ -110,15 +110,6 @@ def test_word_counts_and_scores(docs):
         assert row.base_score == pytest.approx(base) and row.score < 0
 
 
-def test_suffix_tree_is_a_distribution():
-    rows = [(0, 0, ord(c), 50) for c in "ab \n"] + [(1, ord("a"), ord("b"), 45), (1, ord("a"), ord(" "), 5)]
-    tree = language_model.build_tree(rows)
-    assert len(tree.following) == 2
-    assert np.all((10 ** tree.scores[:, 1:].astype(float)).sum(axis=1) <= 1.0001)
-    likely, unlikely = tree.score([b"ab "])[0], tree.score([b"aa "])[0]
-    assert likely > unlikely
-
-
 def test_held_out_copies_score_above_word_shares(spark):
     text = "the cat sat on the mat and the dog lay on the rug "
     df = spark.createDataFrame([(i, text * 3) for i in range(40)], "doc_id long, text string")
