@@ -11,16 +11,18 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Sequence
+from functools import reduce
 from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .storage import saved
 
-# The filter takes about 2 bytes for each listed key, so this bounds it to some 100 MB.
+# A cascade takes about 2 bytes for each listed key, so this bounds it to some 100 MB. Longer
+# lists are split by host over several cascades.
 MAX_LISTED = 50_000_000
 
 ALLOW, BLOCK, LISTED = "+", "-", "="
@@ -82,8 +84,6 @@ def build_cascade(listed: DataFrame, universe: DataFrame) -> Cascade:
     inside, outside = listed.join(universe, "key", "left_semi"), universe.join(listed, "key", "left_anti")
     cascade, encoded, others = Cascade(), inside, outside
     n, rest = inside.count(), outside.count()
-    if n > MAX_LISTED:
-        raise ValueError(f"{n} listed keys; a cascade takes at most {MAX_LISTED}")
     while n:
         share = min(0.5, n * math.sqrt(0.5) / max(1, rest)) if not cascade else 0.5
         level = BloomLevel(len(cascade), n, share)
@@ -134,11 +134,23 @@ def filter_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], listed: Data
     universe = saved(parts.select("host", heads.alias("path")).distinct().mapInArrow(all_keys, "key string").distinct(),
                      "url-keys")
     chosen = spark.createDataFrame([(tags[action] + rule,) for action, rule in rules], "key string")
-    hosts = listed.where("host IS NOT NULL").select(F.concat(F.lit(LISTED), "host").alias("key"))
-    shared = spark.sparkContext.broadcast(build_cascade(chosen.unionByName(hosts).distinct(), universe))
-
-    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cascade = shared.value
+    hosts = (listed.where("host IS NOT NULL").select(F.concat(F.lit(LISTED), "host").alias("key")).distinct()
+             .join(universe, "key", "left_semi"))
+    n_parts = max(1, math.ceil(hosts.count() / MAX_LISTED))
+
+    def judged(part: int) -> DataFrame:
+        """The pages of one part of the hosts, by a cascade of the rules and that part of the list."""
+        def is_here(key: Column) -> Column:
+            return F.pmod(F.xxhash64(key), F.lit(n_parts)) == part
+
+        here = universe.where(~F.startswith("key", F.lit(LISTED)) | is_here(F.col("key"))) if n_parts > 1 else universe
+        inside = hosts.where(is_here(F.col("key"))) if n_parts > 1 else hosts
+        shared = spark.sparkContext.broadcast(build_cascade(chosen.unionByName(inside).distinct(), here))
+        pages_here = parts.where(is_here(F.concat(F.lit(LISTED), "host"))) if n_parts > 1 else parts
+        return pages_here.mapInArrow(
+            lambda batches: judge(batches, shared.value), "page_id long, host string, path string, rule string, verdict string")
+
+    def judge(batches: Iterator[pa.RecordBatch], cascade: Cascade) -> Iterator[pa.RecordBatch]:
         known: dict[tuple[str, str], tuple[str | None, str]] = {}
         for batch in batches:
             found = []
@@ -155,7 +167,7 @@ def filter_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], listed: Data
                 [*batch.columns, *(pa.array([f[i] for f in found], pa.string()) for i in (0, 1))],
                 [*batch.schema.names, "rule", "verdict"])
 
-    return parts.mapInArrow(judge, "page_id long, host string, path string, rule string, verdict string")
+    return reduce(DataFrame.unionByName, map(judged, range(n_parts)))
 
 
 def hosts_with_words(pages: DataFrame, words: Sequence[str]) -> DataFrame:
