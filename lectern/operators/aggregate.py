@@ -33,3 +33,12 @@ def count_where(condition: Column) -> Column:
 def count_rows() -> Column:
     """Number of rows, as a bigint."""
     return F.count(F.lit(1))
+
+
+# Rows that a task sorts or counts at a time, which bounds its memory.
+PART_ROWS = 250_000
+
+
+def part_count(df: DataFrame) -> int:
+    """In how many parts ``df`` is dealt out for about ``PART_ROWS`` rows each, however many it has."""
+    return -(-df.count() // PART_ROWS) or 1

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.parsing import utc_date
-from ..operators.aggregate import count_rows, count_where
+from ..operators.aggregate import count_rows, count_where, part_count
 from ..operators.joins import broadcast_if_small
 from ..operators.quarantine import Split, split_valid
 from ..operators.ranking import top_k, with_position
@@ -287,11 +287,12 @@ def viewing_sessions(views: DataFrame, gap_minutes: int = 30) -> DataFrame:
     Sessions are first found within each hour, so a viewer with very many views is spread
     over tasks; only the hourly parts, a few per hour, are put in order per viewer.
     """
+    tasks = part_count(views)
     gap = F.expr(f"INTERVAL {int(gap_minutes)} MINUTES")
     hour = F.floor(F.unix_seconds("viewed_at") / 3600)
     rows = (views.where(F.col("user_id").isNotNull())
             .select("user_id", "chapter_id", "viewed_at", "source_file", hour.alias("hour"))
-            .repartition("user_id", "hour").distinct())
+            .repartition(tasks, "user_id", "hour").distinct())
     in_hour = Window.partitionBy("user_id", "hour").orderBy("viewed_at")
     before = F.lag("viewed_at").over(in_hour)
     starts = rows.withColumn("start", F.when(before.isNull() | (F.col("viewed_at") > before + gap), F.col("viewed_at")))
@@ -300,13 +301,15 @@ def viewing_sessions(views: DataFrame, gap_minutes: int = 30) -> DataFrame:
                   .groupBy(*part, "chapter_id").agg(F.max("viewed_at").alias("last"), count_rows().alias("views")))
     in_order = Window.partitionBy("user_id").orderBy("part_start")
     before = F.lag("last").over(in_order)
-    sessions = (by_chapter.groupBy(*part).agg(F.max("last").alias("last"))
+    sessions = (by_chapter.groupBy(*part).agg(F.max("last").alias("last")).repartition(tasks, "user_id")
                 .withColumn("start", F.when(before.isNull() | (F.col("part_start") > before + gap), F.col("part_start")))
                 .withColumn("session_start", F.max("start").over(in_order))
                 .select("user_id", "part_start", "session_start"))
-    chapters = (by_chapter.join(sessions, ["user_id", "part_start"]).groupBy("user_id", "session_start", "chapter_id")
-                .agg(F.max("last").alias("last"), F.sum("views").alias("views")))
-    return chapters.groupBy("user_id", "session_start").agg(
+    by_chapter, sessions = (df.repartition(tasks, "user_id", "part_start") for df in (by_chapter, sessions))
+    session = ["user_id", "session_start"]
+    chapters = (by_chapter.join(sessions, ["user_id", "part_start"]).repartition(tasks, *session, "chapter_id")
+                .groupBy(*session, "chapter_id").agg(F.max("last").alias("last"), F.sum("views").alias("views")))
+    return chapters.repartition(tasks, *session).groupBy(*session).agg(
         F.max("last").alias("session_end"), F.sum("views").alias("views"), F.count("chapter_id").alias("chapters"))
 
 

@@ -1,10 +1,12 @@
 """Course reports on small hand-built inputs, plus the laws they obey."""
 
 import datetime as dt
+import re
 
 from pyspark.sql import functions as F
 
 from lectern import jobs
+from lectern.operators import aggregate
 from lectern.plans import courses
 from tests.oracle import duckdb_rows
 
@@ -119,3 +121,20 @@ def test_sessions_end_after_a_pause_of_more_than_the_gap(spark):
     got = sorted(map(tuple, courses.viewing_sessions(views).collect()))
     assert got == [(1, at(1, 9, 50), at(1, 10, 20), 3, 2), (1, at(1, 10, 50, 1), at(1, 10, 50, 1), 1, 0),
                    (2, at(1, 23, 45), at(2, 0, 10), 2, 1)]
+
+
+def _parts(df):
+    """Into how many parts the plan deals rows by their values."""
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return {int(n) for n in re.findall(r"hashpartitioning\(.*?, (\d+)\), REPARTITION_BY_NUM", plan)}
+
+
+def test_sessions_of_more_rows_are_found_in_more_parts(spark, monkeypatch):
+    start = dt.datetime(2024, 5, 1)
+    rows = [(i % 4, i % 3, start + dt.timedelta(minutes=20 * (i // 4) + 15 * (i // 40)), "a") for i in range(120)]
+    views = spark.createDataFrame(rows, "user_id bigint, chapter_id int, viewed_at timestamp, source_file string")
+    whole = courses.viewing_sessions(views)
+    assert 12 not in _parts(whole) and whole.count() == 12
+    monkeypatch.setattr(aggregate, "PART_ROWS", 10)
+    split = courses.viewing_sessions(views)
+    assert _parts(split) == {12} and sorted(split.collect()) == sorted(whole.collect())
