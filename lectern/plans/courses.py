@@ -168,10 +168,11 @@ def view_file_audit(views: DataFrame) -> DataFrame:
     """Per delivery file: rows, exact repeated rows, rows missing an id and late rows.
 
     A row is late when its UTC view date is before the date in the file name
-    ``views-YYYY-MM-DD.csv``; other file names give a null late count.
+    ``views-YYYY-MM-DD.csv``; other file names give a null late count. Rows are dealt out
+    before they are counted, as few of them repeat.
     """
-    copies = views.groupBy("user_id", "chapter_id", "viewed_at", "source_file").agg(
-        count_rows().alias("copies"))
+    row = ["user_id", "chapter_id", "viewed_at", "source_file"]
+    copies = views.repartition(part_count(views), *row).groupBy(*row).agg(count_rows().alias("copies"))
     file_date = F.when(F.col("source_file").rlike(_VIEW_FILE_DATE),
                        F.try_to_date(F.regexp_extract("source_file", _VIEW_FILE_DATE, 1),
                                      "yyyy-MM-dd"))

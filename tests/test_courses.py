@@ -138,3 +138,13 @@ def test_sessions_of_more_rows_are_found_in_more_parts(spark, monkeypatch):
     monkeypatch.setattr(aggregate, "PART_ROWS", 10)
     split = courses.viewing_sessions(views)
     assert _parts(split) == {12} and sorted(split.collect()) == sorted(whole.collect())
+
+
+def test_view_files_of_more_rows_are_audited_in_more_parts(spark, monkeypatch):
+    at = dt.datetime(2024, 5, 2)
+    rows = [(i % 5, None if i % 7 == 0 else 1, at - dt.timedelta(days=i % 2), "views-2024-05-02.csv") for i in range(60)]
+    views = spark.createDataFrame(rows, "user_id bigint, chapter_id int, viewed_at timestamp, source_file string")
+    monkeypatch.setattr(aggregate, "PART_ROWS", 10)
+    audit = courses.view_file_audit(views)
+    assert _parts(audit) == {6}
+    assert [tuple(r) for r in audit.collect()] == [("views-2024-05-02.csv", 60, 60 - len(set(rows)), 9, 30)]
