@@ -9,11 +9,12 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.parsing import utc_date
-from ..operators.aggregate import count_rows
+from ..operators.aggregate import count_rows, part_count
+from ..operators.joins import keep_listed
 from ..session import checkpoint_root
 
 SPANS = (1, 7, 30)
@@ -63,48 +64,64 @@ def failure_impact(logs: DataFrame, views: DataFrame, level: str = "FATAL", seco
     """Per time of a ``level`` log record (level, logged_at): views and viewers before and after it.
 
     Before means the ``seconds`` up to the failure, after those from it on; repeated view rows
-    count once. Log times are whole seconds, so views can be placed by their second. A view is
-    then before every failure in the ``seconds`` after it and after every one in those before it;
-    a viewer is one before it until their next view, and stays if that one comes soon enough.
+    count once. Log times are whole seconds, so views can be placed by their second. Views are
+    added up from the first on, and read off at both ends of these spans. A viewer is one before
+    every failure from a view up to their next one, and stays if that one comes soon enough.
     """
-    failures = (logs.where(F.col("level") == level).groupBy("logged_at").agg(count_rows().alias("fatal_records"))
-                .select(F.unix_seconds("logged_at").alias("at"), "fatal_records"))
-    rows = views.select("user_id", "chapter_id", "viewed_at", "source_file").distinct().withColumn("at", F.unix_seconds("viewed_at"))
-    by_second = rows.groupBy("user_id", "at").agg(count_rows().alias("views"))
-
-    # A viewer's seconds are put in order hour by hour, so one with very many views is spread over tasks.
-    hours = (by_second.where("user_id IS NOT NULL").groupBy("user_id", F.floor(F.col("at") / 3600).alias("hour"))
-             .agg(F.sort_array(F.collect_list("at")).alias("seconds")))
-    later = F.lead(F.col("seconds")[0]).over(Window.partitionBy("user_id").orderBy("hour"))
-    following = F.concat(F.slice("seconds", F.lit(2), F.size("seconds")), F.array("later"))
-    pairs = (hours.withColumn("later", later).select(F.explode(F.arrays_zip(F.col("seconds").alias("at"), following.alias("next"))).alias("p"))
-             .select("p.*"))
-
-    at, following = F.col("at"), F.col("next")
-    until = F.least(at + seconds, following)
-    kept_from = F.greatest(at, following - seconds)
-    kept = F.when(following.isNotNull() & (kept_from < until), 1).otherwise(0)
-    names = ["views_before", "views_after", "viewers_before", "viewers_kept"]
-
-    def changes(df: DataFrame, *steps: tuple) -> DataFrame:
-        """What each row adds to the four numbers of all later seconds, from given seconds on."""
-        rows = [F.struct(second.alias("at"), *[F.lit(0).cast("long").alias(n) if n not in step else step[n].cast("long").alias(n)
-                                               for n in names]) for second, step in steps]
-        return df.select(F.explode(F.array(*rows)).alias("c")).select("c.*")
-
-    line = failures.unionByName(
-        changes(by_second, (at, {names[0]: F.col("views"), names[1]: -F.col("views")}),
-                (at + seconds, {names[0]: -F.col("views")}), (at - seconds, {names[1]: F.col("views")})), True).unionByName(
-        changes(pairs, (at, {names[2]: F.lit(1)}), (until, {names[2]: F.lit(-1), names[3]: -kept}),
-                (kept_from, {names[3]: kept})), True)
     checkpoint_root(views.sparkSession)
-    sums = (line.groupBy(F.floor(F.col("at") / 3600).alias("hour"), "at")
-            .agg(F.max("fatal_records").alias("fatal_records"), *[F.sum(n).alias(n) for n in names]).checkpoint())
+    failures = (logs.where(F.col("level") == level).groupBy(F.unix_seconds("logged_at").alias("failed"))
+                .agg(count_rows().alias("fatal_records")).checkpoint())
+    read_at = failures.select("failed", "fatal_records", F.explode(F.array(*[F.col("failed") + n for n in (-seconds, 0, seconds)])).alias("at"))
+
+    # Only views near a failure matter. A viewer's are put in order hour by hour, so one with very many is spread over tasks.
+    def span(at: Column) -> Column:
+        return F.floor(at / seconds)
+
+    tasks, at = part_count(views), F.col("at")
+    hour = F.floor(at / 3600).alias("hour")
+    by_second = (keep_listed(views.select("user_id", "chapter_id", "viewed_at", "source_file", F.unix_seconds("viewed_at").alias("at"))
+                             .withColumn("span", span(at)), read_at.select(span(at).alias("span")), "span")
+                 .select("user_id", "chapter_id", "viewed_at", "source_file", "at", hour).repartition(tasks, "user_id", "hour")
+                 .distinct().groupBy("user_id", "hour", "at").agg(count_rows().alias("views")))
+    hours = by_second.groupBy("user_id", "hour").agg(F.sort_array(F.collect_list(F.struct("at", "views"))).alias("seen"))
+    known = F.col("user_id").isNotNull()
+    # Views without a viewer have no next one, and need not meet in one task.
+    later = F.lead(F.col("seen")[0]["at"]).over(Window.partitionBy("user_id", "alone").orderBy("hour"))
+    alone = F.when(~known, F.col("hour"))
+    following = F.concat(F.transform(F.slice("seen", F.lit(2), F.size("seen")), lambda s: s["at"]), F.array("later"))
+    pairs = (hours.withColumn("alone", alone).repartition(tasks, "user_id", "alone").withColumn("later", later)
+             .select("user_id", F.explode(F.arrays_zip("seen", following.alias("next"))).alias("p"))
+             .select("user_id", "p.seen.at", "p.seen.views", "p.next"))
+
+    until = F.least(at + seconds, F.col("next"))
+    kept_from = F.greatest(at, F.col("next") - seconds)
+    kept = F.when(known & F.col("next").isNotNull() & (kept_from < until), 1).otherwise(0)
+    at_once = F.when(kept_from == at, kept).otherwise(0)
+    names = ["views", "viewers", "kept"]
+
+    def change(second: Column, *values: Column | int) -> Column:
+        """What is added to the three numbers of all later seconds."""
+        return F.struct(second.alias("at"), *[(F.lit(v) if isinstance(v, int) else v).cast("long").alias(n) for n, v in zip(names, values)])
+
+    changes = F.array_compact(F.array(
+        change(at, F.col("views"), known.cast("int"), at_once), F.when(known, change(until, 0, -1, -kept)),
+        F.when(kept > at_once, change(kept_from, 0, 0, 1))))
+    line = pairs.select(F.explode(changes).alias("c")).select("c.*").unionByName(
+        read_at.select("at", F.lit(True).alias("wanted")).distinct(), True)
+    sums = (line.groupBy(hour, "at").agg(F.max("wanted").alias("wanted"), *[F.sum(n).alias(n) for n in names]).checkpoint())
     earlier = Window.orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)  # a row for each hour
     offsets = sums.groupBy("hour").agg(*[F.sum(n).alias(n) for n in names]).select(
         "hour", *[F.coalesce(F.sum(n).over(earlier), F.lit(0)).alias(f"{n}_offset") for n in names])
     in_hour = Window.partitionBy("hour").orderBy("at").rangeBetween(Window.unboundedPreceding, -1)
-    sums = sums.withColumns({n: F.coalesce(F.sum(n).over(in_hour), F.lit(0)) for n in names})
-    return sums.where("fatal_records IS NOT NULL").join(offsets, "hour").select(
-        F.timestamp_seconds("at").alias("failed_at"), "fatal_records",
-        *[(F.col(n) + F.col(f"{n}_offset")).alias(n) for n in names])
+    so_far = (sums.withColumns({n: F.coalesce(F.sum(n).over(in_hour), F.lit(0)) for n in names}).where("wanted").join(offsets, "hour")
+              .select("at", *[(F.col(n) + F.col(f"{n}_offset")).alias(n) for n in names]))
+
+    def read(name: str, second: Column) -> Column:
+        return F.max(F.when(at == second, F.col(name)))
+
+    failed = F.col("failed")
+    return read_at.join(so_far, "at").groupBy("failed", "fatal_records").agg(
+        (read("views", failed) - read("views", failed - seconds)).alias("views_before"),
+        (read("views", failed + seconds) - read("views", failed)).alias("views_after"),
+        read("viewers", failed).alias("viewers_before"), read("kept", failed).alias("viewers_kept"),
+    ).select(F.timestamp_seconds("failed").alias("failed_at"), "fatal_records", "views_before", "views_after", "viewers_before", "viewers_kept")

@@ -9,6 +9,8 @@ from itertools import combinations
 import pytest
 
 from lectern import jobs
+from lectern.operators import aggregate
+from lectern.operators.joins import keep_listed
 from lectern.plans import audience, courses, phrases
 
 T0 = dt.datetime(2024, 3, 1)
@@ -53,6 +55,24 @@ def test_views_around_failures(spark, views, seconds):
     assert sorted(map(tuple, found.collect())) == sorted(expected)
 
 
+def test_failures_take_only_the_views_near_them(spark, views, monkeypatch):
+    dealt = []
+    monkeypatch.setattr(audience, "keep_listed", lambda *args: dealt.append(keep_listed(*args)) or dealt[-1])
+    monkeypatch.setattr(aggregate, "PART_ROWS", 20)
+    logs = spark.createDataFrame([("FATAL", T0 + dt.timedelta(days=9, seconds=4000))], "level string, logged_at timestamp")
+    found = audience.failure_impact(logs, views).first()
+    days = Counter(r.viewed_at.date() for r in dealt[0].collect())
+    assert list(days) == [(T0 + dt.timedelta(days=9)).date()] and found.views_before + found.views_after <= days.total()
+
+
+def test_viewers_whose_last_view_precedes_a_failure_did_not_stay(spark):
+    rows = [(1, 10, T0, "a"), (2, 10, T0, "a"), (2, 10, T0 + dt.timedelta(seconds=90), "a")]
+    views = spark.createDataFrame(rows, "user_id long, chapter_id int, viewed_at timestamp, source_file string")
+    failed = T0 + dt.timedelta(seconds=60)
+    logs = spark.createDataFrame([("FATAL", failed)], "level string, logged_at timestamp")
+    assert [tuple(r) for r in audience.failure_impact(logs, views).collect()] == [(failed, 1, 2, 1, 2, 1)]
+
+
 def test_phrases_run_over_lines(spark):
     lines = [(1, 1, "1"), (1, 2, "00:00:01,000 --> 00:00:02,000"), (1, 3, "It's THE"), (1, 4, None), (1, 5, "data, the"),
              (1, 1500, "00:00:03,000 --> 00:00:04,000"), (1, 1501, "data the data the"), (1, 3000, "data"), (2, 1, "the"), (2, 2, "data  the\tdatas"),
