@@ -6,7 +6,7 @@ and all equal windows meet. Consecutive windows with one gram form a piece, and
 pieces are compared once. Pieces are dealt into shards by gram. Each shard sorts its
 suffixes by Larsson-Sadakane refinement, takes common prefixes with Kasai's algorithm and
 marks windows that a neighbour repeats. A gram with more text than a shard holds is split
-over several shards, whose windows are merged by binary search.
+over several shards, whose different windows are compared in buckets of their hashes.
 """
 
 from __future__ import annotations
@@ -154,31 +154,41 @@ def _runs(marks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _compare_shard(rows: pd.DataFrame) -> pd.DataFrame:
-    """Runs of repeated windows of one shard; of grams in several shards, also each window."""
-    out = {c: [] for c in ("gram", "piece", "low", "high", "part", "window")}
+    """Runs of repeated windows of one shard.
+
+    Of a gram in several shards also each different window, once, in a row for each bucket of
+    hashes. Only those not repeated here have their places, as the others are known to be.
+    """
+    rows = rows.reset_index(drop=True)
     marks = repeated_windows(rows["text"].tolist())
-    for gram, piece, text, part, parts, marked in zip(*(rows[c] for c in ("gram", "piece", "text", "part", "parts")), marks):
-        found = [(a, b, None) for a, b in zip(*_runs(marked))]
-        if parts > 1:
-            found += [(i, i + 1, hashlib.blake2b(text[i:i + WINDOW], digest_size=16).digest())
-                      for i in range(len(marked))]
-        for a, b, window in found:
-            for column, value in zip(out.values(), (gram, piece, a, b, part, window)):
-                column.append(value)
-    return pd.DataFrame(out)
-
-
-def _merge_shards(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Windows that another shard has too, found by binary search in its sorted windows."""
-    rows = pd.concat(list(frames) or [pd.DataFrame(columns=["gram", "piece", "low", "high", "part", "window"])])
-    windows, parts = rows["window"].to_numpy("S16"), rows["part"].to_numpy()
-    sorted_parts = {p: np.sort(windows[parts == p]) for p in np.unique(parts)}
-    found = np.zeros(len(rows), bool)
-    for part, own in sorted_parts.items():
-        rest = np.flatnonzero((parts != part) & ~found)
-        at = np.minimum(np.searchsorted(own, windows[rest]), len(own) - 1)
-        found[rest[own[at] == windows[rest]]] = True
-    yield rows.loc[found, ["gram", "piece", "low", "high"]]
+    out = [(gram, piece, a, b, None, None, None) for gram, piece, marked in zip(rows["gram"], rows["piece"], marks)
+           for a, b in zip(*_runs(marked))]
+    for (gram, parts), some in rows[rows["parts"] > 1].groupby(["gram", "parts"]):
+        hashes = np.array([hashlib.blake2b(text[i:i + WINDOW], digest_size=16).digest()
+                           for k, text in some["text"].items() for i in range(len(marks[k]))], "S16")
+        marked = np.concatenate([marks[k] for k in some.index])
+        places = np.array([(piece, i) for k, piece in some["piece"].items() for i in np.flatnonzero(~marks[k])], np.int64).reshape(-1, 2)
+        single, known = hashes[~marked], np.unique(hashes[marked])
+        bucket, known_bucket = (h.view(np.uint64)[::2] % np.uint64(parts) for h in (single, known))
+        for number in np.union1d(bucket, known_bucket):
+            own = bucket == number
+            out.append((gram, None, None, None, int(number), single[own].tobytes() + known[known_bucket == number].tobytes(),
+                        places[own].tobytes()))
+    return pd.DataFrame(out, columns=["gram", "piece", "low", "high", "bucket", "windows", "places"], dtype=object).astype(
+        {c: "Int64" for c in ("gram", "piece", "low", "high", "bucket")})
+
+
+def _merge_shards(rows: pd.DataFrame) -> pd.DataFrame:
+    """Windows of a bucket that another shard has too; each shard lists a window once."""
+    windows = [np.frombuffer(w, "S16") for w in rows["windows"]]
+    _, kind, times = np.unique(np.concatenate(windows), return_inverse=True, return_counts=True)
+    found, start = [], 0
+    for own, places in zip(windows, rows["places"]):
+        places = np.frombuffer(places, np.int64).reshape(-1, 2)
+        found.append(places[times[kind[start:start + len(places)]] > 1])
+        start += len(own)
+    piece, low = np.concatenate(found).T
+    return pd.DataFrame({"gram": rows["gram"].iloc[0], "piece": piece, "low": low, "high": low + 1})
 
 
 def _cut_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -247,12 +257,12 @@ def remove_repeats(docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> DataFrame
              .withColumn("shard", F.when(F.col("parts") == 1, F.pmod(F.xxhash64("gram"), F.lit(shards)))
                          .otherwise(F.xxhash64("gram", "part"))))
     runs = saved(texts.groupBy("shard").applyInPandas(
-        _compare_shard, "gram long, piece long, low long, high long, part long, window binary"), "repeated-windows")
-    merged = runs.where("window IS NOT NULL").repartition("window").mapInPandas(
+        _compare_shard, "gram long, piece long, low long, high long, bucket long, windows binary, places binary"), "repeated-windows")
+    merged = runs.where("bucket IS NOT NULL").groupBy("gram", "bucket").applyInPandas(
         _merge_shards, "gram long, piece long, low long, high long")
     repeated = (kinds.where("times > 1").select("gram", "piece", F.lit(0).cast("long").alias("low"),
                                                 F.col("windows").alias("high"))
-                .unionByName(runs.where("window IS NULL").select("gram", "piece", "low", "high"))
+                .unionByName(runs.where("bucket IS NULL").select("gram", "piece", "low", "high"))
                 .unionByName(merged))
     ranges = (found.join(repeated, ["gram", "piece"]).groupBy("text_a", "text_b").agg(F.collect_list(F.struct(
         (F.col("start") + F.col("low")).alias("low"),
