@@ -80,9 +80,13 @@ def links(ids: np.ndarray, sets: list[np.ndarray], percent: int = PERCENT) -> li
     order = np.argsort([len(s) for s in sets], kind="stable")
     ids, sets = np.asarray(ids)[order], [sets[i] for i in order]
     sizes, n = np.array([len(s) for s in sets]), len(sets)
-    codes = np.unique(np.concatenate(sets), return_inverse=True)[1]
+    # Large groups fill most of a task's memory here, so few copies are made.
+    codes = np.concatenate(sets)
+    codes = np.searchsorted(np.unique(codes), codes)
     sets = np.split(codes, np.cumsum(sizes)[:-1])
-    index = np.sort(codes * n + np.repeat(np.arange(n), sizes))  # lists by shingle, then by set size
+    index = codes * n
+    index += np.repeat(np.arange(n), sizes)
+    index.sort()  # lists by shingle, then by set size
 
     def overlaps(shingles: np.ndarray, lo: int, hi: int) -> np.ndarray:
         """How many of the shingles each set has; list parts outside lo:hi are skipped."""

@@ -19,6 +19,8 @@ LOWER[65:91] += 32
 
 # Texts are handled together up to this many bytes, which bounds the arrays in a task.
 GROUP_BYTES = 1 << 20
+# Words are hashed in pieces of about this many bytes: the sums take many times the text's memory.
+PIECE_BYTES = 1 << 16
 
 _BASE = 0x9E3779B97F4A7C15
 _CODES = np.random.default_rng(20).integers(0, 1 << 64, 256, np.uint64)
@@ -79,11 +81,11 @@ def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """
     data = np.frombuffer(b"\n".join(texts) + b"\n", np.uint8)
     begins, found = [], []
-    for lo, hi in _pieces(data, GROUP_BYTES):
+    for lo, hi in _pieces(data, PIECE_BYTES):
         part = LOWER[data[lo:hi]]
         edges = np.flatnonzero(np.diff(GAP[part], prepend=True))
         starts, ends = edges[::2], edges[1::2]
-        power, inverse = _powers(1 << max(20, (hi - lo).bit_length()))
+        power, inverse = _powers(1 << max(PIECE_BYTES, hi - lo).bit_length())
         sums = np.zeros(hi - lo + 1, np.uint64)
         np.cumsum(_CODES[part] * power[:hi - lo], out=sums[1:])
         found.append(mix((sums[ends] - sums[starts]) * inverse[starts]))
