@@ -120,3 +120,21 @@ def test_rare_words_are_counted_where_they_precede_others(spark, monkeypatch):
     monkeypatch.setattr(lm, "COMMON_SHARE", 0.03)  # most words are off the shared table
     for row in lm.score_documents(df).collect():
         assert row[:5] == shared[row.doc_id][:5] and row.base_score == pytest.approx(shared[row.doc_id].base_score)
+
+
+def test_scores_do_not_depend_on_how_tokens_are_dealt(spark, monkeypatch):
+    texts = [*_texts(), *["the cat sat on the mat"] * 300, None]
+    df = spark.createDataFrame([(i if i % 7 else None, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    df = df.repartition(3)
+
+    def scores():
+        return sorted((r.doc_id or -1, r.n_tokens, r.score) for r in lm.score_documents(df, "length(text) % 5 > 0").collect())
+
+    whole = scores()
+    monkeypatch.setattr(lm, "GROUP_TOKENS", 100)
+    monkeypatch.setattr(lm, "FREQUENT_SHARE", 0)
+    # Frequent words and pairs are spread over several groups; most words are off the shared table.
+    for tokens, share in (50, lm.COMMON_SHARE), (50, 0.03), (lm.BRANCH_TOKENS, 0.03):
+        monkeypatch.setattr(lm, "BRANCH_TOKENS", tokens)
+        monkeypatch.setattr(lm, "COMMON_SHARE", share)
+        assert [s for *_, s in scores()] == pytest.approx([s for *_, s in whole], rel=1e-5)
