viewing_sessions: join daily parts of sessions in one shuffle

Symptom: viewing_sessions wrote and read about ten times as much shuffle data as its view table holds.
Evidence: views were dealt out by viewer and hour, and nearly every sitting crosses or touches an hour's end, so all rows went through four more shuffles and a join to learn their session and to count its chapters.
Fix: views are dealt out by viewer and day; each part of a session within a day becomes one row with its chapters, and one more shuffle by viewer puts these rows in order and joins the parts that midnight has cut.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1579 -> 1011 s, shuffle 6.78 -> 2.27 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.69 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 7460 -> 4992 s, shuffle 44.89 -> 15.01 GB, spill 0.00 -> 0.00 GB, read 4.17 -> 4.17 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 1073 -> 1071 s, shuffle 5.92 -> 2.00 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.67 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -285,33 +285,31 @@ def viewing_sessions(views: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """Per sitting of a viewer: first and last view, views and distinct chapters.
 
     A view more than ``gap_minutes`` after the viewer's previous one starts a new session.
-    Sessions are first found within each hour, so a viewer with very many views is spread
-    over tasks; only the hourly parts, a few per hour, are put in order per viewer.
+    Sessions are first found within each day, so a viewer with very many views is spread
+    over tasks; then one row per daily part, with the chapters seen in it, is put in order
+    per viewer, and parts that a day's end has cut are joined.
     """
     tasks = part_count(views)
     gap = F.expr(f"INTERVAL {int(gap_minutes)} MINUTES")
-    hour = F.floor(F.unix_seconds("viewed_at") / 3600)
-    rows = (views.where(F.col("user_id").isNotNull())
-            .select("user_id", "chapter_id", "viewed_at", "source_file", hour.alias("hour"))
-            .repartition(tasks, "user_id", "hour").distinct())
-    in_hour = Window.partitionBy("user_id", "hour").orderBy("viewed_at")
-    before = F.lag("viewed_at").over(in_hour)
-    starts = rows.withColumn("start", F.when(before.isNull() | (F.col("viewed_at") > before + gap), F.col("viewed_at")))
-    part = ["user_id", "hour", "part_start"]
-    by_chapter = (starts.withColumn("part_start", F.max("start").over(in_hour))
-                  .groupBy(*part, "chapter_id").agg(F.max("viewed_at").alias("last"), count_rows().alias("views")))
-    in_order = Window.partitionBy("user_id").orderBy("part_start")
-    before = F.lag("last").over(in_order)
-    sessions = (by_chapter.groupBy(*part).agg(F.max("last").alias("last")).repartition(tasks, "user_id")
-                .withColumn("start", F.when(before.isNull() | (F.col("part_start") > before + gap), F.col("part_start")))
-                .withColumn("session_start", F.max("start").over(in_order))
-                .select("user_id", "part_start", "session_start"))
-    by_chapter, sessions = (df.repartition(tasks, "user_id", "part_start") for df in (by_chapter, sessions))
-    session = ["user_id", "session_start"]
-    chapters = (by_chapter.join(sessions, ["user_id", "part_start"]).repartition(tasks, *session, "chapter_id")
-                .groupBy(*session, "chapter_id").agg(F.max("last").alias("last"), F.sum("views").alias("views")))
-    return chapters.repartition(tasks, *session).groupBy(*session).agg(
-        F.max("last").alias("session_end"), F.sum("views").alias("views"), F.count("chapter_id").alias("chapters"))
+
+    def with_start(df: DataFrame, name: str, keys: list[str], first: str, last: str) -> DataFrame:
+        """Add the start of the run of rows, with no pause above the gap, that a row is in."""
+        in_order = Window.partitionBy(*keys).orderBy(first)
+        before = F.lag(last).over(in_order)
+        starts = df.withColumn("start", F.when(before.isNull() | (F.col(first) > before + gap), F.col(first)))
+        return starts.withColumn(name, F.max("start").over(in_order))
+
+    day = F.floor(F.unix_seconds("viewed_at") / 86400)
+    rows = (views.where("user_id IS NOT NULL AND viewed_at IS NOT NULL")
+            .select("user_id", "chapter_id", "viewed_at", "source_file", day.alias("day"))
+            .repartition(tasks, "user_id", "day").distinct())
+    parts = (with_start(rows, "part_start", ["user_id", "day"], "viewed_at", "viewed_at")
+             .groupBy("user_id", "day", "part_start")
+             .agg(F.max("viewed_at").alias("last"), count_rows().alias("views"), F.collect_set("chapter_id").alias("seen")))
+    return (with_start(parts.repartition(tasks, "user_id"), "session_start", ["user_id"], "part_start", "last")
+            .groupBy("user_id", "session_start")
+            .agg(F.max("last").alias("session_end"), F.sum("views").alias("views"),
+                 F.size(F.array_distinct(F.flatten(F.collect_list("seen")))).cast("long").alias("chapters")))
 
 
 def ingest_chapter_views(views: DataFrame, chapters: DataFrame, split: Split = split_valid) -> tuple[DataFrame, DataFrame]:

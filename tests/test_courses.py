@@ -129,6 +129,12 @@ def _parts(df):
     return {int(n) for n in re.findall(r"hashpartitioning\(.*?, (\d+)\), REPARTITION_BY_NUM", plan)}
 
 
+def _dealt_by(df):
+    """The columns of each shuffle by value in the plan, the last shuffle first."""
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return [re.findall(r"(\w+)#", keys) for keys in re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", plan)]
+
+
 def test_sessions_of_more_rows_are_found_in_more_parts(spark, monkeypatch):
     start = dt.datetime(2024, 5, 1)
     rows = [(i % 4, i % 3, start + dt.timedelta(minutes=20 * (i // 4) + 15 * (i // 40)), "a") for i in range(120)]
@@ -140,6 +146,30 @@ def test_sessions_of_more_rows_are_found_in_more_parts(spark, monkeypatch):
     assert _parts(split) == {12} and sorted(split.collect()) == sorted(whole.collect())
 
 
+def test_sessions_past_midnight_count_each_chapter_once(spark):
+    start = dt.datetime(2024, 5, 1, 22, 10)
+    rows = [(user, (None, 1, 2, 3)[i % (user + 1)], start + dt.timedelta(minutes=i * pause), source)
+            for user, pause in ((1, 29), (2, 30), (3, 31), (3, 700)) for i in range(120) for source in "aab"]
+    views = spark.createDataFrame(rows + [(1, 9, None, "a"), (4, 9, None, "a"), (None, 1, start, "a")],
+                                  "user_id bigint, chapter_id int, viewed_at timestamp, source_file string")
+    sessions = []
+    for user, chapter, at, _ in sorted(set(rows), key=lambda row: (row[0], row[2])):
+        if not sessions or sessions[-1][0] != user or at - sessions[-1][2] > dt.timedelta(minutes=30):
+            sessions.append([user, at, at, 0, set()])
+        sessions[-1][2] = at
+        sessions[-1][3] += 1
+        sessions[-1][4] |= {chapter} - {None}
+    found = courses.viewing_sessions(views)
+    assert sorted(map(tuple, found.collect())) == [(*row, len(seen)) for *row, seen in sessions]
+
+
+def test_sessions_deal_out_views_and_then_only_parts_of_days(spark, monkeypatch):
+    monkeypatch.setattr(aggregate, "PART_ROWS", 1)
+    rows = [(1, 7, dt.datetime(2024, 5, day), "a") for day in (1, 2)]
+    views = spark.createDataFrame(rows, "user_id bigint, chapter_id int, viewed_at timestamp, source_file string")
+    assert _dealt_by(courses.viewing_sessions(views)) == [["user_id"], ["user_id", "day"]]
+
+
 def test_view_files_of_more_rows_are_audited_in_more_parts(spark, monkeypatch):
     at = dt.datetime(2024, 5, 2)
     rows = [(i % 5, None if i % 7 == 0 else 1, at - dt.timedelta(days=i % 2), "views-2024-05-02.csv") for i in range(60)]
