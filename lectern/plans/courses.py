related_courses: group views once and shuffle pairs without ratios

Symptom: related_courses shuffled more than six times the size of its tables, and read the views twice.
Evidence: checking whether the viewers per course may be broadcast grouped all views once, and the report then grouped them again; each pair also carried its similarity, a number that hardly compresses, through the last shuffle.
Fix: pairs of courses are counted once and checkpointed, with each course's own viewers as a pair with itself; pairs are dealt out by course before the viewers are joined and the similarity is computed.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1292 -> 1427 s, shuffle 2.38 -> 1.42 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.27 GB, longest task 69 -> 86 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 7982 -> 6996 s, shuffle 13.23 -> 6.86 GB, spill 0.00 -> 0.00 GB, read 3.20 -> 1.60 GB, longest task 477 -> 469 s, peak JVM execution memory of a task 471 -> 471 MB; with hot keys, at 1 GB of input CPU 1235 -> 901 s, shuffle 1.97 -> 1.21 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.24 GB, longest task 62 -> 53 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -211,8 +211,11 @@ def related_courses(views: DataFrame, chapters: DataFrame) -> DataFrame:
 
     ``similarity`` is the number of common viewers over that of viewers of either course.
     Viewers with the same courses are counted together first, so pairs are made once per
-    distinct set of courses and summed before they are shuffled.
+    distinct set of courses and summed before they are shuffled. A course also makes a pair
+    with itself, which counts its viewers. The pairs, which grow with the catalogue and not
+    with the views, are checkpointed, so that views are read and grouped once.
     """
+    checkpoint_root(views.sparkSession)
     links = broadcast_if_small(chapters.select("chapter_id", "course_id").distinct())
     watched = viewed_pairs(views).join(links, "chapter_id")
     sets = (watched.groupBy("user_id").agg(F.sort_array(F.collect_set("course_id")).alias("courses"))
@@ -223,18 +226,19 @@ def related_courses(views: DataFrame, chapters: DataFrame) -> DataFrame:
     firsts = slices.select("courses", "users", "first", F.posexplode(
         F.slice("courses", F.col("first"), F.lit(PAIR_SLICE))).alias("at", "a"))
     pairs = (firsts.select("a", "users", F.explode(F.slice(
-        "courses", F.col("first") + F.col("at") + 1, F.size("courses"))).alias("b"))
-        .groupBy("a", "b").agg(F.sum("users").alias("common_viewers")))
-    viewers = broadcast_if_small(sets.select(F.explode("courses").alias("course_id"), "users")
-                                 .groupBy("course_id").agg(F.sum("users").alias("viewers")))
-    either = F.col("viewers_a") + F.col("viewers_b") - F.col("common_viewers")
-    scored = (pairs.join(viewers.toDF("a", "viewers_a"), "a").join(viewers.toDF("b", "viewers_b"), "b")
-              .withColumn("similarity", F.col("common_viewers") / either))
+        "courses", F.col("first") + F.col("at"), F.size("courses"))).alias("b"))
+        .groupBy("a", "b").agg(F.sum("users").alias("common_viewers")).checkpoint())
+    viewers = broadcast_if_small(pairs.where("a = b").select("a", "common_viewers"))
     both = F.explode(F.array(F.struct(F.col("a").alias("course_id"), F.col("b").alias("related_course_id")),
                              F.struct(F.col("b").alias("course_id"), F.col("a").alias("related_course_id"))))
+    # Dealt out before the joins, while a pair has no more than its ids and a count.
+    related = (pairs.where("a <> b").select(both.alias("pair"), "common_viewers")
+               .select("pair.*", "common_viewers").repartition("course_id"))
+    either = F.col("viewers") + F.col("related_viewers") - F.col("common_viewers")
     closest = Window.partitionBy("course_id").orderBy(F.col("similarity").desc(), "related_course_id")
-    return (scored.select(both.alias("pair"), "common_viewers", "similarity")
-            .select("pair.*", "common_viewers", "similarity")
+    return (related.join(viewers.toDF("course_id", "viewers"), "course_id")
+            .join(viewers.toDF("related_course_id", "related_viewers"), "related_course_id")
+            .select("course_id", "related_course_id", "common_viewers", (F.col("common_viewers") / either).alias("similarity"))
             .withColumn("position", F.row_number().over(closest)))
 
 

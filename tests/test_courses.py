@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lectern import jobs
 from lectern.operators import aggregate
+from lectern.operators.joins import broadcast_if_small
 from lectern.plans import courses
 from tests.oracle import duckdb_rows
 
@@ -109,6 +110,18 @@ def test_related_courses_example(spark, monkeypatch):
         assert sorted(map(tuple, courses.related_courses(v, c).collect())) == expected
 
 
+def test_related_courses_read_views_once(spark, monkeypatch):
+    views = [(user, chapter) for user, chapters in enumerate([(1, 2, 3), (1, 2), (2, 3), (1,), (4,)]) for chapter in chapters] * 2
+    v, c, _ = _tables(spark, views + [(None, 1), (1, None), (9, 99)], [(n, 10 * n) for n in (1, 2, 3, 4)], [])
+    sized = []
+    monkeypatch.setattr(courses, "broadcast_if_small", lambda df: sized.append(df) or broadcast_if_small(df))
+    found = courses.related_courses(v, c)
+    # Neither the viewers of each course nor the report group views again.
+    assert [_dealt_by(df) for df in (sized[-1], found)] == [[], [["course_id"]]]
+    assert {r.course_id for r in found.collect()} == {10, 20, 30}  # course 40 shares no viewer
+    assert courses.related_courses(v.limit(0), c).count() == 0
+
+
 def test_sessions_end_after_a_pause_of_more_than_the_gap(spark):
     def at(day, hour, minute, second=0):
         return dt.datetime(2024, 5, day, hour, minute, second)
