@@ -265,12 +265,12 @@ def common_paths(views: DataFrame, chapters: DataFrame, one_in: int = 20) -> Dat
     """Orders of two or more courses that at least one in ``one_in`` viewers started them in.
 
     A viewer's courses are put in order of their first views, then ids, and searched for common
-    subsequences with PrefixSpan. Returns path (ids joined by '>'), users and share.
+    subsequences with PrefixSpan. Returns path (ids joined by '>'), users and share. A task's
+    views of a course leave one row per viewer, that of the earliest, before they are shuffled.
     """
     links = broadcast_if_small(chapters.select("chapter_id", "course_id").distinct())
-    started = (views.where("user_id IS NOT NULL AND chapter_id IS NOT NULL").groupBy("user_id", "chapter_id")
-               .agg(F.min("viewed_at").alias("at")).join(links, "chapter_id")
-               .groupBy("user_id", "course_id").agg(F.min("at").alias("at")))
+    started = (views.where("user_id IS NOT NULL AND chapter_id IS NOT NULL").join(links, "chapter_id")
+               .groupBy("user_id", "course_id").agg(F.min("viewed_at").alias("at")))
     ordered = F.sort_array(F.collect_list(F.struct("at", "course_id")))
     checkpoint_root(views.sparkSession)
     histories = started.groupBy("user_id").agg(ordered.alias("courses")).select(

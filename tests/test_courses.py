@@ -183,6 +183,20 @@ def test_sessions_deal_out_views_and_then_only_parts_of_days(spark, monkeypatch)
     assert _dealt_by(courses.viewing_sessions(views)) == [["user_id"], ["user_id", "day"]]
 
 
+def test_course_paths_shuffle_first_views_of_courses_only(spark, monkeypatch):
+    at = dt.datetime(2024, 5, 1)
+    # Chapter 2 belongs to two courses, which viewer 1 starts at once; viewer 2 came back to course 10.
+    rows = [(1, 3, at + dt.timedelta(hours=5), "a"), (1, 2, at, "a"), (1, 2, at, "a"), (None, 1, at, "a"), (3, None, at, "a"), (4, 99, at, "a"),
+            (2, 1, at + dt.timedelta(hours=1), "a"), (2, 3, at + dt.timedelta(hours=2), "a"), (2, 2, at + dt.timedelta(hours=3), "b")]
+    views = spark.createDataFrame(rows, "user_id bigint, chapter_id int, viewed_at timestamp, source_file string")
+    chapters = spark.createDataFrame([(1, 10), (2, 10), (2, 20), (3, 30), (3, 30)], "chapter_id int, course_id int")
+    kept, checkpoint = [], type(views).checkpoint
+    monkeypatch.setattr(type(views), "checkpoint", lambda df: kept.append(_dealt_by(df)) or checkpoint(df))
+    found = courses.common_paths(views, chapters, one_in=1)
+    assert kept == [[["user_id"], ["user_id", "course_id"], ["chapter_id", "course_id"]]]  # the last is of the catalogue
+    assert sorted(map(tuple, found.collect())) == [("10>20", 2, 1.0), ("10>30", 2, 1.0)]
+
+
 def test_view_files_of_more_rows_are_audited_in_more_parts(spark, monkeypatch):
     at = dt.datetime(2024, 5, 2)
     rows = [(i % 5, None if i % 7 == 0 else 1, at - dt.timedelta(days=i % 2), "views-2024-05-02.csv") for i in range(60)]
